@@ -29,7 +29,7 @@ MAX_ATTRIBUTED_NODES = 200_000
 def export_forecast(workspace: Workspace, presented: DataFrame, report_date: date) -> DataFrame:
     """Publish a presented forecast as the readable CSV output ``forecast_<date>``, and read it back."""
     name = f"forecast_{report_date:%Y%m%d}"
-    return workspace.export_csv(name, forecast.report(presented), order=["City", "Date", "Time"])
+    return workspace.export_csv(name, materialize(forecast.report(presented)), order=["City", "Date", "Time"])
 
 
 def refresh_dashboard(workspace: Workspace, observations: DataFrame, saved: SavedModels | None) -> DataFrame:

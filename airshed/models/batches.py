@@ -25,6 +25,4 @@ def lists_of(matrix: np.ndarray) -> pa.ListArray:
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Distribute rows evenly over all cores, for work that costs far more than the rows' size suggests."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)

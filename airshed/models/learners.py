@@ -1,5 +1,6 @@
 """The MLlib learners on offer, and fitting them across all cities."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from airshed.errors import NotFound
 from airshed.models.scaler import Scaler
 from airshed.schema import KEY
-from airshed.session import run_together, shared_folder
+from airshed.session import materialize, run_together
 
 SEED = 42
 
@@ -36,6 +37,9 @@ ENSEMBLES = ("random_forest", "boosted_deep", "boosted_leaf_capped")
 LINEAR_BASELINES = ("linear", "ridge", "lasso")
 QUICK_CANDIDATES = ("compact_forest", "ridge")
 
+# Tree learners get a partition per core, as far as that keeps partitions within these numbers of rows.
+_PARTITION_ROWS = (5_000, 1_000_000)
+
 
 @dataclass(frozen=True)
 class Fitted:
@@ -60,15 +64,25 @@ def fit(train: DataFrame, learners: Sequence[str], label: str = "aqi") -> Fitted
     """
     if unknown := set(learners) - LEARNERS.keys():
         raise NotFound(f"unknown learners {sorted(unknown)}; choose from {sorted(LEARNERS)}")
-    spark = train.sparkSession
-    # Boosting cuts its growing lineage with checkpoints, but only if the session has a folder for them.
-    shared_folder(spark)
     scaler = Scaler.fit(train)
-    examples = train.select(scaler.vector().alias("features"), F.col(label).alias("label"))
-    models = run_together(spark, [partial(LEARNERS[name]().fit, examples) for name in learners])
+    examples = train.select(*KEY, scaler.vector().alias("features"), F.col(label).alias("label"))
+    if not set(learners) <= set(LINEAR_BASELINES):
+        examples = _lay_out_for_trees(examples, scaler.n_rows)
+    models = run_together(train.sparkSession, [partial(LEARNERS[name]().fit, examples) for name in learners])
     return Fitted(scaler, dict(zip(learners, models)))
 
 
 def train_and_test(design: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two splits of a design matrix."""
     return design.where("split = 'train'"), design.where("split = 'test'")
+
+
+def _lay_out_for_trees(examples: DataFrame, n_rows: int) -> DataFrame:
+    """Equal partitions in a reproducible order, for learners that pass over the rows hundreds of times.
+
+    Every pass waits for its largest partition. Sorting by label sends neighbouring rows down the same
+    branches, which keeps the statistics of those nodes in the processor's cache.
+    """
+    most, fewest = (math.ceil(n_rows / size) for size in _PARTITION_ROWS)
+    partitions = max(fewest, min(most, examples.sparkSession.sparkContext.defaultParallelism))
+    return materialize(examples.repartition(partitions, *KEY).sortWithinPartitions("label", *KEY).drop(*KEY))

@@ -14,22 +14,23 @@ from airshed.workspace import Workspace
 REPLAY_BATCHES = 3
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the declared schema of an input table."""
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that land in the folder ``<data_dir>/<name>.parquet``, as a stream with the declared schema."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored input table, whole and unchanged, as a stream of several batches in rough order of arrival."""
     rows = read_input(spark, data_dir, name)
-    folder = scratch_folder(spark, "replay") / name
+    landing = scratch_folder(spark, "replay")
+    folder = landing / f"{name}.parquet"
     files = batches * spark.sparkContext.defaultParallelism
     rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder.path)
     written = sum(file.endswith(".parquet") for file in folder.names())
-    return read_stream(spark, folder.path, name, math.ceil(written / batches))
+    return read_stream(spark, landing.path, name, math.ceil(written / batches))
 
 
 def start(
