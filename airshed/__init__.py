@@ -1,3 +1,10 @@
 """Air-quality analytics on Apache Spark: from landed feeds to features, models and 72-hour forecasts."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little Python code that runs in tasks travels with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,6 @@ from airshed.errors import AirshedError, NotFound
 from airshed.jobs import chain, dashboard, evaluation, exploration, features, history, ingest, training
 from airshed.models import forecast, learners
 from airshed.models.bundle import SavedModels
-from airshed.models.registry import Registry
 from airshed.operators.features import forecast_seeds
 from airshed.operators.observations import real_rows
 from airshed.operators.series import Series
@@ -125,6 +124,21 @@ def _train(workspace: Workspace, args: Namespace) -> DataFrame:
     return training.train_and_select(workspace, Series.of(rows), data_source, args.learners)
 
 
+@_command("train-cities", "--csv")
+def _train_cities(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Fit, score and save a separate model for every city."""
+    rows, _ = history.load_observations(workspace, args.csv)
+    return training.train_city_models(workspace, Series.of(rows))
+
+
+@_command("validate", "--csv", "--learner")
+def _validate(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Measure a learner's skill 1 and 24 readings ahead against repeating the last value."""
+    rows, _ = history.load_observations(workspace, args.csv)
+    training.validate_ahead(workspace, Series.of(real_rows(rows)), args.learner)
+    return workspace.read_report(training.SKILL_REPORT)
+
+
 @_command("retrain", "--data", "--cutoff", "--learner")
 def _retrain(workspace: Workspace, args: Namespace) -> None:
     """Train on what had arrived by a cutoff, and promote the model only if it is better."""
@@ -247,7 +261,7 @@ def _published(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
 def _saved_models(workspace: Workspace, args: Namespace) -> SavedModels | None:
     if args.models:
         return SavedModels.read(workspace.spark, args.models)
-    newest = find_revision(workspace.output(training.MODELS_OUTPUT))
+    newest = find_revision(workspace.models())
     return newest and SavedModels.read(workspace.spark, newest.path)
 
 

@@ -13,12 +13,13 @@ from airshed.operators import correlation, distribution, profile
 from airshed.operators.features import forecast_seeds
 from airshed.operators.observations import real_rows
 from airshed.operators.series import Series
-from airshed.operators.status import current_status
+from airshed.operators.status import last_week, status_after, with_health_advice
 from airshed.schema import KEY
 from airshed.session import first_record, materialize, run_together
 from airshed.workspace import Workspace
 
 HISTOGRAM_BINS = 50
+RECENT_ROWS = 100
 HEADLINE_STEPS = (24, 48, 72)
 
 # Exact attributions take time in proportion to an ensemble's size. Beyond this many nodes the dashboard
@@ -40,29 +41,32 @@ def refresh_dashboard(workspace: Workspace, observations: DataFrame, saved: Save
     if "data_source" not in observations.columns:
         observations = observations.withColumn("data_source", F.lit(None).cast("string"))
     rows = materialize(real_rows(observations))
-    newest_time = first_record(rows.agg(F.max("timestamp").alias("newest")))["newest"]
+    real = Series.of(rows)
+    # Most tables need only each city's last week, which is picked out of all rows once.
+    week = materialize(last_week(real))
+    newest = week.where("recency = 1")
+    newest_time = first_record(newest.agg(F.max("timestamp").alias("newest")))["newest"]
     if newest_time is None:
         raise NoData("there are no real observations to show")
-    real = Series.of(rows)
-    newest = real.newest(1).rows()
 
     model = None if saved is None or saved.bundles.isEmpty() else saved.load()
     steps = forecast.model_forecast(forecast_seeds(real), [model]) if model else forecast.baseline_forecast(newest)
     status, outlook = run_together(
-        workspace.spark, [partial(materialize, current_status(real)), partial(materialize, forecast.presented(steps))]
+        workspace.spark, [partial(materialize, status_after(week)), partial(materialize, forecast.presented(steps))]
     )
     reports = {
-        "dashboard_status": status,
+        "dashboard_status": with_health_advice(status),
+        "dashboard_recent": week.where(F.col("recency") <= RECENT_ROWS).select("recency", *rows.columns),
         "dashboard_forecast": outlook,
-        "dashboard_timeline": forecast.timeline(real, outlook),
+        "dashboard_timeline": forecast.timeline(Series(week), outlook),
         "dashboard_by_hour": profile.profile_by_hour(rows),
         "dashboard_by_weekday": profile.profile_by_weekday(rows),
         "dashboard_by_month": profile.profile_by_month(rows),
-        "dashboard_correlations": real.transform(correlation.pollutant_ranking).rows(),
+        "dashboard_correlations": correlation.pollutant_ranking(rows),
         "dashboard_histogram": distribution.histograms(real, ["aqi"], HISTOGRAM_BINS),
     }
     if model:
-        reports["dashboard_top_features"] = _top_features(real, saved, model)
+        reports["dashboard_top_features"] = _top_features(Series(week), saved, model)
     run_together(
         workspace.spark,
         [

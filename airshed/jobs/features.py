@@ -1,12 +1,20 @@
-"""Keeping the stored serving features current as readings arrive."""
+"""Keeping features current as readings arrive, at a cost that follows the change and not the history."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.jobs.tables import CURRENT_READINGS, SERVING_FEATURES
-from airshed.operators.features import MODEL_COLUMNS, SERVING_HISTORY, carried_serving_features, serving_features
+from airshed.operators.features import (
+    MODEL_COLUMNS,
+    SERVING_HISTORY,
+    carried_serving_features,
+    forecast_seeds,
+    serving_features,
+)
 from airshed.operators.joins import salted_join
-from airshed.operators.keyed import keep_last, top_per_group
+from airshed.operators.keyed import top_per_group
 from airshed.operators.observations import nan_as_null, real_rows
 from airshed.operators.series import Series
 from airshed.schema import KEY
@@ -14,6 +22,9 @@ from airshed.session import materialize
 from airshed.sources.keyed_table import KeyedTable
 from airshed.workspace import Workspace
 
+# The newest period may have only just begun, so seeds are first sought in the newest two.
+SEED_PERIODS = 2
+
 
 def refresh_features(workspace: Workspace, increment: DataFrame) -> KeyedTable:
     """Apply new, late and rewritten readings, leaving the feature table as a full rebuild would.
@@ -22,36 +33,68 @@ def refresh_features(workspace: Workspace, increment: DataFrame) -> KeyedTable:
     Applying an increment again changes nothing; one that was stopped must be repeated before the next.
     """
     readings, features = workspace.table(CURRENT_READINGS), workspace.table(SERVING_FEATURES)
-    if not readings.upsert(nan_as_null(increment), prefer=["reading_id"]):
+    touched = readings.upsert(nan_as_null(increment), prefer=["reading_id"])
+    if not touched:
         return features
-    real = real_rows(readings.read()).drop("reading_id")
+    periods = readings.periods()
     if not features.periods():
-        features.upsert(serving_features(Series.of(real)).rows())
+        features.overwrite_periods(periods, serving_features(Series.of(real_rows(readings.read()))).rows())
         return features
 
     changes = materialize(increment.groupBy("city").agg(F.min("timestamp").alias("changed_from")))
-    settled_readings, changed_readings = _split_at_change(real, changes)
-    settled_features, stale_features = _split_at_change(features.read(), changes)
-    fresh = materialize(_recompute(changed_readings, settled_readings, settled_features))
-    features.replace(stale_features.select(*KEY).unionByName(fresh.select(*KEY)), fresh)
+    first_open = periods.index(touched[0])
+    stored = salted_join(features.read_periods(periods[first_open:]), changes, ["city"], ["timestamp"], "left")
+    still_valid = stored.where("changed_from IS NULL OR timestamp < changed_from").drop("changed_from")
+    fresh = _recompute(materialize(_changed_with_context(readings, changes, first_open)), features)
+    features.overwrite_periods(periods[first_open:], still_valid.unionByName(fresh))
     return features
 
 
-def _split_at_change(rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of touched cities before, and from, the time at which each city changed."""
-    touched = salted_join(rows, changes, ["city"], ["timestamp"])
-    return touched.where("timestamp < changed_from"), touched.where("timestamp >= changed_from")
+def stored_seeds(readings: KeyedTable, cities: DataFrame) -> DataFrame:
+    """The forecast seeds of some cities, from a table of current readings.
+
+    Older rows matter only for features that the newest periods leave unknown, as after an outage or with a
+    dead sensor. Only such cities have their whole history shuffled, so ``n_rows`` counts the rows used.
+    """
+    periods = readings.periods()
+    from_recent = forecast_seeds(Series.of(_real_rows_of(readings, periods[-SEED_PERIODS:], cities)))
+    if len(periods) <= SEED_PERIODS:
+        return from_recent
+    settled = materialize(from_recent.where("is_complete"))
+    others = cities.join(settled, "city", "left_anti")
+    return settled.unionByName(forecast_seeds(Series.of(materialize(_real_rows_of(readings, periods, others)))))
+
+
+def _real_rows_of(readings: KeyedTable, periods: Sequence[str], cities: DataFrame) -> DataFrame:
+    """The real readings of some cities in some periods, each beside its city's one row of ``cities``."""
+    return salted_join(real_rows(readings.read_periods(periods)), cities, ["city"], ["timestamp"])
+
+
+def _changed_with_context(readings: KeyedTable, changes: DataFrame, first_open: int) -> DataFrame:
+    """Each city's readings from its change on, and the few before, which ``rows_back`` numbers from 1.
+
+    One period before the first changed one supplies that context for nearly all cities. Only the rows of
+    the remaining cities are taken from the older periods.
+    """
+    periods, first_near, depth = readings.periods(), max(first_open - 1, 0), SERVING_HISTORY.depth
+    near = _real_rows_of(readings, periods[first_near:], changes)
+    earlier = near.where("timestamp < changed_from")
+    if first_near:
+        supplied = earlier.groupBy("city").count().where(F.col("count") >= depth)
+        lacking = changes.join(supplied, "city", "left_anti")
+        earlier = earlier.unionByName(_real_rows_of(readings, periods[:first_near], lacking))
+    context = top_per_group(earlier, ["city"], [F.desc("timestamp")], depth, "rows_back")
+    return context.unionByName(near.where("timestamp >= changed_from"), allowMissingColumns=True)
 
 
-def _recompute(changed: DataFrame, settled_readings: DataFrame, settled_features: DataFrame) -> DataFrame:
-    """The features of the changed readings.
+def _recompute(rows: DataFrame, features: KeyedTable) -> DataFrame:
+    """The features of the changed readings among the ``rows`` of :func:`_changed_with_context`.
 
-    They depend on the settled past in two ways only. Lags and means reach its last few readings, and a gap
-    that no later row fills takes the value in its last feature row.
+    They depend on the settled past in two ways only. Lags and means reach into the context, and a gap that
+    no later row fills takes the value in the last stored feature row.
     """
-    context = top_per_group(settled_readings, ["city"], [F.desc("timestamp")], SERVING_HISTORY.depth).drop("rank")
-    carried = carried_serving_features(Series.of(materialize(context.unionByName(changed)))).rows()
-    last_settled = keep_last(settled_features, ["city"], ["timestamp"])
+    carried = carried_serving_features(Series.of(rows)).rows()
+    last_settled = features.lookup(rows.where("rows_back = 1").select(*KEY))
     before = last_settled.select("city", F.struct("timestamp", *MODEL_COLUMNS).alias("before"))
     continued = salted_join(carried, before, ["city"], ["timestamp"], "left")
     filled = (f"coalesce(double({column}), before.{column}, 0D) AS {column}" for column in MODEL_COLUMNS)

@@ -1,8 +1 @@
 """Training, storing, applying and explaining models of the index."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy code of this package travels with its tasks, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -71,8 +71,9 @@ def with_row_features(rows: DataFrame, ratio_guard: derived.RatioGuard = "zero")
 
 
 def to_observations(rows: DataFrame, ratio_guard: derived.RatioGuard = "zero") -> DataFrame:
-    """The 21 columns of the observation table."""
-    return with_row_features(rows, ratio_guard).selectExpr(*OBSERVATION_COLUMNS)
+    """The 21 columns of the observation table. A measure that ``rows`` lacks is null throughout."""
+    absent = {measure: F.lit(None).cast("double") for measure in set(MEASURES) - set(rows.columns)}
+    return with_row_features(rows.withColumns(absent) if absent else rows, ratio_guard).selectExpr(*OBSERVATION_COLUMNS)
 
 
 def with_constants(rows: DataFrame, values: Mapping[str, float | str]) -> DataFrame:

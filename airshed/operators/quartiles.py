@@ -29,8 +29,7 @@ def quartiles(series: Series, columns: Sequence[str], also: Mapping[str, str]) -
     if series.long is None:
         return short
     others = Series(series.long, key=series.key).aggregate(also)
-    located = _by_bracketing(series.long, series.key, columns)
-    return short.unionByName(others.join(located, series.key, "left"))
+    return short.unionByName(others.join(_by_bracketing(series, columns), series.key, "left"))
 
 
 def with_quartiles(series: Series, columns: Sequence[str]) -> Series:
@@ -38,8 +37,7 @@ def with_quartiles(series: Series, columns: Sequence[str]) -> Series:
     short = replace(series, long=None).with_totals(_in_memory(columns)).short
     if series.long is None:
         return replace(series, short=short)
-    located = F.broadcast(_by_bracketing(series.long, series.key, columns))
-    return replace(series, short=short, long=series.long.join(located, series.key, "left"))
+    return replace(series, short=short, long=series.long_rows_with(_by_bracketing(series, columns)))
 
 
 def with_approximate_quartiles(series: Series, columns: Sequence[str]) -> Series:
@@ -52,19 +50,18 @@ def _in_memory(columns: Sequence[str]) -> dict[str, str]:
     return {f"{column}_quartiles": f"percentile({column}, {_array_sql(QUARTILES)})" for column in columns}
 
 
-def _by_bracketing(long_rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def _by_bracketing(series: Series, columns: Sequence[str]) -> DataFrame:
     """Exact quartiles of long series in two passes that both aggregate before they shuffle.
 
     A sketch brackets each quartile. The values inside the brackets, under 0.3 % of the distinct ones, are
     then counted one by one, while each stretch between brackets shrinks to its count and extremes. A wanted
     rank lies in a bracket or, in a series of few rows, just next to one, so these counts determine its value.
     """
-    levels = [level + side * _BRACKET_MARGIN for level in QUARTILES for side in (-1, 1)]
-    brackets = long_rows.groupBy(key).agg(*(F.expr(f"{sketch_sql(c, levels)} AS {c}_edges") for c in columns))
-    entries = ", ".join(f"'{column}', {column}, {_zone_sql(column)}" for column in columns)
-    values = long_rows.join(F.broadcast(brackets), key).selectExpr(
-        key, f"stack({len(columns)}, {entries}) AS (measure, value, zone)"
-    )
+    key, levels = series.key, [level + side * _BRACKET_MARGIN for level in QUARTILES for side in (-1, 1)]
+    brackets = series.long.groupBy(key).agg(*(F.expr(f"{sketch_sql(c, levels)} AS {c}_edges") for c in columns))
+    entries = ", ".join(f"'{column}', {column}, {column}_edges" for column in columns)
+    stacked = f"stack({len(columns)}, {entries}) AS (measure, value, edges)"
+    values = series.long_rows_with(brackets).selectExpr(key, stacked).withColumn("zone", _zone())
     in_bracket = F.col("zone").bitwiseAND(1) == 1
     runs = (
         values.where(F.col("value").isNotNull())
@@ -80,13 +77,11 @@ def _by_bracketing(long_rows: DataFrame, key: str, columns: Sequence[str]) -> Da
     )
 
 
-def _zone_sql(column: str) -> str:
+def _zone() -> Column:
     """Odd numbers for the brackets and even numbers for the stretches around them, rising with the value."""
-    cases = (
-        f"WHEN {column} {'<=' if edge % 2 else '<'} {column}_edges[{edge}] THEN {edge}"
-        for edge in range(2 * len(QUARTILES))
-    )
-    return f"CASE {' '.join(cases)} ELSE {2 * len(QUARTILES)} END"
+    n_edges = 2 * len(QUARTILES)
+    cases = (f"WHEN value {'<=' if edge % 2 else '<'} edges[{edge}] THEN {edge}" for edge in range(n_edges))
+    return F.expr(f"CASE {' '.join(cases)} ELSE {n_edges} END")
 
 
 def _interpolate(level: float) -> Column:

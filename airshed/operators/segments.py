@@ -18,8 +18,8 @@ MIN_LONG_ROWS = 50_000
 MAX_LONG_ROWS = 1_000_000
 SEGMENTS_PER_SHARE = 4
 
-# Thresholds grow with the input so that neither long series nor cuts exceed this number. It bounds what
-# is collected here and every table of one row per long series or segment that is broadcast later.
+# Thresholds grow with the input so that neither long series nor cuts exceed this number. It bounds the keys
+# and sampled times that are collected here, and the table of lanes that is broadcast.
 MAX_SEGMENTS = 100_000
 SAMPLES_PER_SEGMENT = 10
 
@@ -57,6 +57,11 @@ class Segments:
         places = sorted(set(uncut._with_place(sample).select("_place").toArrow()["_place"].to_pylist()))
         return cls(key, time, uncut.long_keys, tuple(places[:: max(1, round(segment_rows * fraction))]))
 
+    @property
+    def count(self) -> int:
+        """The number of segments: one per long series and one more per cut."""
+        return len(self.long_keys) + len(self.cuts)
+
     def is_long(self) -> Column:
         """Whether a row belongs to a long series."""
         return F.col(self.key).isin(*self.long_keys)
@@ -73,7 +78,8 @@ class Segments:
     def _with_place(self, long_rows: DataFrame) -> DataFrame:
         records = [{self.key: key, "_lane": lane * _LANE_SECONDS} for lane, key in enumerate(self.long_keys)]
         lanes = small_frame(long_rows.sparkSession, records, f"{self.key} string, _lane double")
-        place = F.col("_lane") + F.unix_micros(self.time) / 1e6
+        seconds, reach = F.unix_micros(self.time) / 1e6, F.lit(_LANE_SECONDS / 2 - 1)
+        place = F.col("_lane") + F.greatest(-reach, F.least(seconds, reach))
         return long_rows.join(F.broadcast(lanes), self.key).withColumn("_place", place).drop("_lane")
 
 

@@ -18,9 +18,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import salted_join
 from airshed.operators.keyed import keep_last, top_per_group
 from airshed.operators.segments import SEGMENT, Segments
 
+# Summaries of long series are broadcast up to this many cells, and shuffled beyond. A cell is a key, a
+# number or an array of a few numbers, so this is some tens of megabytes at most.
+MAX_BROADCAST_CELLS = 1_000_000
+
 
 class Over:
     """The ``OVER`` clauses of one partitioning and ordering."""
@@ -102,7 +107,8 @@ LENGTH = Scan("count(*) {over.whole}", "count(*)", "sum({summary}) {over.whole}"
 class Series:
     """Rows grouped by a key and ordered by time. Build one with :meth:`of`; get rows back with :meth:`rows`.
 
-    Key and order are never null. Apart from :meth:`deduplicate`, methods expect that they identify a row.
+    Rows whose series are known to be short can be wrapped directly. Key and order are never null. Apart from
+    :meth:`deduplicate`, methods expect that they identify a row.
     """
 
     short: DataFrame
@@ -175,12 +181,15 @@ class Series:
         short = _with_sql(self.short, {name: f"{sql} {whole}" for name, sql in aggregates.items()})
         if self.long is None:
             return replace(self, short=short)
-        totals = _aggregate_sql(self.long, [self.key], aggregates)
-        return replace(self, short=short, long=self.long.join(F.broadcast(totals), self.key))
+        return replace(self, short=short, long=self.long_rows_with(_aggregate_sql(self.long, [self.key], aggregates)))
+
+    def long_rows_with(self, facts: DataFrame) -> DataFrame:
+        """The rows of the long series, each beside its series' one row of ``facts``."""
+        if _fits_broadcast(facts, len(self.segments.long_keys) if self.segments else 1):
+            return self.long.join(F.broadcast(facts), self.key, "left")
+        return salted_join(self.long, facts, [self.key], self.order, "left")
 
-    def look_back(
-        self, inputs: Sequence[str], depth: int, build: Callable[[Over], Mapping[str, str]]
-    ) -> "Series":
+    def look_back(self, inputs: Sequence[str], depth: int, build: Callable[[Over], Mapping[str, str]]) -> "Series":
         """Add window columns that read the columns ``inputs`` at most ``depth`` rows back."""
         short = _with_sql(self.short, build(self._over()))
         if self.long is None:
@@ -204,7 +213,9 @@ class Series:
             name: scan.merge.format(within=scan.within.format(over=over), across=carried[name])
             for name, scan in scans.items()
         }
-        long = _with_sql(own.join(F.broadcast(across), [self.key, SEGMENT], "left"), merged)
+        if _fits_broadcast(across, self.segments.count):
+            across = F.broadcast(across)
+        long = _with_sql(own.join(across, [self.key, SEGMENT], "left"), merged)
         return replace(self, short=short, long=long.drop(*carried.values()))
 
     def _over(self, *within: str) -> Over:
@@ -234,6 +245,10 @@ class Series:
         return _with_sql(_aggregate_sql(rows, [self.key, SEGMENT], summaries), across)
 
 
+def _fits_broadcast(summaries: DataFrame, n_rows: int) -> bool:
+    return n_rows * len(summaries.columns) <= MAX_BROADCAST_CELLS
+
+
 def _with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 

@@ -56,14 +56,23 @@ def trailing_figures(recent: DataFrame, *also: Column) -> DataFrame:
     return figures.withColumn("trend", trend.otherwise("Stable"))
 
 
+def last_week(real: Series) -> DataFrame:
+    """Each city's newest 168 rows by ``recency``, beside the size ``n_rows`` and start ``first_at`` of its series."""
+    return real.with_totals({"n_rows": "count(*)", "first_at": "min(timestamp)"}).newest(WEEK_ROWS).rows()
+
+
 def current_status(real: Series) -> DataFrame:
-    """One row per city: newest index, category, alert, size and span of its data, trailing figures, trend.
+    """One row per city: newest index, category, alert, size and span of its data, trailing figures, trend."""
+    return status_after(last_week(real))
+
+
+def status_after(week: DataFrame) -> DataFrame:
+    """:func:`current_status` from the rows of :func:`last_week`.
 
     Trailing figures are aggregated on the index and converted to the display scale afterwards.
     """
-    counted = real.with_totals({"n_rows": "count(*)", "first_at": "min(timestamp)"})
     figures = trailing_figures(
-        counted.newest(WEEK_ROWS).rows(),
+        week,
         F.max("n_rows").alias("n_rows"),
         clock.whole_days_between(F.min("first_at"), F.max("timestamp")).alias("duration_days"),
     )

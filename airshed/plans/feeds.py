@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.jobs.history import report_refused_lines
 from airshed.jobs.ingest import quarantine
 from airshed.operators import assembly
 from airshed.schema import COORDINATES, MEASURES
@@ -50,8 +51,10 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable lines of all history files as one typed table in UTC."""
-    return csv_lines.scan_history(read_input(spark, data_dir, "history_lines"))
+    """The usable lines of all history files as one typed table in UTC. The others are counted in a report."""
+    lines = read_input(spark, data_dir, "history_lines")
+    report_refused_lines(Workspace.scratch(spark), lines)
+    return csv_lines.scan_history(lines)
 
 
 def csv_refused_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ A table has one writer at a time. Replaced folders stay for running readers; see
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
@@ -139,14 +140,19 @@ class KeyedTable:
         return [(self._folder / folder).path for folder in folders if folder not in in_use]
 
     def _state(self) -> dict[str, Any]:
-        commits = [name for name in (self._folder / "commits").names() if name.endswith(".json")]
-        if not commits:
-            return {"commit": 0, "periods": {}, "csv": {}}
-        return json.loads((self._folder / "commits" / commits[-1]).read_text())
+        """The newest commit. Commits are numbered without gaps, so a search spares listing years of them."""
+        bound = 1
+        while self._commit_file(bound).exists():
+            bound *= 2
+        newest = bisect_left(range(1, bound), True, key=lambda number: not self._commit_file(number).exists())
+        return json.loads(self._commit_file(newest).read_text()) if newest else {"commit": 0, "periods": {}, "csv": {}}
+
+    def _commit_file(self, number: int) -> Location:
+        return self._folder / "commits" / f"{number:010d}.json"
 
     def _save(self, previous: dict[str, Any], periods: dict[str, str], csv: dict[str, str]) -> dict[str, Any]:
         state = {"commit": previous["commit"] + 1, "periods": periods, "csv": csv}
-        (self._folder / "commits" / f"{state['commit']:010d}.json").create_text(json.dumps(state, indent=2))
+        self._commit_file(state["commit"]).create_text(json.dumps(state, indent=2))
         return state
 
     def _commit(self, state: dict[str, Any], replaced: Collection[str], rows: DataFrame) -> list[str]:

@@ -1,8 +1,8 @@
 """Streams that keep hourly means, alerts, trailing figures and forecasts current as readings arrive.
 
-Readings count however late they come, so no stream has a watermark. State that grows with the readings is
-kept in keyed tables, of which a batch rewrites only the periods it touches. Batch boundaries, arrival order
-and restarts do not change any result.
+Readings count however late they come, so no stream has a watermark. State of a fixed size per city is left to
+Spark. State that grows with the readings is kept in keyed tables, of which a batch rewrites only the periods
+it touches. Batch boundaries, arrival order and restarts do not change any result.
 """
 
 from dataclasses import replace
@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions import clock
+from airshed.jobs.features import stored_seeds
 from airshed.jobs.tables import CURRENT_READINGS
 from airshed.models.bundle import Model
 from airshed.models.forecast import model_forecast, presented
-from airshed.operators.features import forecast_seeds
 from airshed.operators.hourly import hourly_means
-from airshed.operators.joins import salted_join
-from airshed.operators.keyed import keep_last, top_per_group
 from airshed.operators.observations import nan_as_null, real_rows
-from airshed.operators.series import Series
 from airshed.operators.status import WEEK_ROWS, trailing_figures, with_health_status
 from airshed.schema import KEY
 from airshed.session import materialize
 from airshed.sources.keyed_table import TableSpec
+from airshed.streaming.recent import newest_readings
 from airshed.streaming.runner import start
 from airshed.workspace import Workspace
 
@@ -63,12 +61,6 @@ _HOURLY_STATE = replace(
     schema="reading_id bigint, city string, timestamp timestamp, pm2_5 double, aqi double",
 )
 _FORECAST_STATE = replace(CURRENT_READINGS, name="city_forecasts_state")
-_TREND_STATE = TableSpec(
-    name="city_trends_state",
-    description="Each city's newest 168 real readings",
-    schema="reading_id bigint, city string, timestamp timestamp, aqi double",
-    key=KEY,
-)
 
 
 def maintain_hourly_means(workspace: Workspace, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -98,17 +90,8 @@ def maintain_trends(workspace: Workspace, readings: DataFrame, interval: str | N
     Readings without pollution data are ignored and withdraw nothing, so a city's newest 168 readings are
     all that can ever matter again.
     """
-    state, trends = workspace.table(_TREND_STATE), workspace.table(CITY_TRENDS)
-
-    def apply_batch(batch: DataFrame) -> None:
-        known = state.lookup(batch.select("city").distinct())
-        current = keep_last(known.unionByName(batch), KEY, ["reading_id"])
-        recent = materialize(top_per_group(current, ["city"], [F.desc("timestamp")], WEEK_ROWS, "recency"))
-        state.replace(recent.select("city").distinct(), recent)
-        trends.upsert(trailing_figures(recent))
-
-    needed = real_rows(readings).select("reading_id", *KEY, "aqi")
-    return start(workspace, CITY_TRENDS.name, needed, apply_batch, interval)
+    trends, recent = workspace.table(CITY_TRENDS), newest_readings(real_rows(readings), WEEK_ROWS)
+    return start(workspace, CITY_TRENDS.name, recent, lambda batch: trends.upsert(trailing_figures(batch)), interval)
 
 
 def maintain_forecasts(
@@ -120,7 +103,6 @@ def maintain_forecasts(
     def apply_batch(batch: DataFrame) -> None:
         state.upsert(nan_as_null(batch), prefer=["reading_id"])
         cities = materialize(batch.select("city").distinct())
-        touched = salted_join(real_rows(state.read()), cities, ["city"], ["timestamp"], "left_semi")
-        forecasts.replace(cities, presented(model_forecast(forecast_seeds(Series.of(touched)), [model])))
+        forecasts.replace(cities, presented(model_forecast(stored_seeds(state, cities), [model])))
 
     return start(workspace, CITY_FORECASTS.name, readings, apply_batch, interval)

@@ -9,22 +9,17 @@ from pyspark.sql.types import StructType
 
 from airshed.session import run_together
 from airshed.sources.csv_files import TIME_ORDER, read_csv, write_csv
-from airshed.sources.folders import (
-    Location,
-    current_revision,
-    publish,
-    scratch_folder,
-    superseded_revisions,
-)
+from airshed.sources.folders import Location, current_revision, publish, scratch_folder, superseded_revisions
 from airshed.sources.keyed_table import KeyedTable, TableSpec
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """A folder on shared storage with three parts.
+    """A folder on shared storage with four parts.
 
-    ``tables/`` holds keyed tables, ``outputs/`` holds everything that a run replaces whole, and ``streams/``
-    holds stream checkpoints. ``period_days`` is the length of the partitions of tables created here.
+    ``tables/`` holds keyed tables, ``outputs/`` everything that a run replaces whole, ``models/`` the files
+    of every training run, and ``streams/`` the stream checkpoints. ``period_days`` is the length of the
+    partitions of tables created here.
     """
 
     spark: SparkSession
@@ -48,6 +43,10 @@ class Workspace:
         """The folder that holds the revisions of an output."""
         return self._part("outputs") / name
 
+    def models(self) -> Location:
+        """The folder that holds a revision per training run. Old ones stay in use by the registry."""
+        return self._part("models")
+
     def stream_checkpoint(self, name: str) -> str:
         """The path where a stream keeps its offsets and state."""
         return (self._part("streams") / name).path

@@ -7,6 +7,7 @@ import pytest
 from airshed.operators.segments import LONG_SERIES_SETTING
 from airshed.session import build_session
 from airshed.workspace import Workspace
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,8 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.ui.showConsoleProgress": "false",
@@ -41,6 +43,19 @@ def medium_tables(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd_tables")
+    write_odd_tables(spark, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["odd_tables", "small_tables"])
+def tables(request):
+    """The built odd tables and then the smallest sample."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))

@@ -28,6 +28,16 @@ def test_jobs_build_on_each_other(run, workspace, small_tables):
     assert run("evaluate --model unknown") == 1
 
 
+def test_validation_needs_series_longer_than_its_horizon(run, workspace, small_tables):
+    assert run(f"ingest --data {small_tables}") == 0
+    assert run("validate") == 1
+    assert run(f"load --data {small_tables}") == 0
+    assert run("validate") == 0
+    assert values(workspace.read_report("skill_ahead"), "method", "horizon", "method") == ["last_value", "model"] * 2
+    assert run("train-cities") == 0
+    assert set(values(workspace.read_report("city_models"), "kind", "model")) == {"linear"}
+
+
 def test_a_query_is_published_under_its_name(run, workspace, small_tables):
     assert run(f"query dataset_summary --data {small_tables}") == 0
     assert not workspace.read_report("dataset_summary").isEmpty()

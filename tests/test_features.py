@@ -43,6 +43,11 @@ def test_training_and_serving_treat_the_start_of_a_series_differently(spark):
     assert set(training["aqi_lag_6"]) == set(serving["aqi_lag_6"]) == {0}
 
 
+def test_an_absent_measure_gives_features_of_zero(spark):
+    (row,) = records(features.design_matrix(current_series(readings(spark, hourly([3.0])).drop("pm10"))))
+    assert (row["pm2_5"], row["pm10"], row["pm_ratio"], row["pm10_rolling_mean_3"]) == (2, 0, 0, 0)
+
+
 def test_the_newest_fifth_rounded_up_is_held_out(spark):
     sizes = {"eleven": 11, "lone": 1, "ten": 10}
     rows = [row for city, size in sizes.items() for row in hourly([2.0] * size, city)] + hourly([None] * 5, "unknown")

@@ -6,15 +6,16 @@ import pytest
 
 from airshed.errors import NoData, NotFound
 from airshed.jobs import dashboard, history, ingest, training
-from airshed.jobs.features import refresh_features
-from airshed.jobs.tables import QUARANTINE
+from airshed.jobs.features import refresh_features, stored_seeds
+from airshed.jobs.tables import CURRENT_READINGS, QUARANTINE
 from airshed.models.bundle import SavedModels
 from airshed.models.registry import WINNER_SCHEMA, Registry
-from airshed.operators.features import serving_features
+from airshed.operators.features import forecast_seeds, serving_features
 from airshed.operators.observations import current_readings, real_series
 from airshed.plans import outlook
 from airshed.plans.datasets_sql import HISTORY_BUILD, POLL_OBSERVATIONS, WEATHER_BACKFILL
 from airshed.session import small_frame
+from airshed.sources.inputs import read_input
 from airshed.sources.keyed_table import KeyedTable
 from tests.payloads import archive, pollution, responses, weather
 from tests.support import assert_same_rows, at, frame, hourly, readings, records, run_sql, values
@@ -78,6 +79,34 @@ def test_refreshed_features_equal_a_rebuild_after_late_rewritten_and_withdrawn_r
     assert_same_rows(table.read(), serving_features(real_series(readings(spark, first).union(increment))).rows())
 
 
+def test_a_refresh_rewrites_no_period_before_the_change(spark, workspace):
+    table = refresh_features(workspace, readings(spark, [{"hour": hour} for hour in range(0, 1_000, 10)]))
+    settled = table.read(end=at(700)).inputFiles()
+    refresh_features(workspace, readings(spark, [{"hour": 995, "aqi": 5.0}], first_id=1_000))
+    assert set(table.read(end=at(700)).inputFiles()) == set(settled)
+    assert values(table.read(start=at(990)), "aqi_rolling_mean_6") == [2, 2.5]
+
+
+def test_stored_seeds_go_back_only_for_the_cities_that_need_it(spark, workspace, odd_tables):
+    log, table = read_input(spark, odd_tables, "readings"), workspace.table(CURRENT_READINGS)
+    table.upsert(current_readings(log))
+    seeds, expected = stored_seeds(table, log.select("city").distinct()), forecast_seeds(real_series(log))
+    assert_same_rows(seeds.drop("n_rows", "history"), expected.drop("n_rows", "history"))
+    used, stored = (frame(side).set_index("city")["n_rows"] for side in (seeds, expected))
+    assert used["Alpha"] < stored["Alpha"] / 3
+    assert used["Outage"] == stored["Outage"]
+
+
+def test_the_files_of_old_versions_are_not_offered_for_removal(spark, workspace):
+    for size in (60, 70):
+        log = readings(spark, hourly([1.0 + hour * hour % 5 for hour in range(size)]))
+        training.train_and_select(workspace, real_series(log), "a test", ["ridge"])
+    registry = Registry(workspace)
+    first = registry.fetch(training.MODEL_NAME, 1)
+    assert not any(first["path"].startswith(path) for path in workspace.superseded())
+    assert registry.load(first).name == "ridge"
+
+
 def test_the_registry_continues_its_versions_and_skips_known_runs(spark, workspace):
     def winners(*run_ids):
         run = {"name": "n", "model": "m", "duration_days": 9}

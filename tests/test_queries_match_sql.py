@@ -5,6 +5,8 @@ from importlib.util import find_spec
 
 import pytest
 
+from airshed.operators import series
+from airshed.operators.segments import LONG_SERIES_SETTING
 from airshed.plans.catalog import QUERIES
 from tests.support import assert_same_rows, run_sql
 
@@ -15,8 +17,10 @@ def statement(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
-def test_query_matches_sql(spark, medium_tables, name):
-    assert_same_rows(QUERIES[name](spark, medium_tables), run_sql(statement(name), medium_tables))
+@pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
+def test_query_matches_sql(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(statement(name), folder))
 
 
 @pytest.mark.parametrize(
@@ -41,3 +45,12 @@ def test_cutting_long_series_changes_no_result(spark, small_tables, long_series_
 def test_cutting_long_run_histories_changes_no_result(spark, medium_tables, long_series_from, name):
     long_series_from(2)
     assert_same_rows(QUERIES[name](spark, medium_tables), run_sql(statement(name), medium_tables))
+
+
+@pytest.mark.parametrize("name", ["design_matrix", "box_stats", "csv_scan", "residuals", "incremental_feature_refresh"])
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, monkeypatch, name):
+    monkeypatch.setattr(series, "MAX_BROADCAST_CELLS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(LONG_SERIES_SETTING, 60)
+    assert_same_rows(QUERIES[name](session, odd_tables), run_sql(statement(name), odd_tables))

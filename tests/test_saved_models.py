@@ -21,8 +21,8 @@ from tests.support import assert_same_rows, frame, rmse, run_sql, table
 
 
 @pytest.fixture(scope="module")
-def models(small_tables):
-    return PlainModel.read_all(small_tables)
+def models(tables):
+    return PlainModel.read_all(tables)
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +31,8 @@ def best(models):
 
 
 @pytest.fixture(scope="module")
-def serving(small_tables):
-    return frame(run_sql(SERVING_FEATURES, small_tables)).sort_values("timestamp")
+def serving(tables):
+    return frame(run_sql(SERVING_FEATURES, tables)).sort_values("timestamp")
 
 
 @pytest.fixture(scope="module")
@@ -95,8 +95,8 @@ def test_shapley_values_equal_their_definition(spark, n_rows):
     assert expected_output(model.trees) == pytest.approx(sum(tree["weight"] * worth(tree, [], ()) for tree in trees))
 
 
-def test_loading_reports_unknown_and_oversized_models(spark, small_tables, monkeypatch):
-    saved = SavedModels.read(spark, small_tables)
+def test_loading_reports_unknown_and_oversized_models(spark, tables, monkeypatch):
+    saved = SavedModels.read(spark, tables)
     with pytest.raises(NotFound, match="missing"):
         saved.load("missing")
     monkeypatch.setattr(bundle, "MAX_NODES", 10)
@@ -104,7 +104,7 @@ def test_loading_reports_unknown_and_oversized_models(spark, small_tables, monke
         saved.load_all()
 
 
-def test_batch_predict(spark, small_tables, models, serving):
+def test_batch_predict(spark, tables, models, serving):
     rows = serving.to_dict("records")
     expected = [
         (name, row["city"], row["timestamp"], row["aqi"], model.predict(row))
@@ -112,11 +112,11 @@ def test_batch_predict(spark, small_tables, models, serving):
         for row in rows
     ]
     columns = ["model", "city", "timestamp", "aqi", "prediction"]
-    assert_same_rows(evaluation.batch_predict(spark, small_tables), pd.DataFrame(expected, columns=columns))
+    assert_same_rows(evaluation.batch_predict(spark, tables), pd.DataFrame(expected, columns=columns))
 
 
-def test_model_evaluation(spark, small_tables, models):
-    test = frame(run_sql(DESIGN_MATRIX, small_tables)).query("split == 'test'")
+def test_model_evaluation(spark, tables, models):
+    test = frame(run_sql(DESIGN_MATRIX, tables)).query("split == 'test'")
     expected = []
     for name, model in models.items():
         errors = test["aqi"] - [model.predict(row) for row in test.to_dict("records")]
@@ -131,14 +131,14 @@ def test_model_evaluation(spark, small_tables, models):
             | {metric: round(value, 4) for metric, value in scores.items()}
             | {f"{figure}_residual": errors.agg(figure) for figure in ("mean", "min", "max")}
         )
-    assert_same_rows(evaluation.model_evaluation(spark, small_tables), pd.DataFrame(expected))
+    assert_same_rows(evaluation.model_evaluation(spark, tables), pd.DataFrame(expected))
 
 
-def test_attributions_add_up_to_the_prediction_and_rank_the_features(spark, small_tables, models):
+def test_attributions_add_up_to_the_prediction_and_rank_the_features(spark, tables, models):
     model = next(model for model in models.values() if model.trees)
-    recent = frame(run_sql(serving_features_of(RECENT_READINGS), small_tables))
+    recent = frame(run_sql(serving_features_of(RECENT_READINGS), tables))
     predicted = recent[["city", "timestamp"]].assign(total=[model.predict(row) for row in recent.to_dict("records")])
-    attributions = frame(evaluation.tree_shap(spark, small_tables))
+    attributions = frame(evaluation.tree_shap(spark, tables))
     per_row = attributions.groupby(["city", "timestamp"])
     totals = per_row["shap_value"].sum() + per_row["expected_value"].max()
     assert_same_rows(totals.reset_index(name="total"), predicted)
@@ -147,19 +147,19 @@ def test_attributions_add_up_to_the_prediction_and_rank_the_features(spark, smal
     sizes = attributions.assign(size=attributions["shap_value"].abs()).groupby(["city", "feature"], as_index=False)
     means = sizes["size"].agg(n_rows="count", importance="mean")
     means["rank"] = means["importance"].round(9).groupby(means["city"]).rank(method="first", ascending=False)
-    assert_same_rows(evaluation.shap_importance(spark, small_tables), means.query("rank <= 15"))
+    assert_same_rows(evaluation.shap_importance(spark, tables), means.query("rank <= 15"))
 
 
-def test_recursive_forecast(spark, small_tables, expected_forecast):
-    assert_same_rows(outlook.recursive_forecast(spark, small_tables), expected_forecast)
+def test_recursive_forecast(spark, tables, expected_forecast):
+    assert_same_rows(outlook.recursive_forecast(spark, tables), expected_forecast)
 
 
-def test_streamed_forecasts_end_up_like_the_batch_forecast(spark, small_tables, expected_forecast):
+def test_streamed_forecasts_end_up_like_the_batch_forecast(spark, tables, expected_forecast):
     expected = expected_forecast[["city", "step", "timestamp", "aqi", "category"]]
-    assert_same_rows(streams.stream_forecast_refresh(spark, small_tables), expected)
+    assert_same_rows(streams.stream_forecast_refresh(spark, tables), expected)
 
 
-def test_shifted_forecasts(spark, small_tables, models, serving):
+def test_shifted_forecasts(spark, tables, models, serving):
     histories = serving.groupby("city")["aqi"].agg(list)
     expected = [
         (name, seed["city"], step, seed["timestamp"] + timedelta(hours=step), index)
@@ -168,19 +168,19 @@ def test_shifted_forecasts(spark, small_tables, models, serving):
         for step, index in enumerate(model.forecast(seed, histories[seed["city"]]), start=1)
     ]
     columns = ["model", "city", "step", "timestamp", "aqi"]
-    assert_same_rows(outlook.recursive_forecast_shifted(spark, small_tables), pd.DataFrame(expected, columns=columns))
+    assert_same_rows(outlook.recursive_forecast_shifted(spark, tables), pd.DataFrame(expected, columns=columns))
 
 
-def test_timeline(spark, small_tables, serving, expected_forecast):
+def test_timeline(spark, tables, serving, expected_forecast):
     parts = [serving.groupby("city").tail(168).assign(kind="historical"), expected_forecast.assign(kind="forecast")]
-    line = frame(outlook.forecast_timeline(spark, small_tables))
+    line = frame(outlook.forecast_timeline(spark, tables))
     assert_same_rows(line.drop(columns="epa_aqi"), pd.concat(parts)[["city", "timestamp", "kind", "aqi"]])
     np.testing.assert_allclose(line["epa_aqi"], to_epa(line["aqi"]), rtol=0, atol=0.05 + 1e-9)
 
 
-def test_report(spark, small_tables, expected_forecast):
+def test_report(spark, tables, expected_forecast):
     expected = expected_forecast.sort_values(["city", "timestamp"], ignore_index=True)
-    report = frame(outlook.forecast_report_export(spark, small_tables))
+    report = frame(outlook.forecast_report_export(spark, tables))
     report = report.sort_values(["city", "date", "time"], ignore_index=True)
     assert list(report["city"]) == list(expected["city"])
     assert list(report["date"] + " " + report["time"]) == list(expected["timestamp"].dt.strftime("%Y-%m-%d %H:%M"))
@@ -189,7 +189,7 @@ def test_report(spark, small_tables, expected_forecast):
     np.testing.assert_allclose(report["epa_aqi"], to_epa(expected["aqi"]), rtol=0, atol=0.05 + 1e-9)
 
 
-def test_backtest(spark, small_tables, best, serving):
+def test_backtest(spark, tables, best, serving):
     actuals = serving.groupby(["city", serving["timestamp"].dt.floor("h")])["aqi"].mean()
     cutoffs = serving.groupby("city")["timestamp"].transform("max") - timedelta(hours=72)
     errors = []
@@ -203,18 +203,18 @@ def test_backtest(spark, small_tables, best, serving):
                 errors += [(method, step, abs(actual - value)) for method, value in forecasts.items()]
     per_step = pd.DataFrame(errors, columns=["method", "step", "error"]).groupby(["method", "step"], as_index=False)
     expected = per_step["error"].agg(n_cities="count", rmse=rmse, mae="mean")
-    assert_same_rows(outlook.forecast_backtest(spark, small_tables), expected)
+    assert_same_rows(outlook.forecast_backtest(spark, tables), expected)
 
 
-def test_dashboard_headlines(spark, small_tables, best):
+def test_dashboard_headlines(spark, tables, best):
     real = f"SELECT * FROM ({HISTORY_MERGE}) WHERE aqi > 0"
     status = f"""
         SELECT city, timestamp, aqi, data_source, {HEALTH_STATUS}, n_rows, duration_days
         FROM ({trailing_figures(real)}) JOIN (SELECT city, timestamp, data_source FROM ({real})) USING (city, timestamp)
     """
-    expected = frame(run_sql(status, small_tables)).assign(model=best.bundle["model"])
-    seeds = newest(frame(run_sql(serving_features_of(real), small_tables)))
+    expected = frame(run_sql(status, tables)).assign(model=best.bundle["model"])
+    seeds = newest(frame(run_sql(serving_features_of(real), tables)))
     paths = {seed["city"]: best.forecast(seed) for seed in seeds}
     for step in (24, 48, 72):
         expected[f"aqi_in_{step}h"] = [round(paths[city][step - 1], 2) for city in expected["city"]]
-    assert_same_rows(outlook.dashboard_refresh(spark, small_tables), expected)
+    assert_same_rows(outlook.dashboard_refresh(spark, tables), expected)

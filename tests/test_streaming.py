@@ -8,9 +8,10 @@ from airshed.models.bundle import SavedModels
 from airshed.sources.keyed_table import KeyedTable
 from airshed.streaming import polls
 from airshed.streaming import readings as streams
+from airshed.streaming.recent import thin_out
 from airshed.streaming.runner import read_stream, replay, start
 from tests.payloads import pollution, responses, weather
-from tests.support import at, hourly, readings, records, run_sql, values
+from tests.support import at, frame, hourly, readings, records, run_sql, values
 
 
 @pytest.fixture
@@ -86,6 +87,23 @@ def test_late_readings_take_their_place_in_the_trend(spark, workspace, land):
     assert (beta["trend"], beta["avg_168"]) == ("Stable", 1)
 
 
+def test_a_city_that_floods_a_batch_is_thinned_out_before_the_shuffle(spark, workspace, land):
+    flood = spark.range(50_000).selectExpr(
+        "id AS reading_id",
+        "if(pmod(id, 1000) = 0, 'quiet', 'loud') AS city",
+        "timestamp_seconds(pmod(id * 7919, 20000)) AS timestamp",
+        "double(1 + id DIV 20000) AS aqi",
+    )
+    streams.maintain_trends(workspace, land("readings", flood)).awaitTermination()
+    rows = frame(flood)
+    current = rows.sort_values(["timestamp", "reading_id"]).drop_duplicates(["city", "timestamp"], keep="last")
+    expected = current.groupby("city").tail(168).groupby("city")["aqi"].mean()
+    assert values(workspace.table(streams.CITY_TRENDS).read(), "avg_168", "city") == pytest.approx(list(expected))
+
+    batches = (batch for _, batch in rows.assign(micros=rows["timestamp"]).groupby(rows["reading_id"] // 5_000))
+    assert sum((part["city"] == "loud").sum() for part in thin_out(168, batches)) == 168
+
+
 def test_a_city_without_real_readings_loses_its_forecast(spark, workspace, land, small_tables):
     model = SavedModels.read(spark, small_tables).load()
     deliveries = [hourly([2.0, 3.0]) + hourly([2.0], "Beta"), hourly([0.0], start=1) + hourly([None], "Beta")]

@@ -23,8 +23,8 @@ from tests.support import assert_same_rows, at, frame, hourly, readings, records
 
 
 @pytest.fixture(scope="module")
-def design(small_tables):
-    return frame(run_sql(DESIGN_MATRIX, small_tables)).sort_values("timestamp")
+def design(tables):
+    return frame(run_sql(DESIGN_MATRIX, tables)).sort_values("timestamp")
 
 
 @pytest.fixture(scope="module")
@@ -44,23 +44,23 @@ def mean_rmse(train, held_out):
 
 
 @pytest.mark.parametrize("query", [training.fit_random_forest, training.fit_boosted_deep, training.fit_boosted_leaf_capped])
-def test_ensembles_halve_the_error_of_the_mean(spark, small_tables, held_out, mean_rmse, query):
-    result = frame(query(spark, small_tables))
+def test_ensembles_halve_the_error_of_the_mean(spark, tables, held_out, mean_rmse, query):
+    result = frame(query(spark, tables))
     assert_same_rows(result.drop(columns="prediction"), held_out[["city", "timestamp", "aqi"]])
     assert rmse(result["aqi"] - result["prediction"]) <= mean_rmse / 2
 
 
-def test_linear_models_halve_the_error_of_the_mean(spark, small_tables, held_out, mean_rmse):
-    result = dict(list(frame(training.fit_linear(spark, small_tables)).groupby("model")))
+def test_linear_models_halve_the_error_of_the_mean(spark, tables, held_out, mean_rmse):
+    result = dict(list(frame(training.fit_linear(spark, tables)).groupby("model")))
     assert set(result) == {"linear", "ridge", "lasso"}
     for rows in result.values():
         assert len(rows) == len(held_out)
         assert rmse(rows["aqi"] - rows["prediction"]) <= mean_rmse / 2
 
 
-def test_train_and_select_marks_one_best(spark, small_tables, train, held_out, mean_rmse):
-    result = frame(training.train_and_select(spark, small_tables)).sort_values(["rmse", "model"])
-    times = frame(run_sql("SELECT timestamp FROM readings", small_tables))["timestamp"]
+def test_train_and_select_marks_one_best(spark, tables, train, held_out, mean_rmse):
+    result = frame(training.train_and_select(spark, tables)).sort_values(["rmse", "model"])
+    times = frame(run_sql("SELECT timestamp FROM readings", tables))["timestamp"]
     assert set(result["model"]) == set(learners.ENSEMBLES)
     assert list(result["is_best"]) == [True, False, False]
     assert set(zip(result["n_train"], result["n_test"])) == {(len(train), len(held_out))}
@@ -84,8 +84,8 @@ def test_every_kind_of_model_predicts_the_same_after_reloading(spark, tmp_path,
     assert_same_rows(predict(test_rows.select(*reversed(test_rows.columns)), reloaded), fitted.predict(test_rows))
 
 
-def test_model_save_load(spark, small_tables, held_out, mean_rmse):
-    result = frame(training.model_save_load(spark, small_tables))
+def test_model_save_load(spark, tables, held_out, mean_rmse):
+    result = frame(training.model_save_load(spark, tables))
     assert (len(result), result["model"].nunique()) == (len(held_out), 1)
     np.testing.assert_allclose(result["prediction"], result["reloaded_prediction"], rtol=0, atol=1e-9)
     assert rmse(result["aqi"] - result["prediction"]) < mean_rmse
@@ -99,10 +99,10 @@ def test_fitting_needs_rows_and_a_known_learner(spark, train):
         learners.fit(rows, ["guess"])
 
 
-def test_a_fitted_forest_is_explained_consistently(spark, small_tables):
-    result = frame(training.fitted_model_explanation(spark, small_tables))
+def test_a_fitted_forest_is_explained_consistently(spark, tables):
+    result = frame(training.fitted_model_explanation(spark, tables))
     assert sorted(result["feature"]) == sorted(MODEL_FEATURES)
-    assert set(result["n_rows"]) == {len(run_sql(RECENT_READINGS, small_tables))}
+    assert set(result["n_rows"]) == {len(run_sql(RECENT_READINGS, tables))}
     assert result["importance"].min() >= 0
     assert result["importance"].sum() == pytest.approx(1)
     assert all(result["mean_shap"].abs() <= result["mean_abs_shap"])
@@ -125,10 +125,10 @@ def test_models_that_predict_ahead_are_tested_on_each_citys_newest_examples(spar
         assert predicted["prediction"].between(1, 5).all()
 
 
-def test_cross_validation_folds_expand_in_time(spark, small_tables, design):
+def test_cross_validation_folds_expand_in_time(spark, tables, design):
     parts = [np.array_split(rows["aqi"].to_numpy(), 6) for _, rows in design.groupby("city")]
     blocks = [np.concatenate(block) for block in zip(*parts)]
-    folds = records(training.time_series_cv(spark, small_tables), "fold")
+    folds = records(training.time_series_cv(spark, tables), "fold")
     assert [row["fold"] for row in folds] == [1, 2, 3, 4, 5]
     for row in folds:
         earlier, tested = np.concatenate(blocks[: row["fold"]]), blocks[row["fold"]]
@@ -137,20 +137,20 @@ def test_cross_validation_folds_expand_in_time(spark, small_tables, design):
         assert row["mae"] <= row["rmse"] < row["baseline_rmse"]
 
 
-def test_nightly_runs_see_only_what_had_arrived(spark, small_tables):
-    runs = records(training.daily_retrain(spark, small_tables), "cutoff")
-    newest = frame(run_sql("SELECT timestamp FROM readings", small_tables))["timestamp"].max()
+def test_nightly_runs_see_only_what_had_arrived(spark, tables):
+    runs = records(training.daily_retrain(spark, tables), "cutoff")
+    newest = frame(run_sql("SELECT timestamp FROM readings", tables))["timestamp"].max()
     assert [(newest - run["cutoff"]) // timedelta(days=1) for run in runs] == [2, 1, 0]
     assert runs[0]["incumbent_rmse"] is None
     for number, run in enumerate(runs, start=1):
         arrived = f"WITH readings AS (FROM main.readings WHERE ingested_at <= '{run['cutoff']}') FROM ({DESIGN_MATRIX})"
-        sizes = frame(run_sql(arrived, small_tables))["split"].value_counts()
+        sizes = frame(run_sql(arrived, tables))["split"].value_counts()
         assert (run["cutoff"].hour, run["n_train"], run["n_test"]) == (2, sizes["train"], sizes["test"])
         assert run["promoted"] == (number == 1 or run["rmse"] < run["incumbent_rmse"])
         assert run["serving_version"] == sum(earlier["promoted"] for earlier in runs[:number])
 
 
-def test_city_models_equal_a_ridge_fit_on_each_city_alone(spark, small_tables, train, held_out):
+def test_city_models_equal_a_ridge_fit_on_each_city_alone(spark, tables, train, held_out):
     expected = []
     for city, own in train.groupby("city"):
         tested = held_out[held_out["city"] == city]
@@ -161,7 +161,7 @@ def test_city_models_equal_a_ridge_fit_on_each_city_alone(spark, small_tables, t
         errors = tested["aqi"] - mean - z_test @ slopes
         expected.append((city, len(own), len(tested), rmse(tested["aqi"] - mean), rmse(errors), errors.abs().mean()))
     expected = pd.DataFrame(expected, columns=["city", "n_train", "n_test", "baseline_rmse", "rmse", "mae"])
-    assert_same_rows(training.fit_per_city(spark, small_tables), expected, tolerance=1e-6)
+    assert_same_rows(training.fit_per_city(spark, tables), expected, tolerance=1e-6)
     assert expected.query("n_train >= 100").eval("rmse < baseline_rmse").mean() >= 0.8
 
 
