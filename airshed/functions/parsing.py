@@ -1,6 +1,6 @@
 """Strict parsers that give null, never an error, for what they cannot read."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -10,6 +10,21 @@ _UP_TO_MINUTES = len("2025-01-31T23:59")
 
 # Epoch seconds of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+_MAX_OFFSET_SECONDS = 2**31
+
+
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Add the fields of a struct that is costly to compute as columns, computing it once per row.
+
+    Spark copies a plain column's expression into every filter that it pushes down. That repeats the parsing
+    and can make the generated loop too large for the JVM to compile. No filter is pushed through a generator.
+    """
+    return rows.select("*", F.inline(F.array(record)))
+
+
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns by name, in the manner of :func:`with_fields`."""
+    return with_fields(rows, F.struct(*(column.alias(name) for name, column in columns.items())))
 
 
 def nan_to_null(column: str) -> Column:
@@ -39,9 +54,10 @@ def iso_instant(text: Column) -> Column:
 
 
 def local_instant(text: Column, utc_offset_seconds: Column) -> Column:
-    """A wall-clock time such as ``2025-02-27T08:15`` as an instant. A null offset is UTC."""
+    """A wall-clock time such as ``2025-02-27T08:15`` as an instant. No offset is UTC; one of decades gives null."""
     wall_clock = F.when(text.rlike(_WALL_CLOCK), _cast_as_utc(text))
-    return from_epoch_seconds(F.unix_seconds(wall_clock) - F.coalesce(utc_offset_seconds, F.lit(0)))
+    offset = F.coalesce(utc_offset_seconds, F.lit(0))
+    return F.timestamp_seconds(F.unix_seconds(wall_clock) - F.when(F.abs(offset) <= _MAX_OFFSET_SECONDS, offset))
 
 
 def _cast_as_utc(text: Column) -> Column:

@@ -99,10 +99,14 @@ def select_measurements(
     return salted_join(measurements.where(wanted), sites.select(*place), place, ["position"], "left_semi")
 
 
+def with_bands(fine_particles: DataFrame) -> DataFrame:
+    """PM2.5 measurements with their ``value`` as ``pm2_5`` and its band, 1 to 5, as ``aqi``."""
+    return fine_particles.withColumnRenamed("value", "pm2_5").withColumn("aqi", pm25_band(F.col("pm2_5")))
+
+
 def hourly_history(fine_particles: DataFrame) -> DataFrame:
     """Hourly observations from PM2.5 measurements. The index is the mean of the measurements' bands."""
-    banded = fine_particles.withColumns({"pm2_5": F.col("value"), "aqi": pm25_band(F.col("value"))})
-    grid = with_empty_hours(hourly_means(banded)).withColumn("pm10", PM10_PER_PM25 * F.col("pm2_5"))
+    grid = with_empty_hours(hourly_means(with_bands(fine_particles))).withColumn("pm10", PM10_PER_PM25 * F.col("pm2_5"))
     observations = to_observations(with_constants(grid, DEFAULT_COVARIATES), ratio_guard="unit")
     return with_constants(observations, {"source": HISTORY_SOURCE})
 

@@ -21,6 +21,9 @@ SEGMENTS_PER_SHARE = 4
 # Thresholds grow with the input so that neither long series nor cuts exceed this number. It bounds the keys
 # and sampled times that are collected here, and the table of lanes that is broadcast.
 MAX_SEGMENTS = 100_000
+
+# These many samples give the size of a long series to about 5 %, and that of a segment to about 30 %.
+SAMPLES_PER_LONG_SERIES = 400
 SAMPLES_PER_SEGMENT = 10
 
 # Long series are laid end to end on one axis, each in a lane of this many seconds centred on 1970.
@@ -42,14 +45,18 @@ class Segments:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, time: str) -> "Segments | None":
-        """Count the rows per key and place cuts at quantiles of time. None if no series is long."""
-        sizes = rows.groupBy(key).count()
-        total, longest = sizes.agg(F.sum("count"), F.max("count")).first()
+        """Estimate the rows per key and place cuts at quantiles of time. None if no series is long.
+
+        Like a range partitioner, this looks at a sample only to plan. The work then covers every row.
+        """
+        step = max(1, _long_series_limit(rows.sparkSession, 0) // SAMPLES_PER_LONG_SERIES)
+        sizes = rows.select(key).sample(1 / step, seed=0).groupBy(key).agg((F.count("*") * step).alias("size"))
+        total, longest = sizes.agg(F.sum("size"), F.max("size")).first()
         limit = _long_series_limit(rows.sparkSession, total or 0)
         if (longest or 0) <= limit:
             return None
 
-        long_sizes = dict(sizes.where(F.col("count") > limit).collect())
+        long_sizes = dict(sizes.where(F.col("size") > limit).collect())
         uncut = cls(key, time, tuple(sorted(long_sizes)))
         segment_rows = max(limit / SEGMENTS_PER_SHARE, sum(long_sizes.values()) / MAX_SEGMENTS)
         fraction = min(1.0, SAMPLES_PER_SEGMENT / segment_rows)

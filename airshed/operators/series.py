@@ -122,7 +122,7 @@ class Series:
     def of(cls, rows: DataFrame, key: str = "city", order: Sequence[str] = ("timestamp",)) -> "Series":
         """Group ``rows`` by a text key. ``order`` is a timestamp column followed by any tie-breakers.
 
-        This counts the rows per key right away, so give it a scan or materialized rows.
+        This looks for long series right away, so give it a scan or materialized rows.
         """
         segments = Segments.find(rows, key, order[0])
         if segments is None:

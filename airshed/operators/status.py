@@ -31,7 +31,8 @@ def with_health_advice(rows: DataFrame) -> DataFrame:
 
 def alerts(rows: DataFrame) -> DataFrame:
     """The rows that warrant a health alert, with their tier."""
-    return with_health_status(rows.where(scales.is_real())).where(F.col("alert").isNotNull())
+    lowest_threshold = min(threshold for _, threshold in scales.ALERT_TIERS)
+    return with_health_status(rows.where(scales.is_real())).where(F.col("epa_aqi") > lowest_threshold)
 
 
 def trailing_figures(recent: DataFrame, *also: Column) -> DataFrame:

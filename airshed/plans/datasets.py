@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from airshed.jobs import history, ingest
 from airshed.jobs.tables import OBSERVATIONS
+from airshed.operators import assembly
 from airshed.operators.observations import compact_log, real_rows, to_observations
 from airshed.operators.profile import merge_quality
+from airshed.plans import feeds
 from airshed.plans.views import combined_rows, current_rows, history_rows, loaded_workspace
 from airshed.schema import KEY, MEASURES
 from airshed.sources.inputs import read_input
@@ -31,12 +33,25 @@ def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_polls(loaded_workspace(spark, data_dir), *polls).read()
 
 
+def patch_latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a backfill would write: placeholder hours, each city's newest patched with current pollution."""
+    hours, pollution = feeds.weather_archive_explode(spark, data_dir), feeds.pollution_decode(spark, data_dir)
+    return assembly.backfill_observations(hours, pollution, ingest.BACKFILL_DAYS)
+
+
 def weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table after 30 days of archived weather are added as placeholders."""
     landed = (read_input(spark, data_dir, feed) for feed in ("weather_archives", "pollution_polls"))
     return ingest.backfill_weather(loaded_workspace(spark, data_dir), *landed).read()
 
 
+def measurement_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PM2.5 measurements behind the hourly history, each with its band and the page it came from."""
+    measurements, sites = feeds.measurement_flatten(spark, data_dir), read_input(spark, data_dir, "sites")
+    selected = assembly.select_measurements(measurements, sites, history.HISTORY_MONTHS * history.DAYS_PER_MONTH)
+    return assembly.with_bands(selected).select("response_id", "position", *KEY, "pm2_5", "aqi")
+
+
 def history_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ninety days of hourly history per city from station measurements, read back from CSV."""
     landed = (read_input(spark, data_dir, table) for table in ("measurement_pages", "sites"))

@@ -58,22 +58,28 @@ _BACKFILLED_HOURS = f"""
     LEFT JOIN latest p ON p.city = h.city AND h.timestamp = h.newest
 """
 
+PATCH_LATEST_ROW = observations(_BACKFILLED_HOURS, UNIT_GUARDED_RATIO)
+
 WEATHER_BACKFILL = _upserted(
     OBSERVATIONS,
     f"""
-    SELECT n.* FROM ({observations(_BACKFILLED_HOURS, UNIT_GUARDED_RATIO)}) n
+    SELECT n.* FROM ({PATCH_LATEST_ROW}) n
     LEFT JOIN ({REAL_ROWS}) s ON s.city = n.city AND s.timestamp = n.timestamp
     WHERE s.city IS NULL OR n.aqi > 0
     """,
 )
 
+MEASUREMENT_FILTER = f"""
+    SELECT response_id, position, city, timestamp, value AS pm2_5,
+           1e0 + (value > 12)::INT + (value > 35)::INT + (value > 55)::INT + (value > 150)::INT AS aqi
+    FROM ({MEASUREMENT_FLATTEN}) SEMI JOIN sites USING (city, country)
+    WHERE parameter = 'pm25' AND {_DAYS_BEFORE_FETCH} BETWEEN 0 AND 90
+"""
+
 _HISTORY_GRID = f"""
     WITH means AS (
-        SELECT city, {hour_start("timestamp")} AS hour, avg(value) AS pm2_5,
-               avg(1 + (value > 12)::INT + (value > 35)::INT + (value > 55)::INT + (value > 150)::INT) AS aqi
-        FROM ({MEASUREMENT_FLATTEN}) SEMI JOIN sites USING (city, country)
-        WHERE parameter = 'pm25' AND {_DAYS_BEFORE_FETCH} BETWEEN 0 AND 90
-        GROUP BY ALL
+        SELECT city, {hour_start("timestamp")} AS hour, avg(pm2_5) AS pm2_5, avg(aqi) AS aqi
+        FROM ({MEASUREMENT_FILTER}) GROUP BY ALL
     ),
     grid AS (SELECT city, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM means GROUP BY 1)
     SELECT city, hour AS timestamp, pm2_5, 1.5 * pm2_5 AS pm10, aqi, 25e0 AS temperature, 60e0 AS humidity,

@@ -1,5 +1,6 @@
 """Queries that derive features from the readings."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from airshed.jobs.features import refresh_features
 from airshed.models.learners import train_and_test
 from airshed.models.scaler import Scaler
 from airshed.operators import features, hourly, observations
-from airshed.operators.features import WIDE_HISTORY, History
+from airshed.operators.features import SERVING_HISTORY, WIDE_HISTORY, History
 from airshed.plans.views import all_series, current_rows, real_series
 from airshed.schema import KEY, MEASURES
 from airshed.session import materialize
@@ -55,13 +56,17 @@ def clock_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure 1, 3, 6, 12 and 24 real rows back."""
-    return _history_columns(spark, data_dir, History(WIDE_HISTORY.measures, lags=WIDE_HISTORY.lags))
+    return _history_columns(spark, data_dir, replace(WIDE_HISTORY, windows=()))
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure's mean and sample deviation over the last 3, 6, 12 and 24 real rows."""
-    history = History(WIDE_HISTORY.measures, windows=WIDE_HISTORY.windows, deviations=True)
-    return _history_columns(spark, data_dir, history)
+    return _history_columns(spark, data_dir, replace(WIDE_HISTORY, lags=()))
+
+
+def rolling_mean_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rolling means that serving starts from, before filling: null wherever a window has a gap."""
+    return _history_columns(spark, data_dir, replace(SERVING_HISTORY, lags=()))
 
 
 def change_features(spark: SparkSession, data_dir: str) -> DataFrame:

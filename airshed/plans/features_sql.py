@@ -38,17 +38,19 @@ def _with_changes(source: str) -> str:
     """
 
 
+_FULL_MEANS = {
+    f"{c}_rolling_mean_{size}": f"({each(f'lag({c}, {{c}}) OVER ({_SERIES})', range(size)[::-1], ' + ')}) / {size}"
+    for c in ("pm2_5", "pm10", "aqi")
+    for size in (3, 6)
+}
+
+
 def serving_features_of(real_rows: str) -> str:
     """The serving features of a query's rows."""
-    means = {
-        f"{c}_rolling_mean_{size}": f"({each(f'lag({c}, {{c}}) OVER ({_SERIES})', range(size)[::-1], ' + ')}) / {size}"
-        for c in ("pm2_5", "pm10", "aqi")
-        for size in (3, 6)
-    }
     return f"""
         SELECT city, timestamp, {each(f"coalesce({_EARLIER}, 0)::DOUBLE AS {{c}}", _MODEL_COLUMNS)}
         FROM (
-            SELECT *, {_named(_lags(("pm2_5", "pm10", "aqi"), (1, 3, 6)) | means)},
+            SELECT *, {_named(_lags(("pm2_5", "pm10", "aqi"), (1, 3, 6)) | _FULL_MEANS)},
                    aqi - aqi_lag_1 AS aqi_change_rate, 100 * (aqi - aqi_lag_1) / aqi_lag_1 AS aqi_change_rate_pct
             FROM ({observations(real_rows, ZERO_GUARDED_RATIO)})
         )
@@ -112,6 +114,8 @@ LAG_FEATURES = f"SELECT city, timestamp, {_named(_ALL_LAGS)} FROM ({REAL_ROWS})"
 
 ROLLING_FEATURES = f"SELECT city, timestamp, {_named(_ALL_ROLLING)} FROM ({REAL_ROWS})"
 
+ROLLING_MEAN_FULL = f"SELECT city, timestamp, {_named(_FULL_MEANS)} FROM ({REAL_ROWS})"
+
 CHANGE_FEATURES = f"""
     SELECT city, timestamp, aqi, aqi_change_rate, aqi_change_rate_pct,
            CASE WHEN aqi_change_rate IS NULL THEN NULL WHEN previous = 0 THEN 0
