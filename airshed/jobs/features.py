@@ -11,6 +11,7 @@ from airshed.operators.features import (
     SERVING_HISTORY,
     carried_serving_features,
     forecast_seeds,
+    self_contained_cities,
     serving_features,
 )
 from airshed.operators.joins import salted_join
@@ -57,12 +58,10 @@ def stored_seeds(readings: KeyedTable, cities: DataFrame) -> DataFrame:
     dead sensor. Only such cities have their whole history shuffled, so ``n_rows`` counts the rows used.
     """
     periods = readings.periods()
-    from_recent = forecast_seeds(Series.of(_real_rows_of(readings, periods[-SEED_PERIODS:], cities)))
-    if len(periods) <= SEED_PERIODS:
-        return from_recent
-    settled = materialize(from_recent.where("is_complete"))
-    others = cities.join(settled, "city", "left_anti")
-    return settled.unionByName(forecast_seeds(Series.of(materialize(_real_rows_of(readings, periods, others)))))
+    recent = _real_rows_of(readings, periods[-SEED_PERIODS:], cities)
+    lacking = cities.join(self_contained_cities(recent), "city", "left_anti")
+    older = _real_rows_of(readings, periods[:-SEED_PERIODS], lacking)
+    return forecast_seeds(Series.of(materialize(recent.unionByName(older))))
 
 
 def _real_rows_of(readings: KeyedTable, periods: Sequence[str], cities: DataFrame) -> DataFrame:
@@ -79,11 +78,9 @@ def _changed_with_context(readings: KeyedTable, changes: DataFrame, first_open:
     periods, first_near, depth = readings.periods(), max(first_open - 1, 0), SERVING_HISTORY.depth
     near = _real_rows_of(readings, periods[first_near:], changes)
     earlier = near.where("timestamp < changed_from")
-    if first_near:
-        supplied = earlier.groupBy("city").count().where(F.col("count") >= depth)
-        lacking = changes.join(supplied, "city", "left_anti")
-        earlier = earlier.unionByName(_real_rows_of(readings, periods[:first_near], lacking))
-    context = top_per_group(earlier, ["city"], [F.desc("timestamp")], depth, "rows_back")
+    supplied = earlier.groupBy("city").count().where(F.col("count") >= depth)
+    older = _real_rows_of(readings, periods[:first_near], changes.join(supplied, "city", "left_anti"))
+    context = top_per_group(earlier.unionByName(older), ["city"], [F.desc("timestamp")], depth, "rows_back")
     return context.unionByName(near.where("timestamp >= changed_from"), allowMissingColumns=True)
 
 

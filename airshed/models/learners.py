@@ -17,10 +17,17 @@ from airshed.session import materialize, run_together
 SEED = 42
 
 # Each learner's MLlib estimator and settings. MLlib grows trees level by level, so depth 5 stands in for a
-# cap of about 31 leaves. "compact_forest" is for jobs that need a tree ensemble quickly.
+# cap of about 31 leaves. The deep forest caches each row's nodes so that its growing trees need not be sent
+# to every task. "compact_forest" is for jobs that need a tree ensemble quickly.
 LEARNERS = {
     "random_forest": partial(
-        RandomForestRegressor, numTrees=100, maxDepth=15, minInstancesPerNode=2, featureSubsetStrategy="all", seed=SEED
+        RandomForestRegressor,
+        numTrees=100,
+        maxDepth=15,
+        minInstancesPerNode=2,
+        featureSubsetStrategy="all",
+        cacheNodeIds=True,
+        seed=SEED,
     ),
     "boosted_deep": partial(
         GBTRegressor, maxIter=100, maxDepth=6, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=SEED

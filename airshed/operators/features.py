@@ -175,9 +175,9 @@ def carried_serving_features(real: Series) -> Series:
 def forecast_seeds(real: Series) -> DataFrame:
     """Each city's newest row of :func:`serving_features`, from which its forecast starts.
 
-    Adds ``n_rows``, the city's row count; ``history``, its last index values from oldest to newest with 0
-    where it has too few; and ``is_complete``, whether no feature had to be filled with 0. Only the last
-    known value of each feature matters here, so an aggregate takes the place of the fill.
+    Adds ``n_rows``, the city's row count, and ``history``, its last index values from oldest to newest with
+    0 where it has too few. Only the last known value of each feature matters here, so an aggregate takes
+    the place of the fill.
     """
     every_lag = range(1, max(MODEL_LAGS) + 1)
     history = [*(f"aqi_lag_{lag}" for lag in reversed(every_lag)), "aqi"]
@@ -185,8 +185,19 @@ def forecast_seeds(real: Series) -> DataFrame:
     unfilled = _unfilled_serving_features(real, replace(SERVING_HISTORY, lags=every_lag))
     seeds = unfilled.aggregate({"timestamp": "max(timestamp)", **newest, "n_rows": "count(*)"})
     padded = ", ".join(f"coalesce({column}, 0D)" for column in history)
-    is_complete = f"forall(array({', '.join(_NULLABLE_MODEL_COLUMNS)}), value -> value IS NOT NULL) AS is_complete"
-    return seeds.selectExpr(*KEY, *_zero_filled(), "n_rows", f"array({padded}) AS history", is_complete)
+    return seeds.selectExpr(*KEY, *_zero_filled(), "n_rows", f"array({padded}) AS history")
+
+
+def self_contained_cities(recent: DataFrame) -> DataFrame:
+    """Cities whose seed is sure to need nothing older than their real rows in ``recent``.
+
+    That holds if one row has every measure and seven rows in succession have both particle measures. Counts
+    prove the latter without a sort: m gaps leave at most m + 1 runs, so over 6 (m + 1) rows contain one.
+    """
+    gaps = "count_if(pm2_5 IS NULL OR pm10 IS NULL)"
+    has_run = f"count(*) - {gaps} > {SERVING_HISTORY.depth} * ({gaps} + 1)"
+    verdicts = recent.groupBy("city").agg(F.expr(f"{has_run} AND count({', '.join(MEASURES)}) > 0 AS suffices"))
+    return verdicts.where("suffices").select("city")
 
 
 def _unfilled_training_features(series: Series, history: History) -> Series:

@@ -51,12 +51,8 @@ def real_rows_with_floor(series: Series, floor: int = MIN_REAL_ROWS) -> Series:
 
 def compact_log(readings: DataFrame) -> DataFrame:
     """:func:`current_readings` with ``n_writes``, the number of distinct writes that each key received."""
-    fields = [column for column in readings.columns if column not in KEY]
-    per_key = readings.distinct().groupBy(*reversed(KEY))
-    winners = per_key.agg(
-        F.max_by(F.struct(*fields), "reading_id").alias("winner"), F.count("*").alias("n_writes")
-    )
-    return nan_as_null(winners.select(*KEY, "winner.*", "n_writes"))
+    writes = readings.groupBy(*reversed(KEY)).agg(F.count_distinct("reading_id").alias("n_writes"))
+    return current_readings(readings).join(writes, list(KEY))
 
 
 def with_row_features(rows: DataFrame, ratio_guard: derived.RatioGuard = "zero") -> DataFrame:

@@ -250,7 +250,8 @@ def _fits_broadcast(summaries: DataFrame, n_rows: int) -> bool:
 
 
 def _with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+    columns = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(*(columns | {name: f"{sql} AS `{name}`" for name, sql in expressions.items()}).values())
 
 
 def _aggregate_sql(rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:

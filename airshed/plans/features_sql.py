@@ -148,7 +148,8 @@ DESIGN_MATRIX = f"""
 _SCALER = "avg({c}) AS {c}_mean, if(min({c}) = max({c}), 1, stddev_pop({c})) AS {c}_divisor"
 
 STANDARD_SCALE = f"""
-    WITH design AS ({DESIGN_MATRIX}), scaler AS (SELECT {each(_SCALER, MODEL_FEATURES)} FROM design WHERE split = 'train')
+    WITH design AS ({DESIGN_MATRIX}),
+    scaler AS (SELECT {each(_SCALER, MODEL_FEATURES)} FROM design WHERE split = 'train')
     SELECT city, timestamp, split, aqi,
            {each("({c} - (SELECT {c}_mean FROM scaler)) / (SELECT {c}_divisor FROM scaler) AS {c}", MODEL_FEATURES)}
     FROM design WHERE EXISTS (FROM design WHERE split = 'train')

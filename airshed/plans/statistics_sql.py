@@ -136,7 +136,10 @@ EXPLORATION_REPORT = f"""
     SELECT 'aqi', unnest(['mean', 'median', 'min', 'max', 'std']),
            unnest([avg(aqi), median(aqi), min(aqi), max(aqi), stddev_samp(aqi)])
     FROM ({REAL_ROWS})
-    UNION ALL SELECT 'corr', measure_a, {_CORRELATION} FROM ({_value_pairs(MEASURES, ["aqi"])}) GROUP BY measure_a
+    UNION ALL
+    SELECT 'corr', measure_a, {_CORRELATION}
+    FROM (SELECT unnest({list(MEASURES)}) AS measure_a) LEFT JOIN ({_value_pairs(MEASURES, ["aqi"])}) USING (measure_a)
+    GROUP BY measure_a
     UNION ALL SELECT 'hour', item, avg_aqi FROM ({_mean_index("hour(utc)::VARCHAR AS item")})
     UNION ALL SELECT 'weekday', item, avg_aqi FROM ({_mean_index("dayname(utc) AS item")})
 """

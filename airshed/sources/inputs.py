@@ -4,7 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.schema import INPUT_SCHEMAS
 
+# The tables of raw text, with the columns that identify a row.
+_TEXT_TABLES = {
+    "weather_polls": ["response_id"],
+    "pollution_polls": ["response_id"],
+    "weather_archives": ["response_id"],
+    "measurement_pages": ["response_id"],
+    "history_lines": ["file_id", "line_no"],
+}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema.
+
+    Spark sizes a scan by compressed bytes, which says little about the cost of parsing text. A table of text
+    that would leave cores idle is therefore spread over all of them. A large one is read as it is.
+    """
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if name in _TEXT_TABLES and rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, *_TEXT_TABLES[name])
+    return rows

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions import clock
 from airshed.jobs.features import stored_seeds
 from airshed.jobs.tables import CURRENT_READINGS
 from airshed.models.bundle import Model
@@ -64,14 +63,12 @@ _FORECAST_STATE = replace(CURRENT_READINGS, name="city_forecasts_state")
 
 
 def maintain_hourly_means(workspace: Workspace, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Recompute the hours that each batch touches. A rewritten reading replaces or withdraws the old one."""
+    """Recompute the periods that each batch touches. A rewritten reading replaces or withdraws the old one."""
     state, means = workspace.table(_HOURLY_STATE), workspace.table(HOURLY_MEANS)
 
     def apply_batch(batch: DataFrame) -> None:
         periods = state.upsert(nan_as_null(batch), prefer=["reading_id"])
-        hours = materialize(batch.select("city", clock.hour_start("timestamp").alias("timestamp")).distinct())
-        by_hour = real_rows(state.read_periods(periods)).withColumn("timestamp", clock.hour_start("timestamp"))
-        means.replace(hours, hourly_means(by_hour.join(hours, list(KEY), "left_semi")))
+        means.overwrite_periods(periods, hourly_means(real_rows(state.read_periods(periods))))
 
     needed = readings.select("reading_id", *KEY, "pm2_5", "aqi")
     return start(workspace, HOURLY_MEANS.name, needed, apply_batch, interval)

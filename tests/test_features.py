@@ -13,7 +13,8 @@ from tests.support import at, frame, hourly, readings, records, values
 
 
 def test_the_newest_write_replaces_the_whole_row(spark):
-    log = readings(spark, [{"hour": 0, "aqi": 3.0}, {"hour": 0, "aqi": math.nan, "co": None}, {"hour": 0, "city": "alpha"}])
+    writes = [{"hour": 0, "aqi": 3.0}, {"hour": 0, "aqi": math.nan, "co": None}, {"hour": 0, "city": "alpha"}]
+    log = readings(spark, writes)
     repeated = log.union(log)
     rewritten, other = records(observations.compact_log(repeated), "city")
     assert (rewritten["aqi"], rewritten["co"], rewritten["n_writes"], other["n_writes"]) == (None, None, 2, 1)
@@ -60,7 +61,8 @@ def test_the_newest_fifth_rounded_up_is_held_out(spark):
 
 
 def test_changes_around_zeros_and_gaps_are_never_infinite(spark):
-    changes = records(features.index_changes(current_series(readings(spark, hourly([2.0, None, 3.0, 0.0, 4.0])))), "timestamp")
+    log = readings(spark, hourly([2.0, None, 3.0, 0.0, 4.0]))
+    changes = records(features.index_changes(current_series(log)), "timestamp")
     assert [tuple(row.values())[3:] for row in changes] == [
         (None, None, None),
         (None, 0, None),

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from airshed.errors import NoData, NotFound
-from airshed.jobs import dashboard, history, ingest, training
+from airshed.jobs import chain, dashboard, history, ingest, training
 from airshed.jobs.features import refresh_features, stored_seeds
 from airshed.jobs.tables import CURRENT_READINGS, QUARANTINE
 from airshed.models.bundle import SavedModels
@@ -55,6 +55,8 @@ def test_merging_needs_history_but_no_live_rows(spark, workspace):
     live = readings(spark, [{"hour": 0, "aqi": 0.0}, {"hour": 1}, {"hour": 1.07}])
     merged = history.merge_history(workspace, past, live)
     assert values(merged, "data_source") == ["historical", "realtime", "realtime"]
+    (summary,) = records(workspace.read_report("combined_summary"))
+    assert (summary["n_historical"], summary["n_realtime"], summary["meets_3_month_requirement"]) == (1, 2, False)
 
 
 def test_refreshed_features_equal_a_rebuild_after_late_rewritten_and_withdrawn_readings(spark, workspace, monkeypatch):
@@ -172,3 +174,18 @@ def test_the_whole_chain_forecasts_from_the_merged_rows(spark, small_tables):
     assert_same_rows(result.drop(columns=["aqi", "model"]), run_sql(seeds, small_tables))
     assert result["aqi"].between(1, 5).all()
     assert result["model"].nunique() == 1
+
+
+def test_a_chain_that_stopped_after_training_finishes_without_duplicates(spark, workspace, odd_tables, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(Registry, "load", stop)
+        with pytest.raises(OSError, match="stopped"):
+            chain.feeds_to_forecast(workspace, odd_tables, ["ridge"])
+    with pytest.raises(NotFound):
+        workspace.read_report("forecast")
+    before = history.live_observations(workspace)
+
+    forecast = chain.feeds_to_forecast(workspace, odd_tables, ["ridge"])
+    assert set(values(forecast.groupBy("city").count(), "count", "city")) == {72}
+    assert values(Registry(workspace).entries(), "version", "version") == [1]
+    assert_same_rows(history.live_observations(workspace), before)

@@ -22,7 +22,8 @@ def operators(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["design_matrix", "serving_features", "current_status", "hourly_resample", "measure_histograms", "box_stats"]
+    "name",
+    ["design_matrix", "serving_features", "current_status", "hourly_resample", "measure_histograms", "box_stats"],
 )
 def test_short_series_are_shuffled_once_and_stay_in_the_jvm(plan_of, name):
     steps = operators(plan_of(name))
@@ -46,3 +47,11 @@ def test_long_series_are_partitioned_by_segment(plan_of, long_series_from, name)
     plan = plan_of(name)
     assert re.search(r"hashpartitioning\(city#\d+, _segment#\d+", plan)
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("name", ["patch_latest_row", "measurement_filter", "aqi_category", "alert_level"])
+def test_parsing_loops_are_small_enough_for_the_jvm_to_compile(spark, small_tables, capsys, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    QUERIES[name](session, small_tables).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000

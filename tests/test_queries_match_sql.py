@@ -3,12 +3,14 @@
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow.parquet as pq
 import pytest
 
 from airshed.operators import series
 from airshed.operators.segments import LONG_SERIES_SETTING
 from airshed.plans.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from airshed.schema import INPUT_SCHEMAS
+from tests.support import assert_same_rows, run_sql, table
 
 
 def statement(name: str) -> str | None:
@@ -54,3 +56,21 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, o
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set(LONG_SERIES_SETTING, 60)
     assert_same_rows(QUERIES[name](session, odd_tables), run_sql(statement(name), odd_tables))
+
+
+@pytest.mark.parametrize("name", ["time_order", "standard_scale", "history_merge"])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, odd_tables, long_series_from, name):
+    long_series_from(100)
+    result = QUERIES[name](spark, odd_tables)
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, run_sql(statement(name), odd_tables))
+
+
+@pytest.mark.parametrize("name", ["exploration_report", "standard_scale", "hourly_ingest", "stream_trailing_kpis"])
+def test_empty_tables_are_no_error(spark, tmp_path, name):
+    for input_name in INPUT_SCHEMAS:
+        pq.write_table(table(spark, input_name, []).toArrow(), tmp_path / f"{input_name}.parquet")
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), run_sql(statement(name), str(tmp_path)))

@@ -43,7 +43,9 @@ def mean_rmse(train, held_out):
     return rmse(held_out["aqi"] - train["aqi"].mean())
 
 
-@pytest.mark.parametrize("query", [training.fit_random_forest, training.fit_boosted_deep, training.fit_boosted_leaf_capped])
+@pytest.mark.parametrize(
+    "query", [training.fit_random_forest, training.fit_boosted_deep, training.fit_boosted_leaf_capped]
+)
 def test_ensembles_halve_the_error_of_the_mean(spark, tables, held_out, mean_rmse, query):
     result = frame(query(spark, tables))
     assert_same_rows(result.drop(columns="prediction"), held_out[["city", "timestamp", "aqi"]])
