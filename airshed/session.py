@@ -19,11 +19,16 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 6
 
 # Results do not depend on these settings. Microsecond timestamps give Parquet the statistics that time
-# filters need to skip row groups.
+# filters need to skip row groups. A larger code cache, shared by all sessions, lets the batches of a stream
+# reuse compiled plans.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,7 +17,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.ui.showConsoleProgress": "false",
