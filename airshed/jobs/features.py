@@ -1,4 +1,4 @@
-"""Keeping features current as readings arrive, at a cost that follows the change and not the history."""
+"""Keeping features current as readings arrive, without recomputing or shuffling the whole history."""
 
 from collections.abc import Sequence
 
@@ -14,7 +14,7 @@ from airshed.operators.features import (
     self_contained_cities,
     serving_features,
 )
-from airshed.operators.joins import salted_join
+from airshed.operators.joins import counted_join, salted_join
 from airshed.operators.keyed import top_per_group
 from airshed.operators.observations import nan_as_null, real_rows
 from airshed.operators.series import Series
@@ -60,7 +60,7 @@ def stored_seeds(readings: KeyedTable, cities: DataFrame) -> DataFrame:
     periods = readings.periods()
     recent = _real_rows_of(readings, periods[-SEED_PERIODS:], cities)
     lacking = cities.join(self_contained_cities(recent), "city", "left_anti")
-    older = _real_rows_of(readings, periods[:-SEED_PERIODS], lacking)
+    older = _older_rows_of(readings, periods[:-SEED_PERIODS], lacking)
     return forecast_seeds(Series.of(materialize(recent.unionByName(older))))
 
 
@@ -69,6 +69,14 @@ def _real_rows_of(readings: KeyedTable, periods: Sequence[str], cities: DataFram
     return salted_join(real_rows(readings.read_periods(periods)), cities, ["city"], ["timestamp"])
 
 
+def _older_rows_of(readings: KeyedTable, periods: Sequence[str], cities: DataFrame) -> DataFrame:
+    """:func:`_real_rows_of` for many periods and what is usually few cities. Without any, nothing is read."""
+    cities = materialize(cities)
+    n_cities = cities.count()
+    rows = real_rows(readings.read_periods(periods if n_cities else []))
+    return counted_join(rows, cities, n_cities, ["city"], ["timestamp"])
+
+
 def _changed_with_context(readings: KeyedTable, changes: DataFrame, first_open: int) -> DataFrame:
     """Each city's readings from its change on, and the few before, which ``rows_back`` numbers from 1.
 
@@ -79,7 +87,7 @@ def _changed_with_context(readings: KeyedTable, changes: DataFrame, first_open:
     near = _real_rows_of(readings, periods[first_near:], changes)
     earlier = near.where("timestamp < changed_from")
     supplied = earlier.groupBy("city").count().where(F.col("count") >= depth)
-    older = _real_rows_of(readings, periods[:first_near], changes.join(supplied, "city", "left_anti"))
+    older = _older_rows_of(readings, periods[:first_near], changes.join(supplied, "city", "left_anti"))
     context = top_per_group(earlier.unionByName(older), ["city"], [F.desc("timestamp")], depth, "rows_back")
     return context.unionByName(near.where("timestamp >= changed_from"), allowMissingColumns=True)
 

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 SALTS = 16
 
+# A table is broadcast up to this many cells. A cell is a key, a number or an array of a few numbers, so this
+# is some tens of megabytes at most.
+MAX_BROADCAST_CELLS = 1_000_000
+
 
 def salted_join(
     rows: DataFrame, facts: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
@@ -21,3 +25,20 @@ def salted_join(
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), SALTS))
     salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted_rows.join(salted_facts, [*key, "_salt"], how).drop("_salt")
+
+
+def counted_join(
+    rows: DataFrame, facts: DataFrame, n_facts: int, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_join`, unless the ``n_facts`` rows of ``facts`` are few enough to broadcast.
+
+    Spark learns that a computed table is small only after it has begun to shuffle the other side.
+    """
+    if fits_broadcast(facts, n_facts):
+        return rows.join(F.broadcast(facts), list(key), how)
+    return salted_join(rows, facts, key, spread_by, how)
+
+
+def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
+    """Whether a table of at most ``n_rows`` rows may be sent to every executor."""
+    return n_rows * len(table.columns) <= MAX_BROADCAST_CELLS

@@ -18,14 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.joins import salted_join
+from airshed.operators.joins import counted_join, fits_broadcast
 from airshed.operators.keyed import keep_last, top_per_group
 from airshed.operators.segments import SEGMENT, Segments
 
-# Summaries of long series are broadcast up to this many cells, and shuffled beyond. A cell is a key, a
-# number or an array of a few numbers, so this is some tens of megabytes at most.
-MAX_BROADCAST_CELLS = 1_000_000
-
 
 class Over:
     """The ``OVER`` clauses of one partitioning and ordering."""
@@ -185,9 +181,8 @@ class Series:
 
     def long_rows_with(self, facts: DataFrame) -> DataFrame:
         """The rows of the long series, each beside its series' one row of ``facts``."""
-        if _fits_broadcast(facts, len(self.segments.long_keys) if self.segments else 1):
-            return self.long.join(F.broadcast(facts), self.key, "left")
-        return salted_join(self.long, facts, [self.key], self.order, "left")
+        n_series = len(self.segments.long_keys) if self.segments else 1
+        return counted_join(self.long, facts, n_series, [self.key], self.order, "left")
 
     def look_back(self, inputs: Sequence[str], depth: int, build: Callable[[Over], Mapping[str, str]]) -> "Series":
         """Add window columns that read the columns ``inputs`` at most ``depth`` rows back."""
@@ -213,7 +208,7 @@ class Series:
             name: scan.merge.format(within=scan.within.format(over=over), across=carried[name])
             for name, scan in scans.items()
         }
-        if _fits_broadcast(across, self.segments.count):
+        if fits_broadcast(across, self.segments.count):
             across = F.broadcast(across)
         long = _with_sql(own.join(across, [self.key, SEGMENT], "left"), merged)
         return replace(self, short=short, long=long.drop(*carried.values()))
@@ -245,10 +240,6 @@ class Series:
         return _with_sql(_aggregate_sql(rows, [self.key, SEGMENT], summaries), across)
 
 
-def _fits_broadcast(summaries: DataFrame, n_rows: int) -> bool:
-    return n_rows * len(summaries.columns) <= MAX_BROADCAST_CELLS
-
-
 def _with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     columns = {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(*(columns | {name: f"{sql} AS `{name}`" for name, sql in expressions.items()}).values())

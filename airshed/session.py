@@ -1,5 +1,7 @@
 """Session settings and the few helpers that control when and where Spark computes."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -43,14 +45,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder for the rest of the run.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise AirshedError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="airshed-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -89,3 +91,9 @@ def first_record(rows: DataFrame) -> dict[str, Any] | None:
     """The first row as a dict with time-zone-aware timestamps, or None if there is no row."""
     records = rows.limit(1).toArrow().to_pylist()
     return records[0] if records else None
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="airshed-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -23,14 +23,17 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored input table, whole and unchanged, as a stream of several batches in rough order of arrival."""
+    """A stored input table, whole and unchanged, as a stream of several batches.
+
+    A folder of enough files is streamed where it lies. Any other table is first copied to smaller files.
+    """
     rows = read_input(spark, data_dir, name)
-    landing = scratch_folder(spark, "replay")
-    folder = landing / f"{name}.parquet"
-    files = batches * spark.sparkContext.defaultParallelism
-    rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder.path)
-    written = sum(file.endswith(".parquet") for file in folder.names())
-    return read_stream(spark, landing.path, name, math.ceil(written / batches))
+    if len(rows.inputFiles()) < batches:
+        data_dir = scratch_folder(spark, "replay").path
+        rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{data_dir}/{name}.parquet")
+        rows = read_input(spark, data_dir, name)
+    return read_stream(spark, data_dir, name, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def start(

@@ -145,6 +145,8 @@ def test_the_dashboard_falls_back_to_the_daily_cycle_without_a_model(spark, work
     assert (headline["model"], headline["aqi_in_24h"]) == (None, 3)
     assert values(workspace.read_report("dashboard_forecast"), "aqi")[:4] == [3, 3.04, 3.11, 3.22]
     assert workspace.read_report("dashboard_histogram").count() == 50
+    assert values(workspace.read_report("dashboard_recent"), "recency") == [1]
+    assert values(workspace.read_report("dashboard_status"), "color") == ["#ff7e00"]
 
 
 def test_the_dashboard_shows_importances_for_a_model_too_large_to_attribute(

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pyarrow.parquet as pq
 import pytest
 
-from airshed.operators import series
+from airshed.operators import joins
 from airshed.operators.segments import LONG_SERIES_SETTING
 from airshed.plans.catalog import QUERIES
 from airshed.schema import INPUT_SCHEMAS
@@ -51,7 +51,7 @@ def test_cutting_long_run_histories_changes_no_result(spark, medium_tables, long
 
 @pytest.mark.parametrize("name", ["design_matrix", "box_stats", "csv_scan", "residuals", "incremental_feature_refresh"])
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, monkeypatch, name):
-    monkeypatch.setattr(series, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set(LONG_SERIES_SETTING, 60)

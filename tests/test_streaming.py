@@ -33,6 +33,16 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, workspace, small_
     assert sum(sizes) == len(run_sql("FROM readings", small_tables))
 
 
+def test_a_folder_of_files_is_replayed_without_a_copy(spark, workspace, land, tmp_path):
+    for hour in range(6):
+        land("readings", readings(spark, [{"hour": hour}]))
+    batches = []
+    stream = replay(spark, str(tmp_path), "readings").select("_metadata.file_path")
+    start(workspace, "files", stream, lambda batch: batches.append(records(batch)), None).awaitTermination()
+    assert [len(batch) for batch in batches] == [2, 2, 2]
+    assert all(str(tmp_path) in row["file_path"] for batch in batches for row in batch)
+
+
 def test_a_retry_that_moves_a_poll_gives_its_timestamp_back(spark, workspace, land):
     def deliver(weather_by_poll, pollution_by_poll, first_id):
         sides = {"weather_polls": weather_by_poll, "pollution_polls": pollution_by_poll}
