@@ -13,6 +13,10 @@ class NoData(AirshedError):
     """A job was given no rows to work on."""
 
 
+class BadData(AirshedError):
+    """The rows hold values that a job cannot work with."""
+
+
 class WriteConflict(AirshedError):
     """Another writer committed to the same table first."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.models.batches import columns_of, lists_of, spread
 from airshed.models.bundle import Model, SavedModels
+from airshed.models.scaler import require_finite
 from airshed.models.shapley import expected_output, shapley_values
 from airshed.operators.features import serving_features
 from airshed.operators.keyed import top_per_group
@@ -114,6 +115,7 @@ def _tree_attributions(features: DataFrame, model: Model) -> DataFrame:
 
 def _linear_attributions(features: DataFrame, model: Model) -> DataFrame:
     means = features.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in model.feature_names)).first()
+    require_finite(model.feature_names, means)
     slopes = (model.coefficients / model.scaler_scale).tolist()
     expected = model.base_value + float(model.scale(list(means)) @ model.coefficients)
     terms = [f"{slope!r}D * ({name} - {mean!r}D)" for name, slope, mean in zip(model.feature_names, slopes, means)]

@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.errors import NoData
+from airshed.errors import BadData, NoData
 from airshed.schema import MODEL_FEATURES
 from airshed.session import small_frame
 
@@ -32,6 +32,7 @@ class Scaler:
         summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vector)
         count, *statistics = train.select(summary).first()[0]
         mean, variance, least, greatest = (statistic.toArray() for statistic in statistics)
+        require_finite(feature_names, mean + variance)
         # Merged partial variances of a constant need not be exactly 0, but its extremes are equal.
         is_constant = least == greatest
         divisors = np.where(is_constant, 1.0, np.sqrt(variance * (count - 1) / count))
@@ -56,3 +57,9 @@ class Scaler:
     def _expressions(self) -> list[str]:
         statistics = zip(self.feature_names, self.means, self.divisors)
         return [f"({name} - {mean!r}D) / {divisor!r}D" for name, mean, divisor in statistics]
+
+
+def require_finite(feature_names: Sequence[str], statistics: Sequence[float]) -> None:
+    """Raise if a feature's pooled statistic is not finite, which would spoil the result of every city."""
+    if spoiled := [name for name, value in zip(feature_names, statistics) if not np.isfinite(value)]:
+        raise BadData(f"infinite values in {', '.join(spoiled)}; rewrite or withdraw those readings")

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from airshed.errors import BadData
 from airshed.models.scaler import Scaler
 from airshed.operators import features, observations
 from airshed.operators.hourly import clock_windows, hourly_means, with_empty_hours
@@ -95,3 +96,9 @@ def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
     scaled = Scaler.fit(rows, ["x", "stuck"]).transform(rows).distinct()
     assert values(scaled, "x", "x") == pytest.approx([-1.224745, 0, 1.224745], abs=1e-6)
     assert values(scaled, "stuck", "x") == [0, 0, 0]
+
+
+def test_scaling_names_the_feature_that_holds_an_infinity(spark):
+    rows = spark.range(3).selectExpr("double(id) AS x", "if(id = 1, double('inf'), 0D) AS broken")
+    with pytest.raises(BadData, match="in broken;"):
+        Scaler.fit(rows, ["x", "broken"])

@@ -50,6 +50,11 @@ def test_finite_numbers(spark):
     assert evaluate(spark, "x string", cases, parsing.finite_number(F.col(X))) == list(cases.values())
 
 
+def test_json_numbers(spark):
+    cases = {"1": 1.0, "-2.5e1": -25.0, **dict.fromkeys(['"1"', "true", "null", "[1]", "1e999", "-1e999"])}
+    assert evaluate(spark, "x string", cases, parsing.json_number(F.parse_json(X))) == list(cases.values())
+
+
 @pytest.mark.parametrize(
     ("guard", "expected"),
     [
