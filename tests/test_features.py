@@ -50,6 +50,17 @@ def test_an_absent_measure_gives_features_of_zero(spark):
     assert (row["pm2_5"], row["pm10"], row["pm_ratio"], row["pm10_rolling_mean_3"]) == (2, 0, 0, 0)
 
 
+def test_a_seed_is_self_contained_only_with_seven_known_rows_in_succession(spark):
+    patterns = {"seven": "xxxxxxx", "six": "xxxxxx", "split": "xxxxxx.xxxxxx", "split longer": "xxxxxx.xxxxxxx"}
+    rows = [
+        {"city": city, "hour": hour, "pm10": 1.0 if mark == "x" else None}
+        for city, pattern in patterns.items()
+        for hour, mark in enumerate(pattern)
+    ]
+    rows += [{"city": "dead sensor", "hour": hour, "co": None} for hour in range(20)]
+    assert values(features.self_contained_cities(readings(spark, rows)), "city", "city") == ["seven", "split longer"]
+
+
 def test_the_newest_fifth_rounded_up_is_held_out(spark):
     sizes = {"eleven": 11, "lone": 1, "ten": 10}
     rows = [row for city, size in sizes.items() for row in hourly([2.0] * size, city)] + hourly([None] * 5, "unknown")
