@@ -70,6 +70,8 @@ class KeyedTable:
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows whose event time lies within the inclusive bounds. A bound without a zone is UTC."""
+        if (start or end) and self.spec.event_time is None:
+            raise AirshedError(f"table {self.spec.name!r} has no event time to read a range of")
         start, end = _as_utc(start), _as_utc(end)
         folders = self._state()["periods"]
         rows = self._read([folders[period] for period in folders if self._overlaps(period, start, end)])
