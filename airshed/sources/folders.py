@@ -5,7 +5,8 @@ previous one for readers once it is complete. A failed run therefore leaves the
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -74,6 +75,18 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
+    """A new :func:`scratch_folder` that is removed as soon as the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, path = folder._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def publish(output: Location, write: Callable[[str], None]) -> Location:
     """Let ``write`` fill the path of the output's next revision, then make that the current one."""
     number = max((int(name.removeprefix(_REVISION_PREFIX)) for name in _revisions(output)), default=0) + 1
