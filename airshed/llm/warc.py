@@ -86,28 +86,15 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = (path for batch in batches for path in batch["path"].to_pylist())
-        for rows in _batched(row for path in paths for row in _archive_chunks(path, chunk_bytes)):
+        for rows in _batched(row for path in paths for row in archive_chunks(path, chunk_bytes)):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     paths = archives.select("path").dropna()
     return paths.repartition(max(paths.count(), 1)).mapInArrow(read, CHUNK_SCHEMA)
 
 
-def _write_record(archive: BinaryIO, opening: dict, following: Iterator[dict], level: int) -> None:
-    member = zlib.compressobj(level, wbits=_GZIP_FORMAT)
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in opening["headers"] if value is not None), "", ""]
-    archive.write(member.compress("\r\n".join(lines).encode() + (opening["http_head"] or b"")))
-    for number, row in enumerate(chain([opening], following)):
-        if (row["record_id"], row["chunk_no"]) != (opening["record_id"], number):
-            break
-        archive.write(member.compress(row["data"]))
-        if row["last"]:
-            archive.write(member.compress(b"\r\n\r\n") + member.flush())
-            return
-    raise BadData(f"the chunks of record {opening['record_id']} are incomplete or out of order")
-
-
-def _archive_chunks(path: str, chunk_bytes: int) -> Iterator[dict]:
+def archive_chunks(path: str, chunk_bytes: int) -> Iterator[dict]:
+    """The rows of :func:`read_chunks` for one archive, as they are read."""
     file_system, name = FileSystem.from_uri(path)
     with file_system.open_input_stream(name, compression=None) as raw:
         buffered = io.BufferedReader(raw, 1 << 20)
@@ -122,6 +109,20 @@ def _archive_chunks(path: str, chunk_bytes: int) -> Iterator[dict]:
             raise BadData(f"{path} is damaged: {error!r}") from error
 
 
+def _write_record(archive: BinaryIO, opening: dict, following: Iterator[dict], level: int) -> None:
+    member = zlib.compressobj(level, wbits=_GZIP_FORMAT)
+    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in opening["headers"] if value is not None), "", ""]
+    archive.write(member.compress("\r\n".join(lines).encode() + (opening["http_head"] or b"")))
+    for number, row in enumerate(chain([opening], following)):
+        if (row["record_id"], row["chunk_no"]) != (opening["record_id"], number):
+            break
+        archive.write(member.compress(row["data"]))
+        if row["last"]:
+            archive.write(member.compress(b"\r\n\r\n") + member.flush())
+            return
+    raise BadData(f"the chunks of record {opening['record_id']} are incomplete or out of order")
+
+
 def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     headers = _parse_headers(_read_head(stream, MAX_HEADER_BYTES))
     block_bytes = int(headers["content-length"])
