@@ -30,6 +30,10 @@ TEST_ROWS_SQL = "(length + 4) DIV 5"
 MODEL_COLUMNS = ("aqi", *MODEL_FEATURES)
 _NULLABLE_MODEL_COLUMNS = tuple(column for column in MODEL_COLUMNS if column not in CALENDAR)
 
+_EVERY_LAG = range(1, max(MODEL_LAGS) + 1)
+_INDEX_HISTORY = (*(f"aqi_lag_{lag}" for lag in reversed(_EVERY_LAG)), "aqi")
+SEED_COLUMNS = tuple(dict.fromkeys((*MODEL_COLUMNS, *_INDEX_HISTORY)))
+
 
 @dataclass(frozen=True)
 class History:
@@ -179,17 +183,24 @@ def forecast_seeds(real: Series) -> DataFrame:
     0 where it has too few. Only the last known value of each feature matters here, so an aggregate takes
     the place of the fill.
     """
-    every_lag = range(1, max(MODEL_LAGS) + 1)
-    history = [*(f"aqi_lag_{lag}" for lag in reversed(every_lag)), "aqi"]
-    newest = {c: f"max_by({c}, if({c} IS NULL, NULL, timestamp))" for c in (*MODEL_COLUMNS, *history)}
-    unfilled = _unfilled_serving_features(real, replace(SERVING_HISTORY, lags=every_lag))
-    seeds = unfilled.aggregate({"timestamp": "max(timestamp)", **newest, "n_rows": "count(*)"})
-    padded = ", ".join(f"coalesce({column}, 0D)" for column in history)
-    return seeds.selectExpr(*KEY, *_zero_filled(), "n_rows", f"array({padded}) AS history")
+    return as_seeds(last_known_features(real))
+
+
+def last_known_features(real: Series) -> DataFrame:
+    """Per city: its newest ``timestamp``, ``n_rows``, and the latest known value of each of ``SEED_COLUMNS``."""
+    newest = {c: f"max_by({c}, if({c} IS NULL, NULL, timestamp))" for c in SEED_COLUMNS}
+    unfilled = _unfilled_serving_features(real, replace(SERVING_HISTORY, lags=_EVERY_LAG))
+    return unfilled.aggregate({"timestamp": "max(timestamp)", **newest, "n_rows": "count(*)"})
+
+
+def as_seeds(last_known_values: DataFrame) -> DataFrame:
+    """:func:`forecast_seeds` from the rows of :func:`last_known_features`."""
+    padded = ", ".join(f"coalesce({column}, 0D)" for column in _INDEX_HISTORY)
+    return last_known_values.selectExpr(*KEY, *_zero_filled(), "n_rows", f"array({padded}) AS history")
 
 
 def self_contained_cities(recent: DataFrame) -> DataFrame:
-    """Cities whose seed is sure to need nothing older than their real rows in ``recent``.
+    """Cities whose features, from their last real row in ``recent`` on, are sure to need nothing older.
 
     That holds if one row has every measure and seven rows in succession have both particle measures. Counts
     prove the latter without a sort: m gaps leave at most m + 1 runs, so over 6 (m + 1) rows contain one.
@@ -201,7 +212,7 @@ def self_contained_cities(recent: DataFrame) -> DataFrame:
 
 
 def _unfilled_training_features(series: Series, history: History) -> Series:
-    return with_changes(with_history(real_rows_with_floor(series).transform(to_observations), history))
+    return with_changes(with_history(real_rows_with_floor(series.stored()).transform(to_observations), history))
 
 
 def _unfilled_serving_features(real: Series, history: History) -> Series:

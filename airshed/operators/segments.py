@@ -1,13 +1,15 @@
 """Finding the series that are too long for one task, and cutting them into segments of time."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.session import small_frame
+from airshed.operators.joins import counted_join
+from airshed.session import materialize
 
 SEGMENT = "_segment"
 
@@ -18,9 +20,8 @@ MIN_LONG_ROWS = 50_000
 MAX_LONG_ROWS = 1_000_000
 SEGMENTS_PER_SHARE = 4
 
-# Thresholds grow with the input so that neither long series nor cuts exceed this number. It bounds the keys
-# and sampled times that are collected here, and the table of lanes that is broadcast.
-MAX_SEGMENTS = 100_000
+# Segments grow with the input so that there are at most this many cuts, which bounds the sampled times collected.
+MAX_CUTS = 100_000
 
 # These many samples give the size of a long series to about 5 %, and that of a segment to about 30 %.
 SAMPLES_PER_LONG_SERIES = 400
@@ -35,12 +36,13 @@ class Segments:
     """Where the long series of a data set are cut.
 
     Segment numbers never decrease along a series, whatever rows they are applied to. The cuts therefore
-    decide only how evenly work is spread, never a result.
+    decide only how evenly work is spread, never a result. ``lanes`` has a row for each of the ``n_long`` keys.
     """
 
     key: str
     time: str
-    long_keys: tuple[str, ...]
+    lanes: DataFrame
+    n_long: int
     cuts: tuple[float, ...] = ()
 
     @classmethod
@@ -56,22 +58,26 @@ class Segments:
         if (longest or 0) <= limit:
             return None
 
-        long_sizes = dict(sizes.where(F.col("size") > limit).collect())
-        uncut = cls(key, time, tuple(sorted(long_sizes)))
-        segment_rows = max(limit / SEGMENTS_PER_SHARE, sum(long_sizes.values()) / MAX_SEGMENTS)
+        # Every long key stands for a task's worth of rows, so there are few enough to number in one partition.
+        long_sizes = sizes.where(F.col("size") > limit).repartition(1).sortWithinPartitions(key)
+        lanes = materialize(long_sizes.withColumn("_lane", F.monotonically_increasing_id() * _LANE_SECONDS))
+        n_long, long_rows = lanes.agg(F.count("*"), F.sum("size")).first()
+        uncut = cls(key, time, lanes.drop("size"), n_long)
+        segment_rows = max(limit / SEGMENTS_PER_SHARE, (long_rows or 0) / MAX_CUTS)
         fraction = min(1.0, SAMPLES_PER_SEGMENT / segment_rows)
-        sample = rows.where(uncut.is_long()).select(key, time).sample(fraction, seed=0)
-        places = sorted(set(uncut._with_place(sample).select("_place").toArrow()["_place"].to_pylist()))
-        return cls(key, time, uncut.long_keys, tuple(places[:: max(1, round(segment_rows * fraction))]))
+        sample = uncut._with_place(rows.select(key, time).sample(fraction, seed=0))
+        places = np.unique(sample.select("_place").toArrow()["_place"].to_numpy())
+        return replace(uncut, cuts=tuple(places[:: max(1, round(segment_rows * fraction))].tolist()))
 
     @property
     def count(self) -> int:
         """The number of segments: one per long series and one more per cut."""
-        return len(self.long_keys) + len(self.cuts)
+        return self.n_long + len(self.cuts)
 
-    def is_long(self) -> Column:
-        """Whether a row belongs to a long series."""
-        return F.col(self.key).isin(*self.long_keys)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the short series and those of the long ones."""
+        short, long = (self._join_lanes(rows, how).select(rows.columns) for how in ("left_anti", "left_semi"))
+        return short, long
 
     def assign(self, long_rows: DataFrame) -> DataFrame:
         """Add each row's segment number, found by binary search among the cuts."""
@@ -83,15 +89,15 @@ class Segments:
         return numbered.withColumn(SEGMENT, F.col("_bucket").cast("int")).drop("_place", "_bucket")
 
     def _with_place(self, long_rows: DataFrame) -> DataFrame:
-        records = [{self.key: key, "_lane": lane * _LANE_SECONDS} for lane, key in enumerate(self.long_keys)]
-        lanes = small_frame(long_rows.sparkSession, records, f"{self.key} string, _lane double")
         seconds, reach = F.unix_micros(self.time) / 1e6, F.lit(_LANE_SECONDS / 2 - 1)
         place = F.col("_lane") + F.greatest(-reach, F.least(seconds, reach))
-        return long_rows.join(F.broadcast(lanes), self.key).withColumn("_place", place).drop("_lane")
+        return self._join_lanes(long_rows, "inner").withColumn("_place", place).drop("_lane")
+
+    def _join_lanes(self, rows: DataFrame, how: str) -> DataFrame:
+        return counted_join(rows, self.lanes, self.n_long, [self.key], [self.time], how)
 
 
 def _long_series_limit(spark: SparkSession, total_rows: int) -> int:
     configured = spark.conf.get(LONG_SERIES_SETTING, None)
     share = total_rows // spark.sparkContext.defaultParallelism
-    limit = int(configured) if configured else min(max(share, MIN_LONG_ROWS), MAX_LONG_ROWS)
-    return max(limit, total_rows // MAX_SEGMENTS)
+    return int(configured) if configured else min(max(share, MIN_LONG_ROWS), MAX_LONG_ROWS)

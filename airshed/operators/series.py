@@ -5,7 +5,8 @@ A window partitioned by city sorts each city in one task. :class:`Series` theref
 * Short series are known to fit a task. They are shuffled by key once, and all later deduplication, windows
   and aggregates reuse that partitioning.
 * Long series are cut into segments of time. Windows run per segment, and what a segment needs from the
-  others (the rows just before it, the last known value, a row count) reaches it as a small summary.
+  others (the rows just before it, the last known value, a row count) reaches it as a small summary. A step
+  reads its rows twice, for that summary and for itself, so they are stored first and nothing is computed again.
 
 Both give exactly the result of one window over the whole series. Expressions are SQL text, because feature
 tables have hundreds of them and text reaches the JVM in one call each.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from airshed.operators.joins import counted_join, fits_broadcast
 from airshed.operators.keyed import keep_last, top_per_group
 from airshed.operators.segments import SEGMENT, Segments
+from airshed.session import materialize
 
 
 class Over:
@@ -113,6 +115,7 @@ class Series:
     key: str = "city"
     order: tuple[str, ...] = ("timestamp",)
     descending: bool = False
+    long_is_stored: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: str = "city", order: Sequence[str] = ("timestamp",)) -> "Series":
@@ -123,8 +126,8 @@ class Series:
         segments = Segments.find(rows, key, order[0])
         if segments is None:
             return cls(rows.repartition(key), key=key, order=tuple(order))
-        is_long = segments.is_long()
-        return cls(rows.where(~is_long).repartition(key), rows.where(is_long), segments, key, tuple(order))
+        short, long = segments.split(rows)
+        return cls(short.repartition(key), long, segments, key, tuple(order))
 
     @classmethod
     def pooled(cls, rows: DataFrame, key: str = "area") -> "Series":
@@ -149,6 +152,12 @@ class Series:
         """Add or replace columns that are computed from the row alone."""
         return self.transform(lambda rows: _with_sql(rows, expressions))
 
+    def stored(self) -> "Series":
+        """The same rows, with those of long series segmented and materialized for steps that read them twice."""
+        if self.segments is None or self.long is None or self.long_is_stored:
+            return self
+        return replace(self, long=materialize(self.segments.assign(self.long)), long_is_stored=True)
+
     def reversed(self) -> "Series":
         """The same series read from newest to oldest, so that looking back looks ahead."""
         return replace(self, descending=not self.descending)
@@ -159,7 +168,7 @@ class Series:
         superseded = " AND ".join(f"lead({column}) {over.ordered} <=> {column}" for column in self.order)
         short = _with_sql(self.short, {"_superseded": superseded}).where("NOT _superseded")
         long = None if self.long is None else keep_last(self.long, [self.key, *self.order], [version])
-        return replace(self, short=short.drop("_superseded"), long=long)
+        return replace(self, short=short.drop("_superseded"), long=long, long_is_stored=False)
 
     def newest(self, count: int, rank: str = "recency") -> "Series":
         """The newest ``count`` rows of each series, numbered from 1. No series is long afterwards."""
@@ -177,11 +186,12 @@ class Series:
         short = _with_sql(self.short, {name: f"{sql} {whole}" for name, sql in aggregates.items()})
         if self.long is None:
             return replace(self, short=short)
-        return replace(self, short=short, long=self.long_rows_with(_aggregate_sql(self.long, [self.key], aggregates)))
+        totals = materialize(_aggregate_sql(self.long, [self.key], aggregates))
+        return replace(self, short=short, long=self.long_rows_with(totals))
 
     def long_rows_with(self, facts: DataFrame) -> DataFrame:
         """The rows of the long series, each beside its series' one row of ``facts``."""
-        n_series = len(self.segments.long_keys) if self.segments else 1
+        n_series = self.segments.n_long if self.segments else 1
         return counted_join(self.long, facts, n_series, [self.key], self.order, "left")
 
     def look_back(self, inputs: Sequence[str], depth: int, build: Callable[[Over], Mapping[str, str]]) -> "Series":
@@ -189,11 +199,11 @@ class Series:
         short = _with_sql(self.short, build(self._over()))
         if self.long is None:
             return replace(self, short=short)
-        own = self.segments.assign(self.long)
+        own = self.segments.assign(self.stored().long)
         borrowed = self._rows_before_segments(own, inputs, max(depth, 1)).withColumn("_borrowed", F.lit(True))
         extended = own.unionByName(borrowed, allowMissingColumns=True)
         long = _with_sql(extended, build(self._over(SEGMENT))).where("_borrowed IS NULL").drop("_borrowed")
-        return replace(self, short=short, long=long)
+        return replace(self, short=short, long=long, long_is_stored=False)
 
     def scan(self, scans: Mapping[str, Scan]) -> "Series":
         """Add or replace columns whose values may depend on rows any distance away."""
@@ -201,7 +211,7 @@ class Series:
         short = _with_sql(self.short, {name: scan.within.format(over=over) for name, scan in scans.items()})
         if self.long is None:
             return replace(self, short=short)
-        own, over = self.segments.assign(self.long), self._over(SEGMENT)
+        own, over = self.segments.assign(self.stored().long), self._over(SEGMENT)
         carried = {name: f"_across_{name}" for name in scans}
         across = self._across_segments(own, {carried[name]: scan for name, scan in scans.items()})
         merged = {
@@ -211,7 +221,7 @@ class Series:
         if fits_broadcast(across, self.segments.count):
             across = F.broadcast(across)
         long = _with_sql(own.join(across, [self.key, SEGMENT], "left"), merged)
-        return replace(self, short=short, long=long.drop(*carried.values()))
+        return replace(self, short=short, long=long.drop(*carried.values()), long_is_stored=False)
 
     def _over(self, *within: str) -> Over:
         return Over([self.key, *within], self.order, self.descending)

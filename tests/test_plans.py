@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from airshed.operators.features import History, forward_fill, with_history
 from airshed.plans.catalog import QUERIES
+from airshed.plans.views import all_series
+from airshed.session import materialize
 
 
 @pytest.fixture
@@ -49,6 +52,28 @@ def test_long_series_are_partitioned_by_segment(plan_of, long_series_from, name)
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_a_split_design_matrix_reads_the_readings_once_for_short_and_once_for_long_series(
+    spark, plan_of, long_series_from, monkeypatch
+):
+    def explained(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    long_series_from(100)
+    monkeypatch.setattr("airshed.operators.series.materialize", explained)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of("design_matrix"), re.MULTILINE)) == 2
+
+
+def test_the_plan_for_long_series_does_not_grow_with_earlier_steps(spark, small_tables, long_series_from, capsys):
+    long_series_from(100)
+    series, sizes = all_series(spark, small_tables), []
+    for lag in (1, 2, 3):
+        series = forward_fill(with_history(series, History(["aqi"], lags=[lag])), ["aqi"])
+        series.long.explain("formatted")
+        sizes.append(len(operators(capsys.readouterr().out)))
+    assert max(sizes) == sizes[0]
+
+
 @pytest.mark.parametrize("name", ["patch_latest_row", "measurement_filter", "aqi_category", "alert_level"])
 def test_parsing_loops_are_small_enough_for_the_jvm_to_compile(spark, small_tables, capsys, name):
     session = spark.newSession()

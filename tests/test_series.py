@@ -76,7 +76,7 @@ def test_a_hot_city_is_cut_evenly_even_if_its_rows_come_in_a_burst(spark):
     city = "if(id < 100000, 'hot', string(pmod(id, 500))) AS city"
     time = "timestamp_millis(if(id < 90000, id, id * 60000)) AS timestamp"
     series = Series.of(spark.range(300_000).selectExpr(city, time))
-    assert series.segments.long_keys == ("hot",)
+    assert values(series.segments.lanes, "city", "city") == ["hot"]
     sizes = values(series.segments.assign(series.long).groupBy(SEGMENT).count(), "count", SEGMENT)
     assert sum(sizes) == 100_000
     assert max(sizes) < 40_000
