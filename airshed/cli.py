@@ -13,18 +13,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from airshed.errors import AirshedError, NotFound
-from airshed.jobs import chain, dashboard, evaluation, exploration, features, history, ingest, training
+from airshed.jobs import chain, dashboard, evaluation, exploration, features, history, ingest, serving, training
+from airshed.jobs.polls import ingest_new_files
+from airshed.jobs.tables import OBSERVATIONS, observation_table
 from airshed.models import forecast, learners
 from airshed.models.bundle import SavedModels
-from airshed.operators.features import forecast_seeds
+from airshed.models.registry import Registry
+from airshed.operators.features import design_matrix, forecast_seeds
 from airshed.operators.observations import real_rows
 from airshed.operators.series import Series
 from airshed.plans.catalog import QUERIES
-from airshed.session import build_session
+from airshed.session import build_session, materialize
 from airshed.sources import feeds
 from airshed.sources.csv_lines import read_lines
-from airshed.sources.folders import current_revision, find_revision
+from airshed.sources.folders import current_revision
 from airshed.sources.inputs import read_input
+from airshed.sources.keyed_table import TableSpec
 from airshed.streaming import polls, readings
 from airshed.streaming.runner import read_stream
 from airshed.workspace import Workspace
@@ -45,6 +49,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "query": {"choices": QUERIES, "metavar": "NAME", "help": ", ".join(QUERIES)},
     "stream": {"choices": ["polls", "hourly-means", "alerts", "trends", "forecasts"]},
     "table": {"help": "name of a keyed table"},
+    "folder": {"help": "folder of saved models"},
     "--data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--csv": {"nargs": "+", "default": [], "help": "headed CSV files or folders to read instead"},
     "--days": {"type": int, "default": ingest.BACKFILL_DAYS, "help": "how far back to go"},
@@ -52,15 +57,23 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--learners": {"nargs": "+", "choices": learners.LEARNERS, "default": learners.ENSEMBLES},
     "--learner": {"choices": learners.LEARNERS, "default": "ridge"},
     "--cutoff": {"type": _instant, "required": True, "help": "use the readings that had arrived by this time"},
-    "--models": {"help": "folder of saved models; by default the workspace's newest"},
-    "--model": {"help": "name of one saved model"},
+    "--name": {"help": f"name in the model registry; by default {training.MODEL_NAME}"},
+    "--model-version": {"type": int, "help": "registered version to use; by default the highest"},
+    "--models": {"help": "folder of saved models to use instead of the registry"},
+    "--model": {"help": "one model of that folder, or another candidate of the registered run"},
+    "--table": {"help": f"name of the observation table; by default {OBSERVATIONS.name}"},
     "--report-date": {"type": date.fromisoformat, "required": True, "help": "the date that names the report"},
-    "--version": {"type": int, "default": 1},
+    "--version": {"type": int, "help": "version of the table; by default 1"},
     "--start": {"type": _instant, "help": "first time to include"},
     "--end": {"type": _instant, "help": "last time to include"},
     "--interval": {"help": "keep running with this trigger, such as '5 minutes'; by default catch up and stop"},
 }
 
+# Options that choose the table to write, the observations to read, and the model to use.
+_TARGET = ("--table", "--version")
+_SOURCE = ("--csv", *_TARGET, "--start", "--end")
+_SERVED = ("--name", "--model-version", "--models", "--model")
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -72,22 +85,23 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("load", "--data")
+@_command("load", "--data", *_TARGET)
 def _load(workspace: Workspace, args: Namespace) -> None:
     """Upsert the log of raw readings into the observation table."""
-    ingest.load_readings(workspace, *_inputs(workspace, args, "readings"))
+    ingest.load_readings(workspace, *_inputs(workspace, args, "readings"), _target(args))
 
 
-@_command("ingest", "--data")
+@_command("ingest", "--data", *_TARGET)
 def _ingest(workspace: Workspace, args: Namespace) -> None:
-    """Upsert landed weather and pollution polls into the observation table."""
-    ingest.ingest_polls(workspace, *_inputs(workspace, args, "weather_polls", "pollution_polls"))
+    """Upsert newly landed weather and pollution polls into the observation table."""
+    ingest_new_files(workspace, args.data, _target(args))
 
 
-@_command("backfill", "--data", "--days")
+@_command("backfill", "--data", "--days", *_TARGET)
 def _backfill(workspace: Workspace, args: Namespace) -> None:
     """Add archived weather to the observation table as placeholders."""
-    ingest.backfill_weather(workspace, *_inputs(workspace, args, "weather_archives", "pollution_polls"), args.days)
+    landed = _inputs(workspace, args, "weather_archives", "pollution_polls")
+    ingest.backfill_weather(workspace, *landed, args.days, _target(args))
 
 
 @_command("quarantine", "--data")
@@ -117,63 +131,78 @@ def _features(workspace: Workspace, args: Namespace) -> None:
     features.refresh_features(workspace, *_inputs(workspace, args, "readings"))
 
 
-@_command("train", "--csv", "--learners")
+@_command("train", *_SOURCE, "--learners", "--name")
 def _train(workspace: Workspace, args: Namespace) -> DataFrame:
     """Train candidate models, save them and register the best."""
-    rows, data_source = history.load_observations(workspace, args.csv)
-    return training.train_and_select(workspace, Series.of(rows), data_source, args.learners)
+    rows, data_source = _observations(workspace, args)
+    return training.train_and_select(workspace, Series.of(rows), data_source, args.learners, _name(args)).comparison()
+
 
+@_command("register", "folder", "--model", "--name")
+def _register(workspace: Workspace, args: Namespace) -> None:
+    """Copy a model that was saved elsewhere, by default the folder's best, into the registry as the next version."""
+    saved = SavedModels.read(workspace.spark, args.folder)
+    serving.register_models(workspace, saved, [args.model or saved.load().name], _name(args))
 
-@_command("train-cities", "--csv")
+
+@_command("train-cities", *_SOURCE)
 def _train_cities(workspace: Workspace, args: Namespace) -> DataFrame:
     """Fit, score and save a separate model for every city."""
-    rows, _ = history.load_observations(workspace, args.csv)
-    return training.train_city_models(workspace, Series.of(rows))
+    rows, _ = _observations(workspace, args)
+    return training.train_city_models(workspace, materialize(design_matrix(Series.of(rows))))
+
 
+@_command("forecast-cities", *_SOURCE)
+def _forecast_cities(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Forecast every city's next 72 hours with its own saved model."""
+    models = serving.load_city_models(workspace)
+    return _published(workspace, "city_forecasts", serving.city_forecasts(_seeds(workspace, args), models))
 
-@_command("validate", "--csv", "--learner")
+
+@_command("validate", *_SOURCE, "--learner")
 def _validate(workspace: Workspace, args: Namespace) -> DataFrame:
     """Measure a learner's skill 1 and 24 readings ahead against repeating the last value."""
-    rows, _ = history.load_observations(workspace, args.csv)
+    rows, _ = _observations(workspace, args)
     training.validate_ahead(workspace, Series.of(real_rows(rows)), args.learner)
     return workspace.read_report(training.SKILL_REPORT)
 
 
-@_command("retrain", "--data", "--cutoff", "--learner")
+@_command("retrain", "--data", "--cutoff", "--learner", "--name")
 def _retrain(workspace: Workspace, args: Namespace) -> None:
     """Train on what had arrived by a cutoff, and promote the model only if it is better."""
-    outcome = training.retrain(workspace, *_inputs(workspace, args, "readings"), args.cutoff, args.learner)
+    outcome = training.retrain(workspace, *_inputs(workspace, args, "readings"), args.cutoff, args.learner, _name(args))
     log.info("retrained: %s", outcome)
 
 
-@_command("evaluate", "--csv", "--models", "--model")
+@_command("evaluate", *_SOURCE, *_SERVED)
 def _evaluate(workspace: Workspace, args: Namespace) -> DataFrame:
-    """Score saved models on the hold-out rows and publish residuals, importances and attributions."""
-    rows, _ = history.load_observations(workspace, args.csv)
-    return evaluation.evaluate_models(workspace, Series.of(rows), _required_models(workspace, args), args.model)
+    """Score models on the hold-out rows and publish residuals, importances and attributions."""
+    saved, (rows, _) = _served_models(workspace, args), _observations(workspace, args)
+    return evaluation.evaluate_models(workspace, Series.of(rows), saved)
 
 
-@_command("explore", "--csv")
+@_command("explore", *_SOURCE)
 def _explore(workspace: Workspace, args: Namespace) -> DataFrame:
     """Profile the data with all cities pooled."""
-    rows, _ = history.load_observations(workspace, args.csv)
+    rows, _ = _observations(workspace, args)
     return _published(workspace, "exploration_report", exploration.explore(workspace, rows))
 
 
-@_command("forecast", "--report-date", "--csv", "--models", "--model")
+@_command("forecast", "--report-date", *_SOURCE, *_SERVED)
 def _forecast(workspace: Workspace, args: Namespace) -> DataFrame:
     """Export every city's 72-hour forecast as a readable report."""
-    rows, _ = history.load_observations(workspace, args.csv)
-    model = _required_models(workspace, args).load(args.model)
-    steps = forecast.model_forecast(forecast_seeds(Series.of(real_rows(rows))), [model])
+    model = _served_models(workspace, args).load()
+    steps = forecast.model_forecast(_seeds(workspace, args), [model])
     return dashboard.export_forecast(workspace, forecast.presented(steps), args.report_date)
 
 
-@_command("dashboard", "--csv", "--models")
+@_command("dashboard", *_SOURCE, *_SERVED)
 def _dashboard(workspace: Workspace, args: Namespace) -> DataFrame:
-    """Refresh every table behind the dashboard."""
-    rows, _ = history.load_observations(workspace, args.csv)
-    return dashboard.refresh_dashboard(workspace, rows, _saved_models(workspace, args))
+    """Refresh every table behind the dashboard. Until a model is registered, it forecasts by the daily cycle."""
+    asked = any(option is not None for option in (args.name, args.model_version, args.models, args.model))
+    saved = _served_models(workspace, args) if asked or Registry(workspace).has(training.MODEL_NAME) else None
+    rows, _ = _observations(workspace, args)
+    return dashboard.refresh_dashboard(workspace, rows, saved)
 
 
 @_command("run-all", "--data", "--learners")
@@ -182,14 +211,14 @@ def _run_all(workspace: Workspace, args: Namespace) -> DataFrame:
     return chain.feeds_to_forecast(workspace, args.data, args.learners)
 
 
-@_command("stream", "stream", "--data", "--models", "--interval")
+@_command("stream", "stream", "--data", "--interval", *_TARGET, *_SERVED)
 def _stream(workspace: Workspace, args: Namespace) -> None:
     """Follow the files that land in the input folders, resuming where the last run stopped."""
     landed = partial(read_stream, workspace.spark, args.data)
     if args.stream == "polls":
-        job = partial(polls.ingest_polls, workspace, landed("weather_polls"), landed("pollution_polls"))
+        job = partial(polls.ingest_polls, workspace, landed("weather_polls"), landed("pollution_polls"), _target(args))
     elif args.stream == "forecasts":
-        model = _required_models(workspace, args).load()
+        model = _served_models(workspace, args).load()
         job = partial(readings.maintain_forecasts, workspace, landed("readings"), model)
     else:
         maintain = {
@@ -210,7 +239,7 @@ def _query(workspace: Workspace, args: Namespace) -> DataFrame:
 @_command("show", "table", "--version", "--start", "--end")
 def _show(workspace: Workspace, args: Namespace) -> DataFrame:
     """Show rows of a keyed table, such as observations or model_registry."""
-    return workspace.existing_table(args.table, args.version).read(args.start, args.end)
+    return workspace.existing_table(args.table, _target(args).version).read(args.start, args.end)
 
 
 @_command("superseded")
@@ -258,15 +287,33 @@ def _published(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
     return workspace.read_report(name)
 
 
-def _saved_models(workspace: Workspace, args: Namespace) -> SavedModels | None:
-    if args.models:
-        return SavedModels.read(workspace.spark, args.models)
-    newest = find_revision(workspace.models())
-    return newest and SavedModels.read(workspace.spark, newest.path)
+def _target(args: Namespace) -> TableSpec:
+    version = OBSERVATIONS.version if args.version is None else args.version
+    return observation_table(args.table or OBSERVATIONS.name, version)
+
 
+def _observations(workspace: Workspace, args: Namespace) -> tuple[DataFrame, str]:
+    table = None if args.table is None and args.version is None else _target(args)
+    return history.load_observations(workspace, args.csv, table, args.start, args.end)
 
-def _required_models(workspace: Workspace, args: Namespace) -> SavedModels:
-    saved = _saved_models(workspace, args)
-    if saved is None:
-        raise NotFound("the workspace has no saved models; train first or give --models")
+
+def _seeds(workspace: Workspace, args: Namespace) -> DataFrame:
+    rows, _ = _observations(workspace, args)
+    return forecast_seeds(Series.of(real_rows(rows)))
+
+
+def _name(args: Namespace) -> str:
+    return args.name or training.MODEL_NAME
+
+
+def _served_models(workspace: Workspace, args: Namespace) -> SavedModels:
+    """The model of a registry entry or, with ``--models``, those of a folder. Nothing stands in for a missing one."""
+    if args.models:
+        saved, model = SavedModels.read(workspace.spark, args.models), args.model
+    else:
+        registry = Registry(workspace)
+        entry = registry.fetch(_name(args), args.model_version)
+        saved, model = registry.files(entry), args.model or entry["model"]
+    if model is not None and (saved := saved.named(model)).bundles.isEmpty():
+        raise NotFound(f"there is no saved model named {model!r}")
     return saved

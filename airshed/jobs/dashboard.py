@@ -22,10 +22,6 @@ HISTOGRAM_BINS = 50
 RECENT_ROWS = 100
 HEADLINE_STEPS = (24, 48, 72)
 
-# Exact attributions take time in proportion to an ensemble's size. Beyond this many nodes the dashboard
-# shows the model's own importances instead.
-MAX_ATTRIBUTED_NODES = 200_000
-
 
 def export_forecast(workspace: Workspace, presented: DataFrame, report_date: date) -> DataFrame:
     """Publish a presented forecast as the readable CSV output ``forecast_<date>``, and read it back."""
@@ -79,8 +75,8 @@ def refresh_dashboard(workspace: Workspace, observations: DataFrame, saved: Save
 
 
 def _top_features(real: Series, saved: SavedModels, model: Model) -> DataFrame:
-    """Each city's most influential features or, with a null city, those of the model as a whole."""
-    if len(model.trees.value) > MAX_ATTRIBUTED_NODES:
+    """Each city's most influential features. A model that has no attributions gives its own, with a null city."""
+    if not model.is_attributable:
         ranking = explain.top_importances(saved.named(model.name), explain.TOP_ATTRIBUTIONS)
         return ranking.selectExpr("string(NULL) AS city", "feature", "importance", "rank", "'gain' AS basis")
     ranking = explain.attribution_ranking(explain.recent_features(real), model)

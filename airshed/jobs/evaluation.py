@@ -1,6 +1,7 @@
 """Evaluating saved models on the hold-out rows."""
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from airshed.operators import scoring
 from airshed.operators.features import design_matrix
 from airshed.operators.series import Series
 from airshed.schema import KEY
-from airshed.session import materialize
+from airshed.session import materialize, small_frame
 from airshed.workspace import Workspace
 
 # The size of the sample on which attributions are reported. Scores always cover all hold-out rows.
@@ -22,26 +23,22 @@ SAMPLE_ROWS = 100
 _RESIDUAL_FIGURES = {"mean_residual": F.avg, "min_residual": F.min, "max_residual": F.max}
 
 
-def evaluate_models(
-    workspace: Workspace, observations: Series, saved: SavedModels, name: str | None = None
-) -> DataFrame:
-    """Score one saved model, or all, on the hold-out rows. Returns a row of metrics per model.
+def evaluate_models(workspace: Workspace, observations: Series, saved: SavedModels) -> DataFrame:
+    """Score saved models on the hold-out rows. Returns a row of metrics per model.
 
     Publishes the residuals, their histograms, the top importances, and attributions on a sample of rows.
     """
-    models = saved.load_all() if name is None else [saved.load(name)]
     test = materialize(train_and_test(design_matrix(observations))[1])
-    scores = materialize(as_scores(predict(test, models)))
-    reports = {
-        "evaluation_residuals": scores.withColumn("residual", scoring.residual()),
-        "evaluation_histogram": scoring.residual_histogram(scores, ["model"]),
-        "evaluation_importances": explain.top_importances(saved if name is None else saved.named(name)),
-    }
-    if models:
-        sample = materialize(test.orderBy(F.xxhash64(*KEY), *KEY).limit(SAMPLE_ROWS))
-        attributions = (_mean_attributions(sample, model) for model in models)
-        reports["evaluation_attributions"] = reduce(DataFrame.unionByName, attributions)
-    workspace.write_reports(reports)
+    scores = materialize(as_scores(saved.in_groups(partial(predict, test))))
+    sample = materialize(test.orderBy(F.xxhash64(*KEY), *KEY).limit(SAMPLE_ROWS))
+    workspace.write_reports(
+        {
+            "evaluation_residuals": scores.withColumn("residual", scoring.residual()),
+            "evaluation_histogram": scoring.residual_histogram(scores, ["model"]),
+            "evaluation_importances": explain.top_importances(saved),
+            "evaluation_attributions": saved.in_groups(partial(_mean_attributions, sample)),
+        }
+    )
 
     figures = (function(scoring.residual()).alias(column) for column, function in _RESIDUAL_FIGURES.items())
     metrics = scoring.regression_metrics(scores, ["model"], *figures)
@@ -51,7 +48,11 @@ def evaluate_models(
     )
 
 
-def _mean_attributions(sample: DataFrame, model: Model) -> DataFrame:
-    values = explain.per_feature(explain.attributions(sample, model), model)
-    per_feature = values.groupBy(F.lit(model.name).alias("model"), "feature")
-    return per_feature.agg(F.avg(F.abs("shap_value")).alias("mean_abs_shap"))
+def _mean_attributions(sample: DataFrame, models: Sequence[Model]) -> DataFrame:
+    means = [small_frame(sample.sparkSession, [], "model string, feature string, mean_abs_shap double")]
+    for model in models:
+        if model.is_attributable:
+            values = explain.per_feature(explain.attributions(sample, model), model)
+            per_feature = values.groupBy(F.lit(model.name).alias("model"), "feature")
+            means.append(per_feature.agg(F.avg(F.abs("shap_value")).alias("mean_abs_shap")))
+    return reduce(DataFrame.unionByName, means)

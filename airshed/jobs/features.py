@@ -1,4 +1,4 @@
-"""Keeping features current as readings arrive, without recomputing or shuffling the whole history."""
+"""Keeping features current as readings arrive, without recomputing or rewriting the whole history."""
 
 from collections.abc import Sequence
 
@@ -10,12 +10,11 @@ from airshed.operators.features import (
     MODEL_COLUMNS,
     SERVING_HISTORY,
     carried_serving_features,
-    forecast_seeds,
     self_contained_cities,
     serving_features,
 )
 from airshed.operators.joins import counted_join, salted_join
-from airshed.operators.keyed import top_per_group
+from airshed.operators.keyed import IS_NEW, stack, top_per_group
 from airshed.operators.observations import nan_as_null, real_rows
 from airshed.operators.series import Series
 from airshed.schema import KEY
@@ -23,15 +22,26 @@ from airshed.session import materialize
 from airshed.sources.keyed_table import KeyedTable
 from airshed.workspace import Workspace
 
-# The newest period may have only just begun, so seeds are first sought in the newest two.
-SEED_PERIODS = 2
+
+class Cities:
+    """A computed set of cities, with a row each, by which to pick rows out of keyed tables."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = materialize(rows)
+        self.count = self.rows.count()
+
+    def pick(self, table: KeyedTable, periods: Sequence[str]) -> DataFrame:
+        """These cities' rows in some periods, each beside its city's row. Without cities nothing is read."""
+        rows = table.read_periods(periods if self.count else [])
+        return counted_join(rows, self.rows, self.count, ["city"], ["timestamp"])
 
 
 def refresh_features(workspace: Workspace, increment: DataFrame) -> KeyedTable:
     """Apply new, late and rewritten readings, leaving the feature table as a full rebuild would.
 
-    A city is recomputed only if the increment touches it, and only from the earliest time that it touches.
-    Applying an increment again changes nothing; one that was stopped must be repeated before the next.
+    A city is recomputed only if the increment touches it, from the earliest time that it touches until the effect
+    has died out. Only periods in which a feature row really differs are rewritten. Applying an increment again
+    changes nothing; one that was stopped must be repeated before the next.
     """
     readings, features = workspace.table(CURRENT_READINGS), workspace.table(SERVING_FEATURES)
     touched = readings.upsert(nan_as_null(increment), prefer=["reading_id"])
@@ -42,58 +52,39 @@ def refresh_features(workspace: Workspace, increment: DataFrame) -> KeyedTable:
         features.overwrite_periods(periods, serving_features(Series.of(real_rows(readings.read()))).rows())
         return features
 
-    changes = materialize(increment.groupBy("city").agg(F.min("timestamp").alias("changed_from")))
-    first_open = periods.index(touched[0])
-    stored = salted_join(features.read_periods(periods[first_open:]), changes, ["city"], ["timestamp"], "left")
-    still_valid = stored.where("changed_from IS NULL OR timestamp < changed_from").drop("changed_from")
-    fresh = _recompute(materialize(_changed_with_context(readings, changes, first_open)), features)
-    features.overwrite_periods(periods[first_open:], still_valid.unionByName(fresh))
+    span = (F.min("timestamp").alias("changed_from"), F.max("timestamp").alias("changed_to"))
+    changed = Cities(increment.groupBy("city").agg(*span))
+    # One period on each side of the changes is enough for nearly all cities. Only the rest are followed further.
+    first, stop = max(periods.index(touched[0]) - 1, 0), periods.index(touched[-1]) + 2
+    earlier, near, later = periods[:first], periods[first:stop], periods[stop:]
+    rows, stored = real_rows(changed.pick(readings, near)), changed.pick(features, near)
+    before = _context(rows, changed, readings, earlier)
+    if later:
+        settled = self_contained_cities(rows.where("timestamp > changed_to"))
+        lingering = Cities(changed.rows.join(settled, "city", "left_anti"))
+        rows = rows.union(real_rows(lingering.pick(readings, later)))
+        stored = stored.union(lingering.pick(features, later))
+
+    is_open = "timestamp >= changed_from"
+    fresh = _recompute(materialize(before.unionByName(rows.where(is_open), allowMissingColumns=True)), features)
+    versions = stack(stored.where(is_open).select(fresh.columns), fresh).groupBy(fresh.columns)
+    differences = materialize(versions.agg(F.count("*").alias("n"), F.max(IS_NEW).alias(IS_NEW)).where("n = 1"))
+    features.replace(differences.select(*KEY), differences.where(IS_NEW))
     return features
 
 
-def stored_seeds(readings: KeyedTable, cities: DataFrame) -> DataFrame:
-    """The forecast seeds of some cities, from a table of current readings.
-
-    Older rows matter only for features that the newest periods leave unknown, as after an outage or with a
-    dead sensor. Only such cities have their whole history shuffled, so ``n_rows`` counts the rows used.
-    """
-    periods = readings.periods()
-    recent = _real_rows_of(readings, periods[-SEED_PERIODS:], cities)
-    lacking = cities.join(self_contained_cities(recent), "city", "left_anti")
-    older = _older_rows_of(readings, periods[:-SEED_PERIODS], lacking)
-    return forecast_seeds(Series.of(materialize(recent.unionByName(older))))
-
-
-def _real_rows_of(readings: KeyedTable, periods: Sequence[str], cities: DataFrame) -> DataFrame:
-    """The real readings of some cities in some periods, each beside its city's one row of ``cities``."""
-    return salted_join(real_rows(readings.read_periods(periods)), cities, ["city"], ["timestamp"])
-
-
-def _older_rows_of(readings: KeyedTable, periods: Sequence[str], cities: DataFrame) -> DataFrame:
-    """:func:`_real_rows_of` for many periods and what is usually few cities. Without any, nothing is read."""
-    cities = materialize(cities)
-    n_cities = cities.count()
-    rows = real_rows(readings.read_periods(periods if n_cities else []))
-    return counted_join(rows, cities, n_cities, ["city"], ["timestamp"])
-
-
-def _changed_with_context(readings: KeyedTable, changes: DataFrame, first_open: int) -> DataFrame:
-    """Each city's readings from its change on, and the few before, which ``rows_back`` numbers from 1.
-
-    One period before the first changed one supplies that context for nearly all cities. Only the rows of
-    the remaining cities are taken from the older periods.
-    """
-    periods, first_near, depth = readings.periods(), max(first_open - 1, 0), SERVING_HISTORY.depth
-    near = _real_rows_of(readings, periods[first_near:], changes)
-    earlier = near.where("timestamp < changed_from")
-    supplied = earlier.groupBy("city").count().where(F.col("count") >= depth)
-    older = _older_rows_of(readings, periods[:first_near], changes.join(supplied, "city", "left_anti"))
-    context = top_per_group(earlier.unionByName(older), ["city"], [F.desc("timestamp")], depth, "rows_back")
-    return context.unionByName(near.where("timestamp >= changed_from"), allowMissingColumns=True)
+def _context(near: DataFrame, changed: Cities, readings: KeyedTable, earlier: Sequence[str]) -> DataFrame:
+    """The few real readings before each city's change, numbered from 1 in ``rows_back``."""
+    rows, depth = near.where("timestamp < changed_from"), SERVING_HISTORY.depth
+    if earlier:
+        supplied = rows.groupBy("city").count().where(F.col("count") >= depth)
+        lacking = Cities(changed.rows.join(supplied, "city", "left_anti"))
+        rows = rows.union(real_rows(lacking.pick(readings, earlier)))
+    return top_per_group(rows, ["city"], [F.desc("timestamp")], depth, "rows_back")
 
 
 def _recompute(rows: DataFrame, features: KeyedTable) -> DataFrame:
-    """The features of the changed readings among the ``rows`` of :func:`_changed_with_context`.
+    """The features of those ``rows`` that follow their city's :func:`_context`.
 
     They depend on the settled past in two ways only. Lags and means reach into the context, and a gap that
     no later row fills takes the value in the last stored feature row.

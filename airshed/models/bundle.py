@@ -4,8 +4,9 @@ Models are stored as two tables, ``model_bundles`` with a row per model and ``mo
 tree. Loading one turns it into arrays that tasks evaluate on whole batches of rows.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from airshed.errors import ModelTooLarge, NotFound
 from airshed.sources.inputs import read_input
 
-# Loaded models are sent to every executor, so their size is checked first. The node limit, about 400 MB,
-# is above the largest ensemble that the library can train: 100 full trees of depth 15.
-MAX_MODELS = 1_000
+# Loaded models are sent to every executor, so any number of them is worked through in groups of bounded size.
+# One model may exceed a group up to MAX_NODES, about 400 MB, which is above the largest ensemble that the
+# library can train: 100 full trees of depth 15.
+GROUP_MODELS = 1_000
+GROUP_NODES = 2_000_000
 MAX_NODES = 8_000_000
 
 # Rows descend all trees at once in blocks of this many (row, tree) pairs, which fit the processor's cache.
@@ -65,6 +68,11 @@ class Trees:
                 totals[start : start + block] = self.value[self._leaves(scaled[start : start + block])].sum(axis=1)
         return totals
 
+    def blocks(self, nodes: int) -> list["Trees"]:
+        """The ensemble as runs of whole trees with about that many nodes. They share this one's arrays."""
+        firsts = np.flatnonzero(np.diff(self.roots // nodes)) + 1
+        return [replace(self, roots=roots) for roots in np.split(self.roots, firsts)]
+
     def _leaves(self, scaled: np.ndarray) -> np.ndarray:
         cells, children = scaled.ravel(), self.children.ravel()
         row_starts = np.arange(len(scaled))[:, None] * scaled.shape[1]
@@ -95,6 +103,11 @@ class Model:
         """Whether the model is a linear one rather than a tree ensemble."""
         return self.kind == "linear"
 
+    @property
+    def is_attributable(self) -> bool:
+        """Whether Shapley values exist. Those of a tree need the number of training rows at its nodes."""
+        return bool(np.all(self.trees.cover[self.trees.roots] > 0))
+
     def scale(self, features: np.ndarray) -> np.ndarray:
         """Standardise a matrix whose columns follow ``feature_names``."""
         return (features - self.scaler_mean) / self.scaler_scale
@@ -128,7 +141,8 @@ class SavedModels:
 
     def named(self, *names: str) -> "SavedModels":
         """The models of these names alone."""
-        return SavedModels(self.bundles.where(F.col("model").isin(*names)), self.trees)
+        wanted = F.col("model").isin(*names)
+        return SavedModels(self.bundles.where(wanted), self.trees.where(wanted))
 
     def load(self, name: str | None = None) -> Model:
         """The model of this name or, without one, that with the lowest recorded RMSE, ties by name."""
@@ -138,18 +152,27 @@ class SavedModels:
             raise NotFound("there is no saved model" + ("" if name is None else f" named {name!r}"))
         return self._load([best[0].asDict()])[0]
 
-    def load_all(self) -> list[Model]:
-        """All models, by name."""
-        bundles = self.bundles.orderBy("model").take(MAX_MODELS + 1)
-        if len(bundles) > MAX_MODELS:
-            raise ModelTooLarge(f"over {MAX_MODELS} models are saved; load them in groups with named()")
-        return self._load([bundle.asDict() for bundle in bundles])
+    def in_groups(self, step: Callable[[list[Model]], DataFrame]) -> DataFrame:
+        """The rows that ``step`` gives for all models, which are loaded a bounded group at a time."""
+        return reduce(DataFrame.unionByName, (step(self._load(bundles)) for bundles in self._groups()))
+
+    def _groups(self) -> Iterator[list[dict[str, Any]]]:
+        """The bundles by name, in groups. Without any model there is one empty group."""
+        sizes = self.trees.groupBy("model").agg(F.sum(F.size("threshold")).alias("n_nodes"))
+        group, n_nodes = [], 0
+        for bundle in self.bundles.join(sizes, "model", "left").fillna(0, "n_nodes").sort("model").toLocalIterator():
+            if group and (len(group) == GROUP_MODELS or n_nodes + bundle["n_nodes"] > GROUP_NODES):
+                yield group
+                group, n_nodes = [], 0
+            group.append(bundle.asDict())
+            n_nodes += bundle["n_nodes"]
+        yield group
 
     def _load(self, bundles: Sequence[dict[str, Any]]) -> list[Model]:
         wanted = self.trees.where(F.col("model").isin([bundle["model"] for bundle in bundles]))
         (node_count,) = wanted.agg(F.sum(F.size("threshold"))).first()
         if (node_count or 0) > MAX_NODES:
-            raise ModelTooLarge(f"the models have {node_count} nodes, over {MAX_NODES}; load fewer at a time")
+            raise ModelTooLarge(f"model {bundles[0]['model']!r} has {node_count} nodes, over {MAX_NODES}")
         trees = wanted.toArrow().sort_by("tree_id")
         return [
             Model(

@@ -4,6 +4,9 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ EXPLAINED_ROWS = 100
 TOP_ATTRIBUTIONS = 15
 TOP_IMPORTANCES = 20
 
+# Shapley values add up over trees, so a large ensemble is explained in blocks of about this many nodes.
+BLOCK_NODES = 50_000
+
 
 def split_importances(saved: SavedModels) -> DataFrame:
     """Per tree model and feature: its number of splits, its share of all gain, and its rank by that share."""
@@ -101,16 +107,28 @@ def explanation_summary(features: DataFrame, saved: SavedModels, name: str) -> D
 
 
 def _tree_attributions(features: DataFrame, model: Model) -> DataFrame:
+    """Every block of trees explains every row in tasks of its own, and Spark adds up the parts."""
+    blocks = model.trees.blocks(BLOCK_NODES)
+
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = columns_of(batch, model.feature_names)
-            values = lists_of(shapley_values(model.trees, model.scale(inputs)))
-            predicted = batch.select(KEY).append_column("prediction", pa.array(model.predict(inputs)))
-            yield predicted.append_column("shap_values", values)
+            for block in pc.unique(batch["block"]):
+                rows, trees = batch.filter(pc.equal(batch["block"], block)), blocks[block.as_py()]
+                scaled = model.scale(columns_of(rows, model.feature_names))
+                predicted = rows.select(KEY).append_column("prediction", pa.array(trees.predict(scaled)))
+                yield predicted.append_column("shap_values", lists_of(shapley_values(trees, scaled)))
 
     schema = "city string, timestamp timestamp, prediction double, shap_values array<double>"
-    explained = spread(features.selectExpr(*KEY, *model.feature_names), *KEY).mapInArrow(explain, schema)
-    return explained.withColumn("expected_value", F.lit(model.base_value + expected_output(model.trees)))
+    pairs = features.selectExpr(*KEY, *model.feature_names, f"explode(sequence(0, {len(blocks) - 1})) AS block")
+    if len(blocks) == 1:
+        explained = spread(pairs, *KEY).mapInArrow(explain, schema)
+    else:
+        tasks = max(len(blocks), features.sparkSession.sparkContext.defaultParallelism)
+        parts = pairs.repartitionByRange(tasks, "block", F.hash(*KEY)).mapInArrow(explain, schema)
+        total = vector_to_array(Summarizer.sum(array_to_vector(F.col("shap_values"))))
+        explained = parts.groupBy(*KEY).agg(F.sum("prediction").alias("prediction"), total.alias("shap_values"))
+    expected = F.lit(model.base_value + expected_output(model.trees))
+    return explained.withColumns({"prediction": F.col("prediction") + model.base_value, "expected_value": expected})
 
 
 def _linear_attributions(features: DataFrame, model: Model) -> DataFrame:

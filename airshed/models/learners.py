@@ -36,7 +36,7 @@ LEARNERS = {
         GBTRegressor, maxIter=100, maxDepth=5, stepSize=0.1, featureSubsetStrategy="0.8", seed=SEED
     ),
     "compact_forest": partial(RandomForestRegressor, numTrees=10, maxDepth=6, featureSubsetStrategy="0.5", seed=SEED),
-    "linear": LinearRegression,
+    "linear": partial(LinearRegression),
     "ridge": partial(LinearRegression, regParam=0.01),
     "lasso": partial(LinearRegression, regParam=0.01, elasticNetParam=1.0),
 }
@@ -44,8 +44,9 @@ ENSEMBLES = ("random_forest", "boosted_deep", "boosted_leaf_capped")
 LINEAR_BASELINES = ("linear", "ridge", "lasso")
 QUICK_CANDIDATES = ("compact_forest", "ridge")
 
-# Tree learners get a partition per core, as far as that keeps partitions within these numbers of rows.
-_PARTITION_ROWS = (5_000, 1_000_000)
+# Partitions for tree learners grow in number and in size with the square root of the rows, between these sizes.
+_MIN_PARTITION_ROWS = 2_500
+_MAX_PARTITION_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,12 @@ def fit(train: DataFrame, learners: Sequence[str], label: str = "aqi") -> Fitted
     return Fitted(scaler, dict(zip(learners, models)))
 
 
+def settings_of(learners: Sequence[str]) -> str:
+    """A text that changes whenever the choice of learners or any of their settings does."""
+    chosen = {name: LEARNERS[name] for name in sorted(learners)}
+    return repr([(name, make.func.__name__, sorted(make.keywords.items())) for name, make in chosen.items()])
+
+
 def train_and_test(design: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two splits of a design matrix."""
     return design.where("split = 'train'"), design.where("split = 'test'")
@@ -87,9 +94,8 @@ def train_and_test(design: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _lay_out_for_trees(examples: DataFrame, n_rows: int) -> DataFrame:
     """Equal partitions in a reproducible order, for learners that pass over the rows hundreds of times.
 
-    Every pass waits for its largest partition. Sorting by label sends neighbouring rows down the same
-    branches, which keeps the statistics of those nodes in the processor's cache.
+    The layout depends on the rows alone, so a seed draws the same samples on any cluster. Sorting by label
+    sends neighbouring rows down the same branches, which keeps those nodes in the processor's cache.
     """
-    most, fewest = (math.ceil(n_rows / size) for size in _PARTITION_ROWS)
-    partitions = max(fewest, min(most, examples.sparkSession.sparkContext.defaultParallelism))
+    partitions = max(math.isqrt(n_rows // _MIN_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
     return materialize(examples.repartition(partitions, *KEY).sortWithinPartitions("label", *KEY).drop(*KEY))

@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.errors import NotFound
-from airshed.models.bundle import Model
-from airshed.models.store import load_model
+from airshed.models.bundle import Model, SavedModels
 from airshed.operators.joins import salted_join
 from airshed.operators.series import POSITION, Series
 from airshed.session import first_record, materialize
-from airshed.sources.folders import Location
 from airshed.sources.keyed_table import TableSpec
 from airshed.workspace import Workspace
 
@@ -48,7 +46,7 @@ class Registry:
         stored = self._table.read()
         new = materialize(winners.join(stored, ["name", "run_id"], "left_anti"))
         numbered = Series.of(new, "name", ["trained_at", "run_id"]).scan({"position": POSITION}).rows()
-        summary = "format_string('%s, trained on %d days', model, duration_days)"
+        summary = "concat_ws(', ', model, 'trained on ' || duration_days || ' days')"
         entries = _with_latest_version(numbered, stored).selectExpr(
             "*",
             "coalesce(latest_version, 0) + position + 1 AS version",
@@ -72,6 +70,10 @@ class Registry:
             raise NotFound(f"the registry does not have {wanted} of {name!r}")
         return entry
 
+    def has(self, name: str) -> bool:
+        """Whether any version of a name is registered."""
+        return self._highest(name, F.lit(True)) is not None
+
     def find_run(self, name: str, run_id: int) -> Entry | None:
         """The entry that a run registered, if it did."""
         return self._highest(name, F.col("run_id") == run_id)
@@ -82,9 +84,13 @@ class Registry:
 
     def load(self, entry: Entry) -> Model:
         """The model of an entry, with its scaler and feature order."""
+        return self.files(entry).load(entry["model"])
+
+    def files(self, entry: Entry) -> SavedModels:
+        """The saved models of an entry's run: the registered one and any other candidates."""
         if entry["path"] is None:
             raise NotFound(f"version {entry['version']} of {entry['name']!r} was registered without files")
-        return load_model(Location(self._table.spark, entry["path"]), entry["model"])
+        return SavedModels.read(self._table.spark, entry["path"])
 
     def _highest(self, name: str, condition: Column) -> Entry | None:
         matches = self._table.read().where((F.col("name") == name) & condition)

@@ -46,8 +46,8 @@ def with_coordinates(polls: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def poll_observations(weather: DataFrame, pollution: DataFrame) -> DataFrame:
-    """One observation per (city, timestamp), from the latest complete poll that reported it."""
-    return to_observations(keep_last(pair_polls(weather, pollution), KEY, ["fetched_at"]))
+    """One observation per (city, timestamp), from the latest complete poll that reported it, with its time."""
+    return to_observations(keep_last(pair_polls(weather, pollution), KEY, ["fetched_at"]), keep=["fetched_at"])
 
 
 def incomplete_polls(weather: DataFrame, pollution: DataFrame) -> DataFrame:

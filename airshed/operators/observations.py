@@ -1,6 +1,6 @@
 """From the log of written readings to current observations."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,10 +66,11 @@ def with_row_features(rows: DataFrame, ratio_guard: derived.RatioGuard = "zero")
     )
 
 
-def to_observations(rows: DataFrame, ratio_guard: derived.RatioGuard = "zero") -> DataFrame:
-    """The 21 columns of the observation table. A measure that ``rows`` lacks is null throughout."""
+def to_observations(rows: DataFrame, ratio_guard: derived.RatioGuard = "zero", keep: Sequence[str] = ()) -> DataFrame:
+    """The 21 columns of the observation table, then ``keep``. A measure that ``rows`` lacks is null throughout."""
     absent = {measure: F.lit(None).cast("double") for measure in set(MEASURES) - set(rows.columns)}
-    return with_row_features(rows.withColumns(absent) if absent else rows, ratio_guard).selectExpr(*OBSERVATION_COLUMNS)
+    complete = rows.withColumns(absent) if absent else rows
+    return with_row_features(complete, ratio_guard).selectExpr(*OBSERVATION_COLUMNS, *keep)
 
 
 def with_constants(rows: DataFrame, values: Mapping[str, float | str]) -> DataFrame:

@@ -1,13 +1,14 @@
 """Queries that build and maintain the stored data sets."""
 
 from datetime import UTC, datetime
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.jobs import history, ingest
-from airshed.jobs.tables import OBSERVATIONS
+from airshed.jobs import history, ingest, polls
+from airshed.jobs.tables import OBSERVATIONS, WHOLE_INDEX_OBSERVATIONS, observation_table
 from airshed.operators import assembly
 from airshed.operators.observations import compact_log, real_rows, to_observations
 from airshed.operators.profile import merge_quality
@@ -20,6 +21,7 @@ from airshed.workspace import Workspace
 SCAN_START = datetime(2025, 1, 15, tzinfo=UTC)
 SCAN_END = datetime(2025, 2, 25, tzinfo=UTC)
 WRITE_BATCHES = 3
+LOAD_CUT = datetime(2025, 2, 20, tzinfo=UTC)
 
 
 def upsert_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +31,25 @@ def upsert_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table after all landed polls are upserted into it."""
-    polls = (read_input(spark, data_dir, feed) for feed in ("weather_polls", "pollution_polls"))
-    return ingest.ingest_polls(loaded_workspace(spark, data_dir), *polls).read()
+    return polls.ingest_new_files(loaded_workspace(spark, data_dir), data_dir).read()
+
+
+def versioned_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three tables side by side: readings loaded newest first, a new version from the feeds, and polls alone."""
+    workspace, landed = Workspace.scratch(spark), partial(read_input, spark, data_dir)
+    loaded, rebuilt, live = OBSERVATIONS, observation_table(OBSERVATIONS.name, 2), observation_table("live")
+    is_recent = F.col("ingested_at") >= LOAD_CUT
+    for part in (is_recent, ~is_recent):
+        ingest.load_readings(workspace, landed("readings").where(part), loaded)
+    ingest.backfill_weather(workspace, landed("weather_archives"), landed("pollution_polls"), target=rebuilt)
+    for target in (rebuilt, live):
+        polls.ingest_new_files(workspace, data_dir, target)
+
+    def read_back(name: str, version: int) -> DataFrame:
+        labels = (F.lit(name).alias("table_name"), F.lit(version).cast("bigint").alias("version"))
+        return workspace.existing_table(name, version).read().select(*labels, "*")
+
+    return reduce(DataFrame.union, (read_back(table.name, table.version) for table in (loaded, rebuilt, live)))
 
 
 def patch_latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +108,9 @@ def feature_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = readings.agg(F.min("reading_id"), F.max("reading_id")).fillna(0).first()
     bounds = [first + (last + 1 - first) * batch // WRITE_BATCHES for batch in range(WRITE_BATCHES + 1)]
     batches = [readings.where(F.col("reading_id").between(start, end - 1)) for start, end in pairwise(bounds)]
-    for batch in batches:
-        ingest.load_readings(workspace, batch, whole_index=True)
-    return ingest.load_readings(workspace, batches[-1], whole_index=True).read()
+    for batch in [*batches, batches[-1]]:
+        ingest.load_readings(workspace, batch, WHOLE_INDEX_OBSERVATIONS, whole_index=True)
+    return workspace.table(WHOLE_INDEX_OBSERVATIONS).read()
 
 
 def feature_table_scan(

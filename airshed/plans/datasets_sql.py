@@ -69,6 +69,12 @@ WEATHER_BACKFILL = _upserted(
     """,
 )
 
+VERSIONED_INGEST = f"""
+    SELECT 'observations' AS table_name, 1::BIGINT AS version, * FROM ({OBSERVATIONS})
+    UNION ALL SELECT 'observations', 2, * FROM ({_upserted(PATCH_LATEST_ROW, POLL_OBSERVATIONS)})
+    UNION ALL SELECT 'live', 1, * FROM ({POLL_OBSERVATIONS})
+"""
+
 MEASUREMENT_FILTER = f"""
     SELECT response_id, position, city, timestamp, value AS pm2_5,
            1e0 + (value > 12)::INT + (value > 35)::INT + (value > 55)::INT + (value > 150)::INT AS aqi

@@ -1,5 +1,7 @@
 """Queries that score, rank, register and explain models that were trained earlier."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's prediction for every real reading."""
-    return predict(serving_features(spark, data_dir), SavedModels.read(spark, data_dir).load_all())
+    return SavedModels.read(spark, data_dir).in_groups(partial(predict, serving_features(spark, data_dir)))
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +80,8 @@ def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved linear model's attributions for every real reading, against the mean of them all."""
-    models = SavedModels.read(spark, data_dir).linear().load_all()
-    return explain.linear_attribution_table(materialize(serving_features(spark, data_dir)), models)
+    features = materialize(serving_features(spark, data_dir))
+    return SavedModels.read(spark, data_dir).linear().in_groups(partial(explain.linear_attribution_table, features))
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:

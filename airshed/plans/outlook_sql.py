@@ -59,6 +59,21 @@ ALERT_LEVEL = f"""
     FROM (SELECT *, {HEALTH_STATUS} FROM ({HISTORY_MERGE}) WHERE aqi >= 1) WHERE epa_aqi > 150
 """
 
+ALERT_EPISODES = f"""
+    WITH rated AS (SELECT city, timestamp, {HEALTH_STATUS} FROM ({HISTORY_MERGE}) WHERE aqi >= 1),
+    marked AS (
+        SELECT *, lead(timestamp) OVER w IS NULL AS is_newest,
+               coalesce(alert IS NULL OR timestamp > lag(timestamp) OVER w + INTERVAL 3 HOUR, false) AS breaks
+        FROM rated WINDOW w AS (PARTITION BY city ORDER BY timestamp)
+    )
+    SELECT city, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS n_readings,
+           avg(epa_aqi) AS mean_epa_aqi, max(epa_aqi) AS peak_epa_aqi,
+           first(timestamp ORDER BY epa_aqi DESC, timestamp) AS peak_at, arg_max(alert, epa_aqi) AS alert,
+           bool_or(is_newest) AS is_latest
+    FROM (SELECT *, sum(breaks::INT) OVER (PARTITION BY city ORDER BY timestamp) AS spell FROM marked)
+    WHERE epa_aqi > 150 GROUP BY city, spell
+"""
+
 _CONVERTED_FIGURES = ", ".join(
     f"{name}, if({name} <= 5, {_converted(name)}, {name}) AS {name}_epa, {_label(_epa(name))} AS {name}_category"
     for name in ("avg_24", "peak_24", "avg_168")

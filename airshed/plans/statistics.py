@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.exploration import explore
-from airshed.operators import correlation, distribution, profile
+from airshed.operators import correlation, distribution, episodes, profile
 from airshed.operators.observations import real_rows
 from airshed.operators.ordering import with_global_position
 from airshed.operators.series import POSITION
@@ -18,6 +18,11 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_series(spark, data_dir).transform(profile.dataset_summary).rows()
 
 
+def collection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of hours without real readings, also of cities that fell silent or never reported."""
+    return episodes.collection_outages(current_rows(spark, data_dir), read_input(spark, data_dir, "sites"))
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures with missing values in each city, worst first."""
     counts = all_series(spark, data_dir).transform(profile.null_counts).rows()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from airshed.plans.views_sql import CURRENT_ROWS, REAL_ROWS, WHOLE_DAYS, long_form
+from airshed.plans.views_sql import CURRENT_ROWS, REAL_ROWS, WHOLE_DAYS, hour_start, long_form
 from airshed.schema import MEASURES, POLLUTANTS, POLLUTION
 
 
@@ -63,6 +63,25 @@ DATASET_SUMMARY = f"""
     FROM (SELECT *, if(aqi > 0, aqi, NULL) AS real_aqi FROM ({CURRENT_ROWS})) GROUP BY city
 """
 
+COLLECTION_OUTAGES = f"""
+    WITH hours AS (
+        SELECT city, {hour_start("timestamp")} AS hour, count(*) FILTER (aqi > 0) AS n_real
+        FROM ({CURRENT_ROWS}) GROUP BY ALL
+    ),
+    span AS (SELECT min(hour) AS earliest, max(hour) AS newest FROM hours),
+    due AS (
+        SELECT city, newest, unnest(generate_series(coalesce(own_first, earliest), newest, INTERVAL 1 HOUR)) AS hour
+        FROM (SELECT city, min(hour) AS own_first FROM hours FULL JOIN sites USING (city) GROUP BY city), span
+    )
+    SELECT city, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS n_hours,
+           count(*) - count(n_real) AS n_empty_hours, bool_or(hour = newest) AS ongoing
+    FROM (
+        SELECT *, sum(coalesce(n_real, 0)) OVER (PARTITION BY city ORDER BY hour) AS real_so_far
+        FROM due LEFT JOIN hours USING (city, hour)
+    )
+    WHERE coalesce(n_real, 0) = 0 GROUP BY city, real_so_far
+"""
+
 NULL_COUNTS = f"""
     SELECT *, (sum(n_null) OVER (PARTITION BY city))::BIGINT AS city_nulls,
            (row_number() OVER (PARTITION BY city ORDER BY n_null DESC, measure))::INT AS rank

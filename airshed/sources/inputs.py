@@ -1,8 +1,15 @@
 """The landed input tables."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.schema import INPUT_SCHEMAS
+from airshed.session import small_frame
+
+FILE_SCHEMA = "input string, path string, modified_at timestamp, n_bytes bigint"
 
 # The tables of raw text, with the columns that identify a row.
 _TEXT_TABLES = {
@@ -15,13 +22,31 @@ _TEXT_TABLES = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema.
+    """The table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
+    return _spread(spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
+
+
+def list_input_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The files of an input table as rows of :data:`FILE_SCHEMA`. None of them is opened."""
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    listed = files.select(F.lit(name), "path", "modificationTime", "length")
+    return listed.toDF("input", "path", "modified_at", "n_bytes")
+
+
+def read_input_files(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
+    """The rows in some listed files of an input table. Paths are taken literally, not as patterns."""
+    if not paths:
+        return small_frame(spark, [], INPUT_SCHEMAS[name])
+    literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths)
+    return _spread(spark.read.schema(INPUT_SCHEMAS[name]).parquet(*literal), name)
+
+
+def _spread(rows: DataFrame, name: str) -> DataFrame:
+    """Spread a table of text over all cores if its scan would leave some idle. A large one is read as it is.
 
-    Spark sizes a scan by compressed bytes, which says little about the cost of parsing text. A table of text
-    that would leave cores idle is therefore spread over all of them. A large one is read as it is.
+    Spark sizes a scan by compressed bytes, which says little about the cost of parsing text.
     """
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if name in _TEXT_TABLES and rows.rdd.getNumPartitions() < cores:
         return rows.repartition(cores, *_TEXT_TABLES[name])
     return rows

@@ -33,7 +33,10 @@ _ONLY_PERIOD = "all"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. ``event_time``, if any, is a key column and sets a row's period."""
+    """What a table holds. ``event_time``, if any, is a key column and sets a row's period.
+
+    ``provenance`` declares further columns by which writers rank and withdraw rows. Readers do not see them.
+    """
 
     name: str
     description: str
@@ -42,6 +45,7 @@ class TableSpec:
     event_time: str | None = None
     version: int = 1
     period_days: int = 7
+    provenance: str = ""
 
 
 class KeyedTable:
@@ -55,7 +59,9 @@ class KeyedTable:
             known = ", ".join((root / name).names()) or "none"
             raise NotFound(f"no table {name!r} of version {version} in {root.path} (versions: {known})")
         self.spec = TableSpec(**json.loads((self._folder / "table.json").read_text()))
-        self._schema = StructType.fromDDL(self.spec.schema)
+        self._columns = StructType.fromDDL(self.spec.schema).names
+        self._stored_ddl = ", ".join(filter(None, [self.spec.schema, self.spec.provenance]))
+        self._schema = StructType.fromDDL(self._stored_ddl)
 
     @classmethod
     def create_if_absent(cls, root: Location, spec: TableSpec) -> "KeyedTable":
@@ -64,7 +70,8 @@ class KeyedTable:
         if not definition.exists():
             definition.create_text(json.dumps(asdict(spec), indent=2))
         table = cls(root, spec.name, spec.version)
-        if (table.spec.schema, list(table.spec.key)) != (spec.schema, list(spec.key)):
+        stored = table.spec
+        if (stored.schema, stored.provenance, list(stored.key)) != (spec.schema, spec.provenance, list(spec.key)):
             raise AirshedError(f"table {spec.name!r} exists with other columns or key; use a new version")
         return table
 
@@ -75,35 +82,38 @@ class KeyedTable:
         start, end = _as_utc(start), _as_utc(end)
         folders = self._state()["periods"]
         rows = self._read([folders[period] for period in folders if self._overlaps(period, start, end)])
-        if start is not None:
-            rows = rows.where(F.col(self.spec.event_time) >= start)
-        if end is not None:
-            rows = rows.where(F.col(self.spec.event_time) <= end)
-        return rows
+        return self._visible(within(rows, self.spec.event_time, start, end))
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
         """The rows of some periods, such as those that an upsert touched."""
-        return self._read_periods(self._state(), periods)
+        return self._visible(self._read_periods(self._state(), periods))
 
     def lookup(self, scope: DataFrame) -> DataFrame:
         """The rows that match a row of ``scope`` in all its columns, among them the event time."""
-        return self.read_periods(self._periods_of(scope)).join(scope, scope.columns, "left_semi")
+        periods = self._periods_of(scope) if self.periods() else []
+        return self.read_periods(periods).join(scope, scope.columns, "left_semi")
 
-    def upsert(self, batch: DataFrame, prefer: Sequence[Column | str] = ()) -> list[str]:
+    def upsert(
+        self, batch: DataFrame, prefer: Sequence[Column | str] = (), withdraw: DataFrame | None = None
+    ) -> list[str]:
         """Add rows, each replacing the stored row of its key whole. Returns the periods touched.
 
-        Of the rows of one key, stored or new, the greatest in ``prefer`` wins, and a new row wins a tie.
+        Of the rows of one key, stored or new, the greatest in ``prefer`` wins, and a new row wins a tie. Stored
+        rows that match a row of ``withdraw`` in all its columns, among them the event time, are deleted first.
         """
         state, key = self._state(), self.spec.key
-        batch = keep_last(batch.to(self._schema), key, prefer or key)
+        batch = keep_last(self._as_stored(batch), key, prefer or key)
         if not state["periods"]:
             return self._commit(state, [], self._by_period(batch))
         batch = materialize(batch)
-        periods = self._periods_of(batch)
+        periods = self._periods_of(batch if withdraw is None else withdraw.union(batch.select(withdraw.columns)))
         if not periods:
             return []
+        stored = self._read_periods(state, periods)
+        if withdraw is not None:
+            stored = stored.join(withdraw, withdraw.columns, "left_anti")
         # One range shuffle brings the rows of a key together and lays the files out by time.
-        stacked = stack(self._read_periods(state, periods), batch).repartitionByRange(*self._file_order())
+        stacked = stack(stored, batch).repartitionByRange(*self._file_order())
         return self._commit(state, periods, keep_last(stacked, key, [*prefer, IS_NEW]).drop(IS_NEW))
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
@@ -112,24 +122,24 @@ class KeyedTable:
         ``scope`` has some or all key columns, among them the event time. ``rows`` lie within it.
         """
         periods = self._periods_of(scope)
-        kept = self.read_periods(periods).join(scope, scope.columns, "left_anti")
-        self.overwrite_periods(periods, kept.unionByName(rows.to(self._schema)))
+        kept = self._read_periods(self._state(), periods).join(scope, scope.columns, "left_anti")
+        self.overwrite_periods(periods, kept.unionByName(self._as_stored(rows)))
 
     def overwrite_periods(self, periods: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole content of ``periods``."""
         if periods:
-            self._commit(self._state(), periods, self._by_period(rows.to(self._schema)))
+            self._commit(self._state(), periods, self._by_period(self._as_stored(rows)))
 
-    def periods(self) -> list[str]:
-        """The periods that hold rows, oldest first, each named by its first day."""
-        return sorted(self._state()["periods"])
+    def periods(self, start: datetime | None = None) -> list[str]:
+        """The periods that hold rows and do not end before ``start``, oldest first, each named by its first day."""
+        return sorted(period for period in self._state()["periods"] if self._overlaps(period, _as_utc(start), None))
 
     def refresh_csv_copy(self) -> list[str]:
         """Copy the periods that changed since the last call to headed CSV. Returns the whole copy's folders."""
         state = self._state()
         stale = [period for period in state["periods"] if period not in state["csv"]]
         if stale:
-            copies = self._write(self._read_periods(state, stale), "csv", CSV_OPTIONS)
+            copies = self._write(self._visible(self._read_periods(state, stale)), "csv", CSV_OPTIONS)
             state = self._save(state, state["periods"], state["csv"] | copies)
         return [(self._folder / state["csv"][period]).path for period in sorted(state["csv"])]
 
@@ -180,9 +190,16 @@ class KeyedTable:
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return small_frame(self.spark, [], self.spec.schema)
+            return small_frame(self.spark, [], self._stored_ddl)
         return self.spark.read.schema(self._schema).parquet(*((self._folder / name).path for name in folders))
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*self._schema.names[len(self._columns) :]) if self.spec.provenance else rows
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        absent = set(self._schema.names[len(self._columns) :]) - set(rows.columns)
+        return rows.withColumns(dict.fromkeys(absent, F.lit(None))).to(self._schema)
+
     def _period(self) -> Column:
         if self.spec.event_time is None:
             return F.lit(_ONLY_PERIOD)
@@ -211,6 +228,15 @@ class KeyedTable:
         return not (ends_early or starts_late)
 
 
+def within(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The rows whose column ``time`` lies within optional inclusive bounds. A bound without a zone is UTC."""
+    if start is not None:
+        rows = rows.where(F.col(time) >= _as_utc(start))
+    if end is not None:
+        rows = rows.where(F.col(time) <= _as_utc(end))
+    return rows
+
+
 def _as_utc(moment: datetime | None) -> datetime | None:
     if moment is None:
         return None

@@ -1,78 +1,30 @@
 """Continuous ingest of weather and pollution polls.
 
 The two sides of a poll, and retries of either, may arrive any time apart, which no watermarked stream join
-allows. Decoded responses are therefore kept in a table, and each batch re-derives the observations that it
-can have changed.
+allows. Each batch is therefore applied to stored responses, as in :mod:`airshed.jobs.polls`.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.jobs.ingest import quarantine
+from airshed.jobs.polls import apply_responses, as_one_table, by_feed
 from airshed.jobs.tables import OBSERVATIONS
-from airshed.operators.assembly import POLL, poll_observations
-from airshed.schema import KEY, MEASURES_SCHEMA
-from airshed.session import materialize, run_together
-from airshed.sources import feeds
 from airshed.sources.keyed_table import TableSpec
 from airshed.streaming.runner import start
 from airshed.workspace import Workspace
 
-DECODED_RESPONSES = TableSpec(
-    name="decoded_responses",
-    description="Every decodable weather and pollution response, superseded ones included",
-    schema=f"feed string, response_id bigint, fetched_at timestamp, {MEASURES_SCHEMA}",
-    key=("feed", "response_id", "fetched_at"),
-    event_time="fetched_at",
-)
-
-_WEATHER, _POLLUTION = "weather_polls", "pollution_polls"
-
 
 def ingest_polls(
-    workspace: Workspace, weather_polls: DataFrame, pollution_polls: DataFrame, interval: str | None = None
+    workspace: Workspace,
+    weather_polls: DataFrame,
+    pollution_polls: DataFrame,
+    target: TableSpec = OBSERVATIONS,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the observation table equal to a batch ingest of all responses seen so far."""
-    responses = weather_polls.withColumn("feed", F.lit(_WEATHER)).unionByName(
-        pollution_polls.withColumn("feed", F.lit(_POLLUTION))
-    )
-    return start(workspace, "polls", responses, partial(apply_responses, workspace), interval)
-
-
-def apply_responses(workspace: Workspace, responses: DataFrame) -> None:
-    """Apply one batch of responses, whose column ``feed`` names the table that each came from."""
-    parsed = {feed: feeds.PARSERS[feed](_of(responses, feed)) for feed in (_WEATHER, _POLLUTION)}
-    arrived = materialize(parsed[_WEATHER].unionByName(parsed[_POLLUTION], allowMissingColumns=True))
-    run_together(
-        workspace.spark,
-        [
-            partial(quarantine, workspace, {feed: _of(arrived, feed) for feed in parsed}),
-            partial(_update_observations, workspace, arrived.where("reason IS NULL")),
-        ],
-    )
-
-
-def _update_observations(workspace: Workspace, decoded: DataFrame) -> None:
-    responses = workspace.table(DECODED_RESPONSES)
-    periods = responses.upsert(decoded)
-
-    # A retry can move a poll to another timestamp. So every timestamp that a touched poll ever reported
-    # is derived afresh, from all the polls that ever reported it.
-    touched = _of(responses.read_periods(periods), _POLLUTION).join(decoded, list(POLL), "left_semi")
-    keys = materialize(touched.select(*KEY).distinct())
-    first, last = keys.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
-    if first is None:
-        return
-    # The bounds let the scan skip the files of older polls by their statistics.
-    in_range = F.col("timestamp").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    reporting = _of(responses.read(), _POLLUTION).where(in_range).join(keys, list(KEY), "left_semi")
-    answers = responses.lookup(materialize(reporting.select(*POLL).distinct()))
-    observations = poll_observations(_of(answers, _WEATHER), _of(answers, _POLLUTION))
-    workspace.table(OBSERVATIONS).replace(keys, observations.join(keys, list(KEY), "left_semi"))
+    """Keep an observation table equal to a batch ingest of all responses seen so far."""
 
+    def apply_batch(batch: DataFrame) -> None:
+        apply_responses(workspace, *by_feed(batch), target)
 
-def _of(responses: DataFrame, feed: str) -> DataFrame:
-    return responses.where(F.col("feed") == feed)
+    name = f"polls-{target.name}-v{target.version}"
+    return start(workspace, name, as_one_table(weather_polls, pollution_polls), apply_batch, interval)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.jobs.features import stored_seeds
+from airshed.functions import clock
+from airshed.jobs.seeds import SEED_SUMMARIES, refresh_seeds
 from airshed.jobs.tables import CURRENT_READINGS
 from airshed.models.bundle import Model
 from airshed.models.forecast import model_forecast, presented
@@ -63,12 +64,15 @@ _FORECAST_STATE = replace(CURRENT_READINGS, name="city_forecasts_state")
 
 
 def maintain_hourly_means(workspace: Workspace, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Recompute the periods that each batch touches. A rewritten reading replaces or withdraws the old one."""
-    state, means = workspace.table(_HOURLY_STATE), workspace.table(HOURLY_MEANS)
+    """Recompute the hours of a city that a batch touches. A rewritten reading replaces or withdraws the old one."""
+    state, means = (workspace.table(spec, period_days=1) for spec in (_HOURLY_STATE, HOURLY_MEANS))
 
     def apply_batch(batch: DataFrame) -> None:
         periods = state.upsert(nan_as_null(batch), prefer=["reading_id"])
-        means.overwrite_periods(periods, hourly_means(real_rows(state.read_periods(periods))))
+        hour = clock.hour_start("timestamp")
+        touched = materialize(batch.select("city", hour.alias("timestamp")).distinct())
+        real = real_rows(state.read_periods(periods)).withColumn("timestamp", hour)
+        means.replace(touched, hourly_means(real.join(touched, list(KEY), "left_semi")))
 
     needed = readings.select("reading_id", *KEY, "pm2_5", "aqi")
     return start(workspace, HOURLY_MEANS.name, needed, apply_batch, interval)
@@ -95,11 +99,11 @@ def maintain_forecasts(
     workspace: Workspace, readings: DataFrame, model: Model, interval: str | None = None
 ) -> StreamingQuery:
     """Replace the forecast of each touched city. A city left without real readings loses its forecast."""
-    state, forecasts = workspace.table(_FORECAST_STATE), workspace.table(CITY_FORECASTS)
+    state, summaries, forecasts = map(workspace.table, (_FORECAST_STATE, SEED_SUMMARIES, CITY_FORECASTS))
 
     def apply_batch(batch: DataFrame) -> None:
         state.upsert(nan_as_null(batch), prefer=["reading_id"])
-        cities = materialize(batch.select("city").distinct())
-        forecasts.replace(cities, presented(model_forecast(stored_seeds(state, cities), [model])))
+        steps = model_forecast(refresh_seeds(state, summaries, batch), [model])
+        forecasts.replace(batch.select("city").distinct(), presented(steps))
 
     return start(workspace, CITY_FORECASTS.name, readings, apply_batch, interval)

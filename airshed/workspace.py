@@ -31,9 +31,10 @@ class Workspace:
         """An empty workspace in the shared checkpoint folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "workspace").path)
 
-    def table(self, spec: TableSpec) -> KeyedTable:
-        """The table of this definition, created if absent."""
-        return KeyedTable.create_if_absent(self._part("tables"), replace(spec, period_days=self.period_days))
+    def table(self, spec: TableSpec, period_days: int | None = None) -> KeyedTable:
+        """The table of this definition, created if absent with the workspace's or the given length of periods."""
+        spec = replace(spec, period_days=period_days or self.period_days)
+        return KeyedTable.create_if_absent(self._part("tables"), spec)
 
     def existing_table(self, name: str, version: int = 1) -> KeyedTable:
         """A table that must exist."""
