@@ -1,11 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from collections import defaultdict
 
 import pytest
 
 from airshed.operators.segments import LONG_SERIES_SETTING
 from airshed.session import build_session
+from airshed.sources.keyed_table import KeyedTable
 from airshed.workspace import Workspace
 from tests.odd_tables import write_odd_tables
 
@@ -30,6 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", returncode=4)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -66,3 +70,16 @@ def long_series_from(spark):
     """A function that makes every series above a number of rows count as long, for the rest of the test."""
     yield lambda rows: spark.conf.set(LONG_SERIES_SETTING, rows)
     spark.conf.unset(LONG_SERIES_SETTING)
+
+
+@pytest.fixture
+def periods_read(monkeypatch):
+    """The periods that are opened during the test, by the name of their table."""
+    opened, read = defaultdict(set), KeyedTable._read
+
+    def recorded(table, folders):
+        opened[table.spec.name].update(folder.rpartition("=")[2] for folder in folders)
+        return read(table, folders)
+
+    monkeypatch.setattr(KeyedTable, "_read", recorded)
+    return opened

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from airshed.cli import main
+from airshed.jobs.serving import save_copy
+from airshed.models.bundle import SavedModels
 from airshed.models.registry import Registry
 from tests.support import values
 
@@ -34,8 +36,11 @@ def test_validation_needs_series_longer_than_its_horizon(run, workspace, small_t
     assert run(f"load --data {small_tables}") == 0
     assert run("validate") == 0
     assert values(workspace.read_report("skill_ahead"), "method", "horizon", "method") == ["last_value", "model"] * 2
+    assert run("forecast-cities") == 1
     assert run("train-cities") == 0
     assert set(values(workspace.read_report("city_models"), "kind", "model")) == {"linear"}
+    assert run("forecast-cities") == 0
+    assert "model" in values(workspace.read_report("city_forecasts"), "method")
 
 
 def test_a_query_is_published_under_its_name(run, workspace, small_tables):
@@ -46,3 +51,38 @@ def test_a_query_is_published_under_its_name(run, workspace, small_tables):
 @pytest.mark.parametrize("command", ["ingest --data /no/such/folder", "merge", "train", "dashboard", "show nothing"])
 def test_a_failed_job_exits_with_status_one(run, command):
     assert run(command) == 1
+
+
+def test_jobs_write_and_read_a_chosen_table_and_range(run, workspace, small_tables, periods_read):
+    assert run(f"load --data {small_tables} --table archive --version 2") == 0
+    assert run(f"backfill --data {small_tables} --table feeds") == 0
+    backfilled = workspace.existing_table("feeds").read().count()
+    assert run(f"ingest --data {small_tables} --table feeds") == 0
+    assert workspace.existing_table("feeds").read().count() > backfilled > 0
+    assert [run("show observations"), run("train --table archive"), run("show archive --version 2")] == [1, 1, 0]
+
+    periods_read.clear()
+    chosen = "--table archive --version 2 --start 2025-02-06 --end 2025-02-19T12:00"
+    assert run(f"train --learners ridge --name february {chosen}") == 0
+    assert periods_read["archive"] == {"2025-02-06", "2025-02-13"}
+    assert Registry(workspace).fetch("february")["training_days"] == 13
+    assert run("train --table archive --version 2 --start 2090-01-01") == 1
+
+
+def test_serving_follows_the_registry(run, spark, workspace, small_tables):
+    def served(options):
+        assert run(f"evaluate {options}") == 0
+        return set(values(workspace.read_report("evaluation_residuals"), "model"))
+
+    saved = SavedModels.read(spark, small_tables)
+    first, second, unregistered, *_ = values(saved.bundles, "model", "rmse")
+    assert run(f"ingest --data {small_tables}") == 0
+    assert run("forecast --report-date 2025-03-01") == 1
+    for model in (first, second, first):
+        assert run(f"register {small_tables} --model {model}") == 0
+    save_copy(workspace, saved, unregistered)
+
+    assert (served(""), served("--model-version 1")) == ({second}, {first})
+    assert values(Registry(workspace).entries(), "model", "version") == [first, second]
+    for command in ("forecast --report-date 2025-03-01", "dashboard", f"stream forecasts --data {small_tables}"):
+        assert (run(f"{command} --model-version 3"), run(f"{command} --name unknown")) == (1, 1)

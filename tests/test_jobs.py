@@ -1,14 +1,16 @@
 """Batch jobs: what they keep, what they report, and that they can be repeated."""
 
 import random
+from functools import partial
 
 import pytest
 
 from airshed.errors import NoData, NotFound
-from airshed.jobs import chain, dashboard, history, ingest, training
-from airshed.jobs.features import refresh_features, stored_seeds
+from airshed.jobs import chain, dashboard, history, ingest, polls, training
+from airshed.jobs.features import refresh_features
+from airshed.jobs.seeds import SEED_SUMMARIES, refresh_seeds
 from airshed.jobs.tables import CURRENT_READINGS, QUARANTINE
-from airshed.models.bundle import SavedModels
+from airshed.models import learners
 from airshed.models.registry import WINNER_SCHEMA, Registry
 from airshed.operators.features import forecast_seeds, serving_features
 from airshed.operators.observations import current_readings, real_series
@@ -29,7 +31,7 @@ def test_ingest_can_be_repeated_and_reports_what_it_skips(spark, workspace):
     weather_polls = responses(spark, [weather(0), None], fetched=[0, 1])
     pollution_polls = responses(spark, [pollution(0, 3), pollution(1, 4)], fetched=[0, 1])
     for _ in range(2):
-        table = ingest.ingest_polls(workspace, weather_polls, pollution_polls)
+        table = polls.ingest_polls(workspace, weather_polls, pollution_polls)
     assert values(table.read(), "aqi") == [3]
     assert values(workspace.table(QUARANTINE).read(), "reason", "response_id") == ["no_body"]
     assert values(workspace.read_report("incomplete_polls"), "missing", "fetched_at") == ["weather"]
@@ -92,7 +94,7 @@ def test_a_refresh_rewrites_no_period_before_the_change(spark, workspace):
 def test_stored_seeds_go_back_only_for_the_cities_that_need_it(spark, workspace, odd_tables):
     log, table = read_input(spark, odd_tables, "readings"), workspace.table(CURRENT_READINGS)
     table.upsert(current_readings(log))
-    seeds, expected = stored_seeds(table, log.select("city").distinct()), forecast_seeds(real_series(log))
+    seeds, expected = refresh_seeds(table, workspace.table(SEED_SUMMARIES), log), forecast_seeds(real_series(log))
     assert_same_rows(seeds.drop("n_rows", "history"), expected.drop("n_rows", "history"))
     used, stored = (frame(side).set_index("city")["n_rows"] for side in (seeds, expected))
     assert used["Alpha"] < stored["Alpha"] / 3
@@ -109,6 +111,17 @@ def test_the_files_of_old_versions_are_not_offered_for_removal(spark, workspace)
     assert registry.load(first).name == "ridge"
 
 
+def test_a_run_is_recognised_by_its_rows_and_settings(spark, workspace, monkeypatch):
+    def version_after(indices):
+        observations = real_series(readings(spark, hourly(indices)))
+        return training.train_and_select(workspace, observations, "a test", ["ridge"]).entry["version"]
+
+    indices = [1.0 + hour * hour % 5 for hour in range(80)]
+    assert [version_after(indices), version_after(sorted(indices)), version_after(indices)] == [1, 2, 1]
+    monkeypatch.setitem(learners.LEARNERS, "ridge", partial(learners.LEARNERS["ridge"], regParam=0.5))
+    assert version_after(indices) == 3
+
+
 def test_the_registry_continues_its_versions_and_skips_known_runs(spark, workspace):
     def winners(*run_ids):
         run = {"name": "n", "model": "m", "duration_days": 9}
@@ -149,15 +162,6 @@ def test_the_dashboard_falls_back_to_the_daily_cycle_without_a_model(spark, work
     assert values(workspace.read_report("dashboard_status"), "color") == ["#ff7e00"]
 
 
-def test_the_dashboard_shows_importances_for_a_model_too_large_to_attribute(
-    spark, workspace, small_tables, monkeypatch
-):
-    monkeypatch.setattr(dashboard, "MAX_ATTRIBUTED_NODES", 10)
-    saved = SavedModels.read(spark, small_tables).ensembles()
-    dashboard.refresh_dashboard(workspace, readings(spark, hourly([2.0, 3.0])), saved)
-    assert values(workspace.read_report("dashboard_top_features"), "basis", "rank") == ["gain"] * 15
-
-
 def test_the_whole_chain_forecasts_from_the_merged_rows(spark, small_tables):
     seeds = f"""
         WITH live AS (
@@ -178,7 +182,7 @@ def test_the_whole_chain_forecasts_from_the_merged_rows(spark, small_tables):
     assert result["model"].nunique() == 1
 
 
-def test_a_chain_that_stopped_after_training_finishes_without_duplicates(spark, workspace, odd_tables, monkeypatch):
+def test_a_chain_that_stopped_after_training_finishes_with_its_own_model(spark, workspace, odd_tables, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(Registry, "load", stop)
         with pytest.raises(OSError, match="stopped"):
@@ -186,8 +190,10 @@ def test_a_chain_that_stopped_after_training_finishes_without_duplicates(spark,
     with pytest.raises(NotFound):
         workspace.read_report("forecast")
     before = history.live_observations(workspace)
+    training.train_and_select(workspace, real_series(read_input(spark, odd_tables, "readings")), "a test", ["lasso"])
 
     forecast = chain.feeds_to_forecast(workspace, odd_tables, ["ridge"])
     assert set(values(forecast.groupBy("city").count(), "count", "city")) == {72}
-    assert values(Registry(workspace).entries(), "version", "version") == [1]
+    assert set(values(forecast, "model")) == {"ridge"}
+    assert values(Registry(workspace).entries(), "model", "version") == ["ridge", "lasso"]
     assert_same_rows(history.live_observations(workspace), before)

@@ -36,6 +36,7 @@ def test_query_matches_sql(spark, request, tables, name):
         "outlier_readings",
         "corr_matrix",
         "current_status",
+        "alert_episodes",
     ],
 )
 def test_cutting_long_series_changes_no_result(spark, small_tables, long_series_from, name):
@@ -69,7 +70,9 @@ def test_results_survive_the_loss_of_all_that_executors_hold(spark, odd_tables,
     assert_same_rows(result, run_sql(statement(name), odd_tables))
 
 
-@pytest.mark.parametrize("name", ["exploration_report", "standard_scale", "hourly_ingest", "stream_trailing_kpis"])
+@pytest.mark.parametrize(
+    "name", ["exploration_report", "standard_scale", "hourly_ingest", "stream_trailing_kpis", "collection_outages"]
+)
 def test_empty_tables_are_no_error(spark, tmp_path, name):
     for input_name in INPUT_SCHEMAS:
         pq.write_table(table(spark, input_name, []).toArrow(), tmp_path / f"{input_name}.parquet")

@@ -9,7 +9,7 @@ import pytest
 
 from airshed.errors import ModelTooLarge, NotFound
 from airshed.functions.scales import CATEGORIES
-from airshed.models import bundle
+from airshed.models import bundle, explain
 from airshed.models.bundle import SavedModels
 from airshed.models.shapley import expected_output, shapley_values
 from airshed.plans import evaluation, outlook, streams
@@ -101,10 +101,12 @@ def test_loading_reports_unknown_and_oversized_models(spark, tables, monkeypatch
         saved.load("missing")
     monkeypatch.setattr(bundle, "MAX_NODES", 10)
     with pytest.raises(ModelTooLarge):
-        saved.load_all()
+        saved.ensembles().load()
 
 
-def test_batch_predict(spark, tables, models, serving):
+@pytest.mark.parametrize("group_nodes", [bundle.GROUP_NODES, 10])
+def test_batch_predict(spark, tables, models, serving, monkeypatch, group_nodes):
+    monkeypatch.setattr(bundle, "GROUP_NODES", group_nodes)
     rows = serving.to_dict("records")
     expected = [
         (name, row["city"], row["timestamp"], row["aqi"], model.predict(row))
@@ -150,6 +152,28 @@ def test_attributions_add_up_to_the_prediction_and_rank_the_features(spark, tabl
     assert_same_rows(evaluation.shap_importance(spark, tables), means.query("rank <= 15"))
 
 
+def test_attributions_are_the_same_in_blocks_of_trees(spark, small_tables, monkeypatch):
+    whole = frame(evaluation.tree_shap(spark, small_tables))
+    monkeypatch.setattr(explain, "BLOCK_NODES", 300)
+    assert_same_rows(evaluation.tree_shap(spark, small_tables), whole)
+
+
+def test_the_registry_serves_each_version_and_by_default_the_highest(spark, tables, models, serving):
+    names = sorted(models)
+    requests = [("network", True, version) for version in range(1, len(names) + 1)]
+    requests += [("network", False, len(names)), ("standby", True, 1), ("standby", False, 1)]
+    expected = [
+        (*request, names[request[2] - 1], seed["city"], step, seed["timestamp"] + timedelta(hours=step), index)
+        for request in requests
+        for seed in newest(serving)
+        for step, index in enumerate(models[names[request[2] - 1]].forecast(seed), start=1)
+    ]
+    expected = pd.DataFrame(expected, columns="name pinned version model city step timestamp aqi".split())
+    bands = np.searchsorted([50, 100, 150, 200, 300], to_epa(expected["aqi"]).round(1))
+    expected["category"] = [CATEGORIES[band].category for band in bands]
+    assert_same_rows(outlook.registry_serving(spark, tables), expected)
+
+
 def test_recursive_forecast(spark, tables, expected_forecast):
     assert_same_rows(outlook.recursive_forecast(spark, tables), expected_forecast)
 

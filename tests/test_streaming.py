@@ -78,6 +78,17 @@ def test_hourly_means_survive_a_failed_batch_and_repair_old_hours(spark, workspa
     assert (row["timestamp"], row["n_readings"], row["aqi"]) == (at(0), 2, 2.5)
 
 
+def test_a_late_reading_repairs_its_hour_and_opens_only_its_day(spark, workspace, land, periods_read):
+    first = readings(spark, hourly([1.0] * 72) + hourly([2.0] * 72, "Beta"))
+    streams.maintain_hourly_means(workspace, land("readings", first)).awaitTermination()
+    periods_read.clear()
+    late = readings(spark, [{"hour": 30.5, "aqi": 4.0}], first_id=500)
+    streams.maintain_hourly_means(workspace, land("readings", late)).awaitTermination()
+    assert set.union(*periods_read.values()) == {"2025-01-07"}
+    means = values(workspace.table(streams.HOURLY_MEANS).read(), "aqi", "city", "timestamp")
+    assert means == [1] * 30 + [2.5] + [1] * 41 + [2] * 72
+
+
 def test_alerts_keep_their_state_and_ignore_older_readings(spark, workspace, land):
     deliveries = [
         [{"hour": 5, "aqi": 4.0}, {"city": "Beta", "hour": 5, "aqi": 1.0}],

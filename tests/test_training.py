@@ -6,19 +6,25 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from airshed.errors import NoData, NotFound
+from airshed.jobs.serving import city_forecasts, load_city_models
+from airshed.jobs.training import train_city_models
 from airshed.models import learners, per_city, sequence, store
 from airshed.models.lstm import Lstm
 from airshed.models.predict import predict
+from airshed.operators.features import forecast_seeds
 from airshed.operators.observations import real_series
 from airshed.plans import training
 from airshed.plans.features_sql import DESIGN_MATRIX, SERVING_FEATURES
-from airshed.plans.outlook_sql import RECENT_READINGS
+from airshed.plans.outlook_sql import BASELINE_FORECAST, RECENT_READINGS
 from airshed.schema import MODEL_FEATURES
 from airshed.sources.folders import Location
+from airshed.sources.inputs import read_input
+from tests.brute_force import PlainModel
 from tests.support import assert_same_rows, at, frame, hourly, readings, records, rmse, run_sql
 
 
@@ -44,13 +50,33 @@ def mean_rmse(train, held_out):
 
 
 @pytest.mark.parametrize(
-    "query", [training.fit_random_forest, training.fit_boosted_deep, training.fit_boosted_leaf_capped]
+    ("learner", "depth", "settings"),
+    [
+        ("random_forest", 15, {"minInstancesPerNode": 2, "featureSubsetStrategy": "all"}),
+        ("boosted_deep", 6, {"stepSize": 0.1, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}),
+        ("boosted_leaf_capped", 5, {"stepSize": 0.1, "subsamplingRate": 1.0, "featureSubsetStrategy": "0.8"}),
+    ],
 )
-def test_ensembles_halve_the_error_of_the_mean(spark, tables, held_out, mean_rmse, query):
-    result = frame(query(spark, tables))
+def test_ensembles_have_their_settings_and_halve_the_error_of_the_mean(
+    spark, tables, train, held_out, mean_rmse, monkeypatch, learner, depth, settings
+):
+    def remembered(*arguments, fit=learners.fit):
+        fits.append(fit(*arguments))
+        return fits[-1]
+
+    fits = []
+    monkeypatch.setattr(learners, "fit", remembered)
+    result = frame(getattr(training, f"fit_{learner}")(spark, tables))
     assert_same_rows(result.drop(columns="prediction"), held_out[["city", "timestamp", "aqi"]])
     assert rmse(result["aqi"] - result["prediction"]) <= mean_rmse / 2
 
+    model = fits[0].models[learner]
+    assert (len(model.trees), model.getMaxDepth(), fits[0].scaler.n_rows) == (100, depth, len(train))
+    assert min(depth, 7) <= max(tree.depth for tree in model.trees) <= depth
+    assert {name: model.getOrDefault(name) for name in settings} == settings
+    if learner == "random_forest":
+        assert result["prediction"].between(train["aqi"].min() - 1e-9, train["aqi"].max() + 1e-9).all()
+
 
 def test_linear_models_halve_the_error_of_the_mean(spark, tables, held_out, mean_rmse):
     result = dict(list(frame(training.fit_linear(spark, tables)).groupby("model")))
@@ -167,6 +193,56 @@ def test_city_models_equal_a_ridge_fit_on_each_city_alone(spark, tables, train,
     assert expected.query("n_train >= 100").eval("rmse < baseline_rmse").mean() >= 0.8
 
 
+def test_each_city_is_forecast_by_its_own_reloaded_model(spark, workspace, tables, design):
+    train_city_models(workspace, spark.createDataFrame(design))
+    bundles = workspace.read_report("city_models")
+    seeds = forecast_seeds(real_series(read_input(spark, tables, "readings")))
+    plain = {bundle["model"]: PlainModel(bundle, []) for bundle in records(bundles)}
+    newest = frame(run_sql(SERVING_FEATURES, tables)).sort_values("timestamp").groupby("city").tail(1)
+    expected = [
+        (seed["city"], step, index)
+        for seed in newest[newest["city"].isin(plain)].to_dict("records")
+        for step, index in enumerate(plain[seed["city"]].forecast(seed), start=1)
+    ]
+    arrays = ("feature_names", "scaler_mean", "scaler_scale", "coefficients")
+    reordered = per_city.from_bundles(bundles.withColumns({name: F.reverse(name) for name in arrays}))
+    for models in (load_city_models(workspace), reordered):
+        steps = city_forecasts(seeds, models).where("method = 'model'").select("city", "step", "aqi")
+        assert_same_rows(steps, pd.DataFrame(expected, columns=steps.columns), tolerance=1e-6)
+
+    with pytest.raises(PySparkException, match="does not match its features"):
+        city_forecasts(seeds, per_city.from_bundles(bundles.withColumn("coefficients", F.slice("coefficients", 1, 3))))
+
+
+def test_cities_without_a_model_are_served_by_the_daily_cycle(spark, tables, train):
+    result, cycle = frame(training.per_city_serving(spark, tables)), frame(run_sql(BASELINE_FORECAST, tables))
+    assert_same_rows(result[["city", "step", "timestamp"]], cycle[["city", "step", "timestamp"]])
+    assert all(result["n_train"] == result["city"].map(train["city"].value_counts()).fillna(0))
+    modelled, cyclic = result.query("n_train > 0"), result.query("n_train == 0")
+    assert set(modelled["method"]) == {"model"}
+    assert modelled["aqi"].between(1, 5).all()
+    assert all((modelled["rmse"] - modelled["reloaded_rmse"]).abs() < 1e-9)
+    assert all((cyclic["method"] == "baseline") & cyclic["rmse"].isna() & cyclic["reloaded_rmse"].isna())
+    columns = ["city", "step", "aqi"]
+    assert_same_rows(cyclic[columns], cycle.loc[cycle["city"].isin(cyclic["city"]), columns])
+
+
+def test_a_model_trained_on_a_range_sees_nothing_else_and_holds_on_a_later_one(spark, small_tables):
+    def design_within(condition):
+        ranged = f"WITH readings AS (FROM main.readings WHERE timestamp {condition}) FROM ({DESIGN_MATRIX})"
+        return frame(run_sql(ranged, small_tables))
+
+    early = design_within("BETWEEN '{}' AND '{}'".format(*training.TRAINING_RANGE))
+    periods = {"holdout": early.query("split == 'test'"), "later": design_within(f">= '{training.LATER_START}'")}
+    labels, result = early.query("split == 'train'")["aqi"], frame(training.time_range_training(spark, small_tables))
+    assert (set(result["n_train"]), result["model"].nunique()) == ({len(labels)}, 1)
+    np.testing.assert_allclose(result["train_mean"], labels.mean())
+    for period, expected in periods.items():
+        rows = result[result["period"] == period]
+        assert_same_rows(rows[["city", "timestamp", "aqi"]], expected[["city", "timestamp", "aqi"]])
+        assert rmse(rows["aqi"] - rows["prediction"]) <= rmse(rows["aqi"] - labels.mean()) / 2
+
+
 def test_the_lstm_gradient_matches_finite_differences():
     network, random = Lstm(inputs=2, hidden=3, outputs=4), np.random.default_rng(0)
     weights = random.normal(size=len(network.initial_weights(0)))
