@@ -24,7 +24,9 @@ FRAGMENT_BITS = 2
 SIGNATURE_WORDS = 8
 
 
-def similarity_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def similarity_components(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Words are separated by ASCII white space, with A to Z lower-cased. Two documents link if their sets of shingles
@@ -52,7 +54,9 @@ def similarity_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, t
         return lasting_table(linked.select(alone.columns).union(alone).toDF("doc_id", "n_shingles", "component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """The row with the smallest id of each of the :func:`similarity_components`, with all its columns.
 
     Of rows that share an id, one stays at most. Of rows without id, one stays for each text.

@@ -8,8 +8,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from airshed.llm.arrays import text_slices, to_bytes
 from airshed.llm.license_expressions import RESTRICTIONS, evaluate, to_postfix
@@ -51,8 +51,10 @@ SLICE_BYTES = 4 << 20
 
 _TAG_PHRASE = "spdx license identifier"
 _TAG = re.compile(rb"(?<![a-z0-9\x80-\xff])spdx-license-identifier[ \t]*:")
-_NOTICES_TYPE = "array<struct<word: long, phrase: string, label: string>>"
-_TAGS_TYPE = "array<struct<postfix: string, labels: array<string>, restriction: double>>"
+_SCAN_SCHEMA = (
+    "doc_id long, n_words long, notices array<struct<word: long, phrase: string, label: string>>, "
+    "tags array<struct<postfix: string, labels: array<string>, restriction: double>>"
+)
 
 
 def scan_licenses(
@@ -71,21 +73,20 @@ def scan_licenses(
     passed through.
     """
     phrases, restrictions = dict(notices), dict(restrictions)
-    types = [to_arrow_type(DataType.fromDDL(ddl)) for ddl in ("long", _NOTICES_TYPE, _TAGS_TYPE)]
+    schema = to_arrow_schema(StructType.fromDDL(_SCAN_SCHEMA))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton({**phrases, _TAG_PHRASE: None})
         for batch in text_slices(batches, SLICE_BYTES):
             columns = zip(*(_scan_text(text, automaton, restrictions) for text in to_bytes(batch["text"])))
-            yield pa.record_batch([batch["doc_id"], *map(pa.array, columns, types)], ["doc_id", "n_words", "notices", "tags"])
+            yield pa.record_batch([batch["doc_id"], *map(pa.array, columns, schema.types[1:])], schema=schema)
 
     def restriction_of(label: Column) -> Column:
         table = F.map_from_arrays(F.lit(list(restrictions)), F.lit(list(restrictions.values())))
         return F.coalesce(F.try_element_at(table.cast("map<string, double>"), label), F.lit(1.0))
 
-    schema = f"doc_id long, n_words long, notices {_NOTICES_TYPE}, tags {_TAGS_TYPE}"
     by_notices = F.array_max(F.transform("notices.label", restriction_of))
-    return docs.select("doc_id", "text").mapInArrow(scan, schema).withColumns(
+    return docs.select("doc_id", "text").mapInArrow(scan, _SCAN_SCHEMA).withColumns(
         {
             "labels": F.sort_array(F.array_union("notices.label", F.flatten("tags.labels"))),
             "score": F.coalesce(F.array_max("tags.restriction"), by_notices, F.lit(0.0)),
@@ -106,7 +107,9 @@ def _searchable(text: bytes) -> str:
     return spaced_words(text, LETTERS_AND_DIGITS).decode("latin-1")
 
 
-def _scan_text(text: bytes, automaton: ahocorasick.Automaton, restrictions: Mapping[str, float]) -> tuple[int, list, list]:
+def _scan_text(
+    text: bytes, automaton: ahocorasick.Automaton, restrictions: Mapping[str, float]
+) -> tuple[int, list[tuple], list[tuple]]:
     words = _searchable(text)
     notices, tagged, spaces, counted = [], False, 0, 0
     for end, (own_spaces, phrase, label) in automaton.iter(words):

@@ -98,8 +98,8 @@ def _align(pairs: DataFrame, sections: DataFrame, min_block_bytes: int) -> DataF
                 removed.append([position for block in long_enough for position in block])
             yield batch.select(["section", "partner"]).append_column("removed", pa.array(removed, pa.list_(pa.int32())))
 
-    partners = sections.toDF("partner", "partner_lines")
-    both = spread_join(pairs.join(sections, "section"), partners, ["partner"], "section", pairs.groupBy("partner").count())
+    partners, sizes = sections.toDF("partner", "partner_lines"), pairs.groupBy("partner").count()
+    both = spread_join(pairs.join(sections, "section"), partners, ["partner"], "section", sizes)
     section = sections.schema["section"].dataType.simpleString()
     return both.mapInArrow(align, f"section {section}, partner {section}, removed array<int>")
 

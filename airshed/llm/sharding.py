@@ -57,8 +57,8 @@ def shard_of(key: Column, tree: Node) -> Column:
     children = [child for child in tree.children if child.weight > 0]
     if not children or len({child.name for child in children}) < len(children):
         raise ValueError(f"the children of {tree.name} need distinct names and some weight")
-    straws = [F.struct(_straw(key, child).alias("straw"), F.lit(at).alias("child")) for at, child in enumerate(children)]
-    winner = F.array_max(F.array(*straws))["child"]
+    straws = [F.struct(_straw(key, child).alias("straw"), F.lit(at).alias("at")) for at, child in enumerate(children)]
+    winner = F.array_max(F.array(*straws))["at"]
     if not any(child.children for child in children):
         return F.get(F.array(*(shard_of(key, child) for child in children)), winner)
     descents = [F.when(winner == at, shard_of(key, child)) for at, child in enumerate(children[:-1])]

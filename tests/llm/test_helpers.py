@@ -70,4 +70,5 @@ def test_components_of_a_path_a_star_and_a_random_graph(spark, store):
     links = [*zip(path, path[1:]), *((5_000, leaf) for leaf in range(1_000, 1_400)), (7, 7), (1, 2), (2, 1)]
     links += [(dice.randrange(-200, -100), dice.randrange(-100, -1)) for _ in range(90)]
     roots = component_roots(documents(spark, links, "a long, b long").select("a", "b"), store)
-    assert bag(roots, "node", "parent") == {pair: 1 for pair in brute_force.components(links).items() if len(set(pair)) > 1}
+    expected = {(node, root): 1 for node, root in brute_force.components(links).items() if node != root}
+    assert bag(roots, "node", "parent") == expected

@@ -44,7 +44,7 @@ def test_a_large_group_of_near_copies_needs_few_comparisons_per_document(spark,
 
 def test_thresholds_chains_and_odd_rows(spark):
     words, chain, long = prose(3, 12).split(), prose(4, 200).split(), prose(5, 40_000)
-    texts = [" ".join(words[:8]), " ".join(words[:7]), " ".join(words[:6]), None, "", " \n", " \n", "A b", "a\tB", "a b c"]
+    texts = [*(" ".join(words[:size]) for size in (8, 7, 6)), None, "", " \n", " \n", "A b", "a\tB", "a b c"]
     texts += ["É", "é", "x " * 50, "x " * 6, long, edited(long, 1, 500), edited(long, 2, 3_000)]
     texts += [" ".join(chain[start : start + 100]) for start in (40, 0, 20, 10, 30, 100)]
     docs = list(enumerate(texts))

@@ -64,7 +64,7 @@ def test_every_token_is_placed_once_whatever_the_partitioning(spark):
 
 def test_counting_by_fragments_equals_encoding_whole_texts(spark, tokenizer):
     dice = random.Random(4)
-    parts = ["a", "Z", "'s", "'ll", "'", " ", "  ", "\n", "\t", ".", "!?", "7", "é", "\xa0", "語", "\x1f", "<|endoftext|>"]
+    parts = [*"aZ' \n\t.7é\xa0語\x1f", "'s", "'ll", "  ", "!?", "<|endoftext|>"]
     texts = [None, "", prose(1, 50_000), *("".join(dice.choices(parts, k=30)) for _ in range(500))]
     docs = documents(spark, enumerate(texts))
     whole = tokenizer.encode(docs).selectExpr("doc_id", "size(tokens) AS n_tokens")
@@ -81,7 +81,7 @@ def test_sequences_hold_exactly_the_documents_tokens(spark, tokenizer):
         content = [token for token in sequence["tokens"] if token >= 0]
         for doc_id, start, stop in zip(sequence["doc_ids"], sequence["starts"], [*sequence["starts"][1:], None]):
             pieces[doc_id, *content[start:stop]] += 1
-    cut = ((doc["doc_id"], *doc["tokens"][at : at + 32]) for doc in records(tokens) for at in range(0, len(doc["tokens"]), 32))
+    cut = ((doc_id, *own[at : at + 32]) for doc_id, own in tokens.collect() for at in range(0, len(own), 32))
     assert pieces == Counter(cut)
 
 

@@ -14,7 +14,7 @@ def test_groups_equal_those_of_whole_texts(spark):
     long, digit = prose(1, 30_000), "x" * FIRST_DIGIT_BYTES
     texts = [None, "", " ", "Été", "éTé", "ÉTé", long, long, long + "a", long + "b", long[:-1] + "!"]
     texts += [digit, digit.upper(), digit + "a", digit + "b", digit[1:] + "é", digit[1:] + "è", *["hot"] * 600]
-    rows = [*enumerate(texts), (None, "hot"), (None, "no id"), (None, "no id"), (900, "twice"), (900, "twice"), (900, "own")]
+    rows = [*enumerate(texts), (None, "hot"), *[(None, "no id"), (900, "twice")] * 2, (900, "own")]
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[lowered(text)].append(doc_id)

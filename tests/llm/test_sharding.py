@@ -17,13 +17,14 @@ N_KEYS = 60_000
 
 
 def moves(spark, before: Node, after: Node) -> Counter:
-    keys = spark.range(N_KEYS).select(shard_of(F.col("id"), before).alias("old"), shard_of(F.col("id"), after).alias("new"))
+    keys = spark.range(N_KEYS).select(shard_of(F.col("id"), before), shard_of(F.col("id"), after)).toDF("old", "new")
     return Counter({(old, new): size for old, new, size in keys.groupBy("old", "new").count().collect()})
 
 
 def tree(first_rack: float = 1.0) -> Node:
     racks = [Node("r0", first_rack, [Node(0), Node(1, weight=3)]), Node("r1", children=[Node(2)])]
-    return Node("root", children=[Node("west", 2, racks), Node("east", 1, [Node("r2", 1, [Node(3), Node(4, weight=0)])])])
+    draining = Node("r2", children=[Node(3), Node(4, weight=0)])
+    return Node("root", children=[Node("west", 2, racks), Node("east", 1, [draining])])
 
 
 def test_shares_follow_the_weights_along_each_path(spark):

@@ -36,7 +36,8 @@ def test_common_prefixes_equal_those_of_the_sorted_rotations(unit, repeats, tail
     order = suffix_order(data, limit)
     heads = [(text * (limit + 1))[start : start + limit] for start in order]
     assert heads == sorted(heads)
-    assert common_prefixes(data[order - 1], limit).tolist() == [0, *(len(commonprefix(p)) for p in zip(heads, heads[1:]))]
+    expected = [0, *(len(commonprefix(pair)) for pair in zip(heads, heads[1:]))]
+    assert common_prefixes(data[order - 1], limit).tolist() == expected
 
 
 @settings(deadline=None)

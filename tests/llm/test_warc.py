@@ -70,7 +70,8 @@ def test_a_written_record_follows_the_standard(spark, tmp_path):
 def test_foreign_archives_give_chunks_with_running_digests_that_can_be_written_again(spark, tmp_path):
     payloads = [bytes(range(256)) * 3, b"", b"a" * 200]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "plain.warc").write_bytes(record(0, payloads[0], "Note: one\r\n two\r\n") + record(1, payloads[1]))
+    folded = "Note: one\r\n two\r\n"
+    (tmp_path / "in" / "plain.warc").write_bytes(record(0, payloads[0], folded) + record(1, payloads[1]))
     (tmp_path / "in" / "packed.warc.gz").write_bytes(gzip.compress(record(2, payloads[2])))
     chunks = warc.read_chunks(warc.list_archives(spark, str(tmp_path / "in")), chunk_bytes=100)
     rows = records(chunks, "record_id", "chunk_no")
