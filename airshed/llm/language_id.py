@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 SAMPLE_ROWS = 256
 PASSAGE_CHARS = 512
 MIN_SCORE = 0.6
+MIN_MARGIN = 0.05
 MAX_MODEL_BYTES = 512 << 20
 SLICE_BYTES = 4 << 20
 
@@ -82,8 +83,8 @@ class LanguageIdentifier:
 
         ``score`` is the share of bytes that continue a match in the winning language: about 0.85 for its prose,
         0.5 for random letters and 0 for another script. ``margin`` is how far the winner's entropy lies below the
-        next one's, as a share of that. A tie goes to the first label in sort order. The language is ``und``, with
-        zeros, for a text that is null or has no letter, and for all texts if nothing was learned.
+        next one's, as a share of that, and 1 without a rival. A tie goes to the first label in sort order. The
+        language is ``und``, with zeros, for a text that is null or has no letter, and for all if nothing was learned.
         """
 
         def judge(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -94,12 +95,18 @@ class LanguageIdentifier:
         lettered = F.when(_has_letter(text), text)
         return F.arrow_udf(judge, "lang string, score double, margin double")(lettered)
 
-    def keep_recognised(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows whose text has letters and reaches ``min_score``. If nothing was learned, letters are enough."""
+    def keep_recognised(
+        self, docs: DataFrame, min_score: float = MIN_SCORE, min_margin: float = MIN_MARGIN
+    ) -> DataFrame:
+        """The rows whose text resembles a language, and that one clearly more than the next.
+
+        If nothing was learned, it is enough that a text has letters.
+        """
         if not self.languages:
             return docs.where(_has_letter(F.col("text")))
         verdict = self.identify(F.col("text"))
-        return docs.where((verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score))
+        is_clear = (verdict["score"] >= min_score) & (verdict["margin"] >= min_margin)
+        return docs.where((verdict["lang"] != UNDETERMINED) & is_clear)
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         labels = np.full(len(texts), UNDETERMINED, object)
@@ -112,7 +119,7 @@ class LanguageIdentifier:
             winner, lowest = entropy.argmin(axis=0), np.sort(entropy, axis=0)[:2]
             labels[known] = np.array(self.languages, object)[winner]
             scores[known] = 1 - phrases[winner, np.arange(len(winner))] / [len(text) for text in normalised]
-            margins[known] = 1 - lowest[0] / lowest[-1]
+            margins[known] = 1 - lowest[0] / lowest[1] if len(lowest) > 1 else 1
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), scores, margins], fields=list(_VERDICT))
 
 

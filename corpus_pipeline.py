@@ -19,7 +19,7 @@ from airshed.llm.tokens import Tokenizer
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled rows, and drop the texts that resemble none of them.
+    """Learn the languages of the labelled rows, and drop the texts that are not clearly in one of them.
 
     Null texts and those without letters go too. A row is judged by its text alone, also if it has no label or id.
     """
