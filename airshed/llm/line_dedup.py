@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.arrays import offsets
 from airshed.llm.patience import common_blocks
-from airshed.llm.tables import lasting_table, spread_join, text_version, working_tables
+from airshed.llm.tables import lasting_table, lookup_join, spread_join, text_version, working_tables
 
 MIN_BLOCK_BYTES = 20
 
@@ -23,7 +23,7 @@ def remove_repeated_blocks(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYT
     Every row and every other column stays. A text that loses all its lines becomes empty; null stays null.
     """
     rows = docs.select("doc_id", text_version(), F.struct("*").alias("row"))
-    joined = rows.join(repeated_lines(docs, min_block_bytes), ["doc_id", "version"], "left")
+    joined = lookup_join(rows, repeated_lines(docs, min_block_bytes), ["doc_id", "version"], "left")
     lines = joined.withColumn("lines", F.when(F.isnotnull("removed"), F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
@@ -52,7 +52,7 @@ def repeated_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -> D
         )
         shared = store(holders.where("partner.doc_id < last").drop("last"))
         candidates = store(
-            spread_join(postings, shared, ["hash", "size"], "section", sizes=shared)
+            lookup_join(postings, shared, ["hash", "size"], spread_by="section")
             .where("partner.doc_id < section.doc_id")
             .groupBy("section", "partner")
             .agg(F.min("count").alias("rarity"), F.collect_list("position").alias("seeds"))

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.tables import Store, lasting_table, spread_join, working_tables
+from airshed.llm.tables import Store, lasting_table, lookup_join, working_tables
 
 # A digit is a run of bytes. Most texts part within the first, and those that agree so far are likely to go on
 # agreeing, so digits widen from level to level.
@@ -32,7 +32,7 @@ def duplicate_groups(docs: DataFrame, content: Column, carry: Sequence[Column |
     Rows whose ``content`` has the same bytes form a group, and the row with the largest id is kept. Rows start out
     grouped by length. Each level splits the groups by their next digit, and a row leaves once it is alone or has
     ended, so only the unread bytes of undecided rows move on. Groups are counted by partial aggregation and joined
-    back with salt; no task holds one.
+    back by a size-checked broadcast or with salt; no task holds one.
 
     Null content counts as empty. A null id ranks below all others. Repeated rows each count, and exactly one row
     of a group is kept, also among rows with the same id. An empty table gives no rows.
@@ -68,7 +68,7 @@ def _split(rows: DataFrame, width: int, store: Store) -> DataFrame:
     alone = F.isnull("child")
     undecided = ~alone & (F.isnull("row") | (F.octet_length("rest") > width))
     return store(
-        spread_join(rows, shared, ["node", "digit"], "doc_id", sizes=shared, how="left").select(
+        lookup_join(rows, shared, ["node", "digit"], "left", spread_by="doc_id").select(
             "doc_id",
             "carried",
             F.when(undecided, F.substr("rest", F.lit(width + 1))).alias("rest"),

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared checkpoint folder, and joins that spread hot keys."""
+"""Intermediate tables in the shared checkpoint folder, and joins that check sizes and spread hot keys."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -6,7 +6,9 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from airshed.operators import joins
 from airshed.session import small_frame
 from airshed.sources.folders import scratch_folder, temporary_folder
 
@@ -50,6 +52,22 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: write_table(rows, (folder / f"table-{next(numbers)}").path)
 
 
+def lookup_join(
+    rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
+    """Join a stored table to ``rows``, which stay where they are if its measured size allows a broadcast.
+
+    Beyond that size both sides are shuffled: by :func:`spread_join` if ``spread_by`` is given, for which ``facts``
+    needs the column ``count``, and otherwise in a plain join whose skew adaptive execution can split.
+    """
+    (cells,) = facts.agg(F.sum(_cells(F.struct("*"), facts.schema))).first()
+    if (cells or 0) <= joins.MAX_BROADCAST_CELLS:
+        return rows.join(F.broadcast(facts), list(key), how)
+    if spread_by is None:
+        return rows.join(facts.hint("merge"), list(key), how)
+    return spread_join(rows, facts, key, spread_by, sizes=facts, how=how).drop("salt")
+
+
 def spread_join(
     rows: DataFrame, facts: DataFrame, key: Sequence[str], spread_by: str, sizes: DataFrame, how: str = "inner"
 ) -> DataFrame:
@@ -77,6 +95,17 @@ def spread_join(
     return salted(rows, F.pmod(F.hash(spread_by), salts)).join(copies, [*key, "salt"], how)
 
 
+def _cells(value: Column, kind: DataType) -> Column:
+    """A value's size in cells of eight bytes. Arrays hold numbers."""
+    if isinstance(kind, StructType):
+        return sum(_cells(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return 1 + F.coalesce(F.array_size(value), F.lit(0))
+    if isinstance(kind, StringType | BinaryType):
+        return 1 + F.coalesce(F.octet_length(value), F.lit(0)) / 8
+    return F.lit(1)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

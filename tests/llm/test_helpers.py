@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from airshed.llm import repeats
 from airshed.llm.components import component_roots
-from airshed.llm.tables import ROWS_PER_SALT, spread_join, working_tables
+from airshed.llm.tables import ROWS_PER_SALT, lookup_join, spread_join, working_tables
 from airshed.llm.words import ALL_BUT_WHITESPACE, LETTERS_AND_DIGITS, split_words
+from airshed.operators import joins
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, lowered, plain_words
 
@@ -51,6 +52,16 @@ def test_a_hot_key_is_spread_and_loses_no_row(spark):
     assert max(bag(joined, "key", "salt").values()) < 2 * ROWS_PER_SALT
 
 
+@pytest.mark.parametrize(("width", "strategy"), [(8, "BroadcastHashJoin"), (8_000, "SortMergeJoin")])
+def test_a_table_is_broadcast_by_its_content_not_its_file_size(spark, store, monkeypatch, capsys, width, strategy):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", 1_000)
+    facts = store(spark.range(100).selectExpr("id", f"struct(repeat('x', {width}) AS text) AS fact"))
+    joined = lookup_join(spark.range(50, 200), facts, ["id"], "left")
+    joined.explain()
+    assert strategy in capsys.readouterr().out
+    assert bag(joined, "fact.text") == {("x" * width,): 50, (None,): 100}
+
+
 def test_the_sieve_finds_every_repeat_within_and_across_slices(spark, monkeypatch):
     def numbers(batch):
         keys = np.array([int(text) for text in batch["text"].to_pylist()], np.uint64) * np.uint64(0x9E3779B97F4A7C15)

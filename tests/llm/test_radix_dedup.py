@@ -2,15 +2,19 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from airshed.llm import queries, queries_sql
 from airshed.llm.radix_dedup import FIRST_DIGIT_BYTES, ascii_lower, duplicate_groups
+from airshed.operators import joins
 from tests.llm.corpora import bag, corpus_sql, documents, lose_executors, lowered, prose
 from tests.support import assert_same_rows
 
 
-def test_groups_equal_those_of_whole_texts(spark):
+@pytest.mark.parametrize("broadcast_cells", [joins.MAX_BROADCAST_CELLS, 0])
+def test_groups_equal_those_of_whole_texts(spark, monkeypatch, broadcast_cells):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", broadcast_cells)
     long, digit = prose(1, 30_000), "x" * FIRST_DIGIT_BYTES
     texts = [None, "", " ", "Été", "éTé", "ÉTé", long, long, long + "a", long + "b", long[:-1] + "!"]
     texts += [digit, digit.upper(), digit + "a", digit + "b", digit[1:] + "é", digit[1:] + "è", *["hot"] * 600]
