@@ -9,7 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.tables import Store, spread_join
+from airshed.llm.tables import Store, lookup_join
 
 
 def component_roots(links: DataFrame, store: Store) -> DataFrame:
@@ -39,13 +39,13 @@ def _degrees(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     """Hand every node's children to its lowest parent."""
     facts = degrees.select(F.col("node").alias("parent"), "lowest", F.col("children").alias("count"))
-    joined = spread_join(edges, facts, ["parent"], "node", sizes=facts, how="left")
+    joined = lookup_join(edges, facts, ["parent"], "left", spread_by="node")
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     """Leave every node its lowest parent, and put its other parents under that one."""
     facts = degrees.select("node", "lowest", F.col("parents").alias("count"))
-    joined = spread_join(edges, facts, ["node"], "parent", sizes=facts)
+    joined = lookup_join(edges, facts, ["node"], spread_by="parent")
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(child.alias("node"), F.col("lowest").alias("parent"))

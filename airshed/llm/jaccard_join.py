@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.components import component_roots
 from airshed.llm.shingles import shingle_table
-from airshed.llm.tables import Store, lasting_table, spread_join, text_version, working_tables
+from airshed.llm.tables import Store, lasting_table, lookup_join, spread_join, text_version, working_tables
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -40,16 +40,9 @@ def similarity_components(
         raise ValueError("the threshold must lie in (0, 1] and a shingle needs a word")
     ratio = Fraction(threshold).limit_denominator(10_000)
     with working_tables(docs.sparkSession) as store:
-        shingled = shingle_table(docs, shingle_words, ratio, store)
-        newest = shingled.groupBy("doc_id").agg(F.max(F.struct("version", "size", "digest")).alias("set"))
-        members = store(newest.select("doc_id", "set.size", "set.digest"))
-        linkable = members.where(F.isnotnull("digest"))
-        classes = store(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("count")))
-        first_holders = shingled.withColumnRenamed("doc_id", "node").join(classes, ["node", "digest"], "semi")
-        sets = store(first_holders.dropDuplicates(["node", "digest"]).select("node", "size", "shingles"))
-
+        members, classes, sets = _distinct_sets(docs, shingle_words, ratio, store)
         labels = _with_component(classes, _roots(sets, ratio, store)).select("digest", "component")
-        linked = spread_join(linkable, labels, ["digest"], "doc_id", sizes=classes)
+        linked = spread_join(members.where(F.isnotnull("digest")), labels, ["digest"], "doc_id", sizes=classes)
         alone = members.where(F.isnull("digest")).select("doc_id", "size", F.col("doc_id").alias("component"))
         return lasting_table(linked.select(alone.columns).union(alone).toDF("doc_id", "n_shingles", "component_id"))
 
@@ -69,6 +62,18 @@ def drop_near_duplicates(
     return single.join(dropped, ["doc_id", "nameless"], "anti").select("row.*")
 
 
+def _distinct_sets(docs: DataFrame, shingle_words: int, ratio: Fraction, store: Store) -> tuple[DataFrame, ...]:
+    """All documents with the digest of their set, the linkable digests with their first ``node``, and its set."""
+    with working_tables(docs.sparkSession) as briefly:
+        shingled = shingle_table(docs, shingle_words, ratio, briefly)
+        chosen = shingled.groupBy("doc_id").agg(F.max(F.struct("version", "size", "digest")).alias("set"))
+        members = store(chosen.select("doc_id", "set.size", "set.digest"))
+        by_set = members.where(F.isnotnull("digest")).groupBy("digest")
+        classes = store(by_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("count")))
+        firsts = lookup_join(shingled.withColumnRenamed("doc_id", "node"), classes, ["node", "digest"], "semi")
+        return members, classes, store(firsts.dropDuplicates(["node", "digest"]).select("node", "size", "shingles"))
+
+
 def _roots(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     """``(node, parent)`` for every set that is linked to a smaller one, directly or not."""
     ranked = store(_ranked(sets, ratio, store))
@@ -93,7 +98,8 @@ def _links(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
         F.sequence(F.lit(-half), F.lit(half - 1)),
         lambda fragment: F.filter("shingles", lambda shingle: F.shiftright(shingle, 64 - FRAGMENT_BITS) == fragment),
     )
-    involved = sets.join(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct(), "node", "semi")
+    nodes = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    involved = lookup_join(sets, nodes, ["node"], "semi")
     segments = involved.select("node", "size", F.posexplode(parts).alias("fragment", "part"))
     others = segments.toDF("other", "other_size", "fragment", "other_part")
     fragments = F.explode(F.sequence(F.lit(0), F.lit(2 * half - 1)))
@@ -156,7 +162,7 @@ def _across_components(
     )
     contested = store(groups.where("count > largest.count"))
     entries = store(
-        spread_join(labelled, contested, ["probe"], "node", sizes=contested)
+        lookup_join(labelled, contested, ["probe"], spread_by="node")
         .join(ranked.select("node", "n_shared", "signature"), "node")
         .select(
             "probe",
@@ -179,7 +185,8 @@ def _across_components(
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
+    joined = lookup_join(rows, roots, ["node"], "left")
+    return joined.withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
 def _reaches(overlap: Column, total_size: Column, ratio: Fraction) -> Column:

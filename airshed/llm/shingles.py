@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.arrays import offsets, ranges, text_slices, to_bytes
 from airshed.llm.repeats import SLICE_BYTES, repeated_occurrences
-from airshed.llm.tables import Store, text_version
+from airshed.llm.tables import Store, lookup_join, text_version
 from airshed.llm.words import ALL_BUT_WHITESPACE, split_words
 
 _BYTES_PER_WORD = 6
@@ -50,28 +50,28 @@ def shingle_table(docs: DataFrame, shingle_words: int, threshold: Fraction, stor
 
     def occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         sets = shingle_sets(batch["text"], shingle_words)
-        owners = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
-        return np.concatenate(sets).view(np.uint64), {"doc_id": owners}
+        sizes = np.array([len(shingles) for shingles in sets], np.int32)
+        owners = {"doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes), "size": np.repeat(sizes, sizes)}
+        return np.concatenate(sets).view(np.uint64), owners
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             sets = shingle_sets(batch["text"], shingle_words)
-            sizes = np.array([len(shingles) for shingles in sets])
-            shared = batch["count"].fill_null(0).to_numpy()
-            linkable = (sizes > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
-            kept = [shingles if keep else None for shingles, keep in zip(sets, linkable)]
+            kept = [shingles if keep else None for shingles, keep in zip(sets, batch["linkable"].to_pylist())]
             digests = [None if shingles is None else xxhash.xxh3_128_digest(shingles) for shingles in kept]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "version": batch["version"],
-                    "size": sizes,
+                    "size": [len(shingles) for shingles in sets],
                     "digest": pa.array(digests, pa.binary()),
                     "shingles": pa.array(kept, pa.list_(pa.int64())),
                 }
             )
 
     texts = docs.select("doc_id", text_version(), "text").where(F.isnotnull("doc_id"))
-    counts = store(repeated_occurrences(texts, occurrences, "doc_id long", _BYTES_PER_WORD).groupBy("doc_id").count())
+    shared = repeated_occurrences(texts, occurrences, "doc_id long, size int", _BYTES_PER_WORD)
+    enough = F.count("*") * threshold.denominator >= F.min("size").cast("long") * threshold.numerator
+    linkable = store(shared.groupBy("doc_id").agg(enough.alias("linkable")).where("linkable"))
     schema = "doc_id long, version long, size long, digest binary, shingles array<long>"
-    return store(texts.join(counts, "doc_id", "left").mapInArrow(describe, schema))
+    return store(lookup_join(texts, linkable, ["doc_id"], "left").mapInArrow(describe, schema))

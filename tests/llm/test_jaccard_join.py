@@ -7,6 +7,7 @@ import pytest
 
 from airshed.llm import jaccard_join, queries, queries_sql
 from airshed.llm.jaccard_join import drop_near_duplicates, similarity_components
+from airshed.operators import joins
 from tests.llm import brute_force
 from tests.llm.corpora import bag, corpus_sql, documents, edited, lose_executors, prose
 from tests.support import assert_same_rows
@@ -25,7 +26,8 @@ def compared(monkeypatch):
     return counts
 
 
-def test_links_that_no_pivot_finds_are_not_lost(spark, compared):
+def test_links_that_no_pivot_finds_are_not_lost_also_without_broadcasts(spark, compared, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", 0)
     dice = random.Random(6)
     docs = [(doc_id, " ".join(dice.sample("abcdefghijklmnopqrstuvwx", dice.randint(5, 11)))) for doc_id in range(300)]
     expected = brute_force.similarity_components(docs, size=1, percent=66)
