@@ -13,6 +13,7 @@ MICROS_PER_SECOND = 1_000_000
 # Morning and evening commuting hours.
 RUSH_HOURS = (7, 8, 9, 17, 18, 19)
 SATURDAY = 5
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
 def epoch_hour(instant: Column | str) -> Column:
@@ -45,6 +46,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(epoch_day(instant))
 
 
+def weekday_name(weekday: Column) -> Column:
+    """The English name of a weekday, counted from Monday as 0."""
+    return F.get(F.lit(list(WEEKDAY_NAMES)), weekday.cast("int"))
+
+
 def clock_text(instant: Column | str) -> Column:
     """The UTC time of day as ``HH:mm``, with the seconds cut off."""
     minute = F.floor(F.pmod(F.unix_seconds(instant), SECONDS_PER_HOUR) / 60)

@@ -1,14 +1,17 @@
 """Profiling the whole observation table with all cities pooled."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airshed.operators import correlation, distribution, profile
+from airshed.functions import clock
+from airshed.functions.scales import is_real
+from airshed.operators import correlation, distribution
 from airshed.operators.observations import real_rows
 from airshed.operators.series import Series
 from airshed.schema import MEASURES
-from airshed.session import materialize
+from airshed.session import materialize, run_together
 from airshed.workspace import Workspace
 
 _INDEX_STATISTICS = ("mean", "median", "min", "max", "std")
@@ -23,29 +26,42 @@ def explore(workspace: Workspace, observations: DataFrame) -> DataFrame:
     rows = materialize(observations.selectExpr("timestamp", *MEASURES))
     pooled = Series.pooled(rows)
     real = pooled.transform(real_rows)
-    workspace.write_reports(
-        {
-            "exploration_statistics": distribution.describe_with_real_index(pooled).drop(pooled.key),
-            "exploration_correlations": correlation.correlation_matrix(real.rows(), by=()),
-            "exploration_histograms": distribution.histograms(real).drop(pooled.key),
-            "exploration_box_plot": distribution.box_stats(real, ["aqi"]).drop(pooled.key),
-        }
-    )
+    reports = {
+        "exploration_statistics": distribution.describe_with_real_index(pooled).drop(pooled.key),
+        "exploration_correlations": correlation.correlation_matrix(real.rows(), by=()),
+        "exploration_histograms": distribution.histograms(real).drop(pooled.key),
+        "exploration_box_plot": distribution.box_stats(real, ["aqi"]).drop(pooled.key),
+    }
+    week, _ = run_together(workspace.spark, [partial(_hours_of_week, rows), partial(workspace.write_reports, reports)])
 
-    sizes = profile.dataset_summary(rows, by=())
+    sizes = week.selectExpr("coalesce(sum(n_rows), 0) AS total", "coalesce(sum(n_real), 0) AS real")
     index = workspace.read_report("exploration_statistics").where("scope = 'real'")
     with_index = workspace.read_report("exploration_correlations").where("measure_b = 'aqi'")
+    observed, mean_index = week.where("n_real > 0"), F.sum("index_total") / F.sum("n_real")
     sections = {
-        "rows": _items(sizes, "n_rows AS total", "n_real AS real", "real_pct"),
-        "nulls": profile.null_counts(rows, by=()).select("measure", "n_null"),
+        "rows": _items(sizes, "total", "real", "try_divide(100D * real, total) AS real_pct"),
+        "nulls": _items(week, *(f"sum({m}) AS {m}" for m in MEASURES)).where("value > 0"),
         "aqi": _items(index, *(f"max({item}) AS {item}" for item in _INDEX_STATISTICS)),
         "corr": _items(with_index, *(f"max(if(measure_a = '{m}', correlation, NULL)) AS {m}" for m in MEASURES)),
-        "hour": profile.profile_by_hour(real.rows(), by=()).select("hour", "avg_aqi"),
-        "weekday": profile.profile_by_weekday(real.rows(), by=()).select("day_name", "avg_aqi"),
+        "hour": observed.groupBy("hour").agg(mean_index),
+        "weekday": observed.groupBy(clock.weekday_name(F.col("weekday"))).agg(mean_index),
     }
     return reduce(DataFrame.unionByName, (_section(name, items) for name, items in sections.items()))
 
 
+def _hours_of_week(rows: DataFrame) -> DataFrame:
+    """One pass that serves all counts and profiles. A measure's column holds its number of nulls."""
+    groups = (clock.hour_of_day("timestamp").alias("hour"), F.weekday(clock.utc_date("timestamp")).alias("weekday"))
+    return materialize(
+        rows.groupBy(*groups).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_real()).alias("n_real"),
+            F.sum(F.when(is_real(), F.col("aqi"))).alias("index_total"),
+            *(F.count_if(F.isnull(measure)).alias(measure) for measure in MEASURES),
+        )
+    )
+
+
 def _items(rows: DataFrame, *figures: str) -> DataFrame:
     """Named SQL expressions that give one row, as a row per name."""
     return rows.selectExpr(*figures).unpivot([], None, "item", "value")

@@ -98,8 +98,7 @@ def profile_by_hour(rows: DataFrame, by: Sequence[str] = PER_CITY) -> DataFrame:
 def profile_by_weekday(rows: DataFrame, by: Sequence[str] = PER_CITY) -> DataFrame:
     """Mean index per UTC weekday, from Monday as 0, with its English name."""
     weekday = F.weekday(clock.utc_date("timestamp")).cast("bigint")
-    names = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-    name = F.get(F.lit(names), F.col("day_of_week").cast("int"))
+    name = clock.weekday_name(F.col("day_of_week"))
     means = _mean_index(rows, *by, weekday.alias("day_of_week"))
     return means.select(*by, "day_of_week", name.alias("day_name"), "n_rows", "avg_aqi")
 
