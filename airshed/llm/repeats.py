@@ -2,9 +2,13 @@
 
 Occurrences travel as packed columns, one row per bucket and slice of text, and a key is cut to 32 bits besides
 its bucket. Collisions can only add occurrences to the result, so it is a safe filter in front of an exact step.
+
+Buckets have a fixed size, so their number grows with the corpus. If there are too many for a slice to fill a row
+for each, occurrences are first dealt to groups of buckets and from there to narrower groups, as in a radix sort.
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airshed.llm.arrays import offsets, ranges, runs, stable_order, text_slices, to_blobs, to_bytes
+from airshed.schema import typed
 
 SLICE_BYTES = 2 << 20
 KEYS_PER_BUCKET = 1_000_000
+FAN_OUT = 16_384
 
 Extractor = Callable[[pa.RecordBatch], tuple[np.ndarray, Mapping[str, np.ndarray]]]
 
@@ -28,39 +34,58 @@ def repeated_occurrences(texts: DataFrame, extract: Extractor, schema: str, byte
     of ``schema``. ``bytes_per_key`` estimates how much text gives one key and only sizes the buckets. The columns
     of ``texts`` besides ``text`` must identify a row: they order it, so that a retried task cuts the same slices.
     """
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    types = {field.name: field.type.to_pandas_dtype() for field in columns}
+    wanted = to_arrow_schema(StructType.fromDDL(schema))
+    types = {"bucket": np.int32, "key": np.int32} | {field.name: field.type.to_pandas_dtype() for field in wanted}
+    packed_schema = f"group int, lane int, {typed(types, 'binary')}"
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(8 * cores, int(n_bytes / bytes_per_key / KEYS_PER_BUCKET))
+    widths = [1]
+    while widths[0] * FAN_OUT < n_buckets:
+        widths.insert(0, min(widths[0] * FAN_OUT, -(-n_buckets // FAN_OUT)))
+
+    def unpacked(rows: pa.Table) -> dict[str, np.ndarray]:
+        return {name: np.frombuffer(b"".join(to_bytes(rows[name])), dtype) for name, dtype in types.items()}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             keys, values = extract(batch)
-            buckets = _buckets(keys, n_buckets)
-            order = stable_order(buckets)
-            starts, sizes = runs(buckets[order])
-            packed = {"keys": keys.astype(np.uint32), **{name: values[name].astype(types[name]) for name in types}}
-            blobs = {name: to_blobs(column[order], offsets(sizes)) for name, column in packed.items()}
-            yield pa.record_batch({"bucket": buckets[order[starts]], **blobs})
+            draw = int(keys.sum())
+            columns = {**values, "bucket": _buckets(keys, n_buckets, draw), "key": keys}
+            narrowed = {name: columns[name].astype(dtype, copy=False) for name, dtype in types.items()}
+            yield from _packed(narrowed, widths[0], draw).to_batches()
 
-    def sift(bucket: pa.Table) -> pa.Table:
-        def unpacked(name: str, dtype: type) -> np.ndarray:
-            return np.frombuffer(b"".join(to_bytes(bucket[name])), dtype)
+    def narrow(rows: DataFrame, width: int) -> DataFrame:
+        def deal_again(lane: pa.Table) -> pa.Table:
+            return _packed(unpacked(lane), width, lane["lane"][0].as_py())
+
+        return rows.groupBy("group", "lane").applyInArrow(deal_again, packed_schema)
 
-        keys = unpacked("keys", np.int32)
-        order = stable_order(keys)
-        starts, sizes = runs(keys[order])
+    def sift(bucket: pa.Table) -> pa.Table:
+        columns = unpacked(bucket)
+        order = stable_order(columns["key"])
+        starts, sizes = runs(columns["key"][order])
         repeated = np.sort(order[ranges(starts[sizes > 1], sizes[sizes > 1])])
-        return pa.table({name: unpacked(name, dtype)[repeated] for name, dtype in types.items()})
+        return pa.table({name: columns[name][repeated] for name in wanted.names})
 
     ordered = texts.sortWithinPartitions(*(name for name in texts.columns if name != "text"))
-    dealt = ordered.mapInArrow(deal, ", ".join(["bucket long", *(f"{name} binary" for name in ["keys", *types])]))
-    return dealt.groupBy("bucket").applyInArrow(sift, schema)
+    dealt = reduce(narrow, widths[1:], ordered.mapInArrow(deal, packed_schema))
+    return dealt.groupBy("group").applyInArrow(sift, schema)
+
+
+def _packed(columns: Mapping[str, np.ndarray], width: int, draw: int) -> pa.Table:
+    """One row per group of ``width`` buckets. A group has as many lanes, so a lane is as large as one bucket."""
+    groups = columns["bucket"] // width
+    order = stable_order(groups)
+    starts, sizes = runs(groups[order])
+    blobs = {name: to_blobs(column[order], offsets(sizes)) for name, column in columns.items()}
+    if width == 1:
+        blobs["bucket"] = pa.nulls(len(starts), pa.binary())
+    return pa.table({"group": groups[order[starts]], "lane": np.full(len(starts), draw % width, np.int32), **blobs})
 
 
-def _buckets(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket of each occurrence. Two of a frequent key go to its own bucket, the rest to one the slice picks.
+def _buckets(keys: np.ndarray, n_buckets: int, draw: int) -> np.ndarray:
+    """The bucket of each occurrence. Two of a frequent key go to its own bucket, the rest to one the slice draws.
 
     The rest are at least two, so they count as repeated wherever they land, and no key makes a bucket hot.
     """
@@ -68,5 +93,5 @@ def _buckets(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     order = np.argsort(keys)
     starts, sizes = runs(keys[order])
     frequent = sizes >= 4
-    buckets[order[ranges(starts[frequent] + 2, sizes[frequent] - 2)]] += int(keys.sum()) % n_buckets
+    buckets[order[ranges(starts[frequent] + 2, sizes[frequent] - 2)]] += draw % n_buckets
     return buckets % n_buckets

@@ -83,7 +83,7 @@ def spread_join(
     if not hot:
         return rows.join(facts, list(key), how).withColumn("salt", F.lit(0))
 
-    records = [{"hot_key": key, "salts": min(-(-size // ROWS_PER_SALT), MAX_SALTS)} for key, size in hot.items()]
+    records = [{"hot_key": hashed, "salts": min(-(-size // ROWS_PER_SALT), MAX_SALTS)} for hashed, size in hot.items()]
     hot_keys = F.broadcast(small_frame(rows.sparkSession, records, "hot_key long, salts int"))
     salts = F.coalesce("salts", F.lit(1))
 

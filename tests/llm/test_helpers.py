@@ -62,12 +62,14 @@ def test_a_table_is_broadcast_by_its_content_not_its_file_size(spark, store, mon
     assert bag(joined, "fact.text") == {("x" * width,): 50, (None,): 100}
 
 
-def test_the_sieve_finds_every_repeat_within_and_across_slices(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [repeats.FAN_OUT, 5])
+def test_the_sieve_finds_every_repeat_within_and_across_slices(spark, monkeypatch, fan_out):
     def numbers(batch):
         keys = np.array([int(text) for text in batch["text"].to_pylist()], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         return keys, {"doc_id": batch["doc_id"].to_numpy()}
 
     monkeypatch.setattr(repeats, "SLICE_BYTES", 100)
+    monkeypatch.setattr(repeats, "FAN_OUT", fan_out)
     dice = random.Random(1)
     values = [dice.choice([7, dice.randrange(30), dice.randrange(4_000)]) for _ in range(3_000)]
     texts = documents(spark, enumerate(map(str, values))).select("doc_id", "text")
