@@ -55,6 +55,11 @@ def duplicate_groups(docs: DataFrame, content: Column, carry: Sequence[Column |
             width = min(width * DIGIT_GROWTH, MAX_DIGIT_BYTES)
 
 
+def drop_exact_duplicates(docs: DataFrame, content: Column) -> DataFrame:
+    """The kept row of each of the :func:`duplicate_groups`, with all its columns."""
+    return duplicate_groups(docs, content, [F.struct("*").alias("whole")]).where("kept").select("whole.*")
+
+
 def _split(rows: DataFrame, width: int, store: Store) -> DataFrame:
     """Move every row to the child of its node that its next digit selects. ``rest`` is null once it is decided.
 

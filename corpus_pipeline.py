@@ -3,8 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given, whatever their names, and an
 empty table passes through every stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +21,7 @@ from airshed.llm.packing import pack
 from airshed.llm.queries import read_corpus
 from airshed.llm.tables import lasting_table, working_tables
 from airshed.llm.tokens import Tokenizer
+from airshed.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return lasting_table(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write where every kept token lies in the training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    args = parser.parse_args(argv)
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

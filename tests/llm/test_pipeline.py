@@ -57,6 +57,8 @@ def test_a_run_packs_what_all_stages_kept(spark, folder):
     assert {piece["doc_id"] for piece in records(packed)} == {1, 2, *CLEAN}
 
 
-def test_an_empty_table_passes_through_all_stages(spark, folder):
+def test_the_command_takes_an_empty_table_through_all_stages(spark, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
-    assert corpus_pipeline.run(spark, folder).isEmpty()
+    corpus_pipeline.main([folder, f"{folder}/packed"])
+    assert spark.read.parquet(f"{folder}/packed").isEmpty()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.llm import queries, queries_sql
-from airshed.llm.radix_dedup import FIRST_DIGIT_BYTES, ascii_lower, duplicate_groups
+from airshed.llm.radix_dedup import FIRST_DIGIT_BYTES, ascii_lower, drop_exact_duplicates, duplicate_groups
 from airshed.operators import joins
 from tests.llm.corpora import bag, corpus_sql, documents, lose_executors, lowered, prose
 from tests.support import assert_same_rows
@@ -32,6 +32,13 @@ def test_groups_equal_those_of_whole_texts(spark, monkeypatch, broadcast_cells):
     assert bag(result, "doc_id", "keep_id", "group_size", "kept", "rest") == expected
 
 
+def test_the_row_with_the_largest_id_stays_whole(spark):
+    docs = documents(spark, [(1, "a"), (2, "a"), (2, "a"), (3, "A"), (4, None), (None, "")])
+    kept = drop_exact_duplicates(docs, F.col("text"))
+    assert kept.columns == docs.columns
+    assert bag(kept, "doc_id", "text") == {(2, "a"): 1, (3, "A"): 1, (4, None): 1}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert duplicate_groups(documents(spark, []), F.col("text")).isEmpty()
 
