@@ -6,6 +6,7 @@ periods age, and is built again only when a reading arrives for the time that it
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from airshed.operators.features import (
 from airshed.operators.observations import real_rows
 from airshed.operators.series import Series
 from airshed.schema import KEY, MEASURES, typed
-from airshed.session import first_record, materialize
+from airshed.session import first_record, materialize, run_together
 from airshed.sources.keyed_table import KeyedTable, TableSpec
 
 # The newest period may have only just begun, so the newest two count as recent.
@@ -55,8 +56,8 @@ def refresh_seeds(readings: KeyedTable, summaries: KeyedTable, increment: DataFr
         behind = Cities(needy.where(F.col("until") < boundary).select("city", "until"))
         if behind.count:
             current = materialize(_advanced(current, behind, readings, older, boundary))
-    summaries.upsert(current)
-    return as_seeds(_continued(_after_tails(recent, current), current))
+    actions = [partial(_after_tails, recent, current), partial(summaries.upsert, current)]
+    return as_seeds(_continued(run_together(readings.spark, actions)[0], current))
 
 
 def _still_valid(stored: DataFrame) -> DataFrame:
