@@ -23,7 +23,7 @@ from airshed.llm.anchors import anchor_length, anchored_pieces
 from airshed.llm.arrays import bounded_ranges, offsets, ranges, runs, text_slices, to_bytes
 from airshed.llm.burrows_wheeler import substring_classes
 from airshed.llm.repeats import SLICE_BYTES, repeated_occurrences
-from airshed.llm.tables import Store, lasting_table, spread_join, text_version, working_tables
+from airshed.llm.tables import Store, lasting_table, lookup_join, text_version, working_tables
 
 MIN_LENGTH = 100
 MAX_LENGTH = 4096
@@ -44,7 +44,8 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> D
 
     A byte goes if it lies in a window of ``min_length`` UTF-8 bytes that also starts earlier: in a document with a
     smaller id, or before it in the same one. Windows may overlap, never cross documents, and are judged on the
-    input. Spans are maximal, from ``start`` up to ``stop``, and may begin or end inside a character.
+    input. Spans are maximal, from ``start`` up to ``stop``, and may begin or end inside a character; Spark's
+    ``make_valid_utf8`` turns the kept bytes into text.
 
     A null text counts as empty. Rows without id lose nothing and remove nothing. Repeated rows are one document and
     each get its result. Different texts under one id are ordered by their hash.
@@ -65,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> D
 
     texts = docs.select("doc_id", text_version(), F.col("text").cast("binary").alias("text"))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
-    return texts.join(_repeated_windows(texts, min_length), _DOC, "left").mapInArrow(cut, schema)
+    return lookup_join(texts, _repeated_windows(texts, min_length), _DOC, "left").mapInArrow(cut, schema)
 
 
 def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
@@ -81,7 +82,8 @@ def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
             F.col("lead").cast("int"),
             F.substring("text", F.col("start") + 1, F.col("n_windows") + (length - 1)).alias("text"),
         )
-        originals = _original_edges(_bounded_cores(pieces, length, store), length)
+        # Pieces overlap their neighbours, so they are small when stored in order, and that frees the shuffled texts.
+        originals = _original_edges(_bounded_cores(store(pieces), length, store), length)
 
         # Originals are disjoint parts of the suspects, so the edges of what remains are those of just one of them.
         starts = F.transform("pieces", lambda piece: F.col("base") + piece["start"])
@@ -109,7 +111,8 @@ def _suspects(sections: DataFrame, length: int) -> DataFrame:
 
     schema = "doc_id long, version long, base int, start short, n_windows short, lead short"
     found = repeated_occurrences(sections, occurrences, schema, (length - anchor_length(length)) / 2 + 1)
-    return found.groupBy(*_SECTION).agg(F.collect_set(F.struct("start", "n_windows", "lead")).alias("pieces"))
+    pieces = F.sort_array(F.collect_set(F.struct("start", "n_windows", "lead")))
+    return found.groupBy(*_SECTION).agg(pieces.alias("pieces"))
 
 
 def _bounded_cores(pieces: DataFrame, length: int, store: Store) -> DataFrame:
@@ -127,7 +130,7 @@ def _bounded_cores(pieces: DataFrame, length: int, store: Store) -> DataFrame:
         crowded = store(sizes.where(F.col("count") * (length + band) > MAX_CORE_BYTES))
         if band == 1 or crowded.isEmpty():
             return reduce(DataFrame.union, [*settled, pieces])
-        marked = spread_join(pieces, crowded, ["core"], "place", sizes=crowded, how="left")
+        marked = lookup_join(pieces, crowded, ["core"], "left", spread_by="place")
         settled.append(marked.where(F.isnull("count")).select(pieces.columns))
         pieces, band = marked.where(F.isnotnull("count")), max(band // 4, 1)
 
