@@ -7,11 +7,10 @@ of interest, so its cost does not depend on how long the repeats are.
 
 import numpy as np
 
-from airshed.llm.arrays import ranges
+from airshed.llm.arrays import runs
 
-# Two ranks and a position are sorted as one 63-bit word.
-_BITS = 21
-MAX_BLOCK_BYTES = 1 << _BITS
+# A position and as many ranks as fit beside it, at least two, are sorted as one 64-bit word.
+MAX_BLOCK_BYTES = (1 << 21) - 1
 
 
 def substring_classes(data: np.ndarray, length: int) -> np.ndarray:
@@ -30,20 +29,21 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     """
     if len(data) > MAX_BLOCK_BYTES:
         raise ValueError(f"a block holds at most {MAX_BLOCK_BYTES} bytes")
-    positions = np.arange(len(data))
-    width = 2 * _BITS // 8
-    keys = np.zeros(len(data), np.int64)
-    for offset in range(width):
-        keys = keys << 8 | np.roll(data, -offset)
+    positions = np.arange(len(data), dtype=np.uint64)
+    bits = len(data).bit_length()
+    ranks, rank_bits, width = data.astype(np.uint64), 8, 1
     while True:
-        packed = keys << _BITS | positions
+        n_ranks = (64 - bits) // rank_bits
+        packed = positions.copy()
+        for place in range(n_ranks):
+            packed |= np.roll(ranks, -place * width) << (bits + (n_ranks - 1 - place) * rank_bits)
         packed.sort()
-        order, keys = packed & (MAX_BLOCK_BYTES - 1), packed >> _BITS
+        order, keys = (packed & ((1 << bits) - 1)).view(np.int64), packed >> bits
+        rank_bits, width = bits, width * n_ranks
         if width >= depth:
             return order
-        ranks = np.zeros(len(data), np.int64)
-        ranks[order[1:]] = np.cumsum(keys[1:] != keys[:-1])
-        keys, width = ranks << _BITS | np.roll(ranks, -width), 2 * width
+        ranks[order[0]] = 0
+        ranks[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.uint64)
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
@@ -51,7 +51,8 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
 
     Level n holds the intervals of suffixes that start with some strings of n bytes. Each is extended backward by
     every byte that precedes it. Where a new interval ends at a border not seen before, the common prefix is n,
-    and only those intervals go on to the next level.
+    and only those intervals go on to the next level. Repeated text makes long runs of one byte in the transform,
+    so an interval is read run by run.
     """
     size = len(transform)
     by_byte = np.argsort(transform, kind="stable")
@@ -61,17 +62,26 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     border, behind, ahead = np.empty((3, size), np.int64)
     border[by_byte], behind[by_byte], ahead[by_byte] = np.arange(1, size + 1), by_byte - gaps[:-1], by_byte + gaps[1:]
 
+    run_starts, run_sizes = runs(transform)
+    run_of, run_stops = np.repeat(np.arange(len(run_sizes)), run_sizes), run_starts + run_sizes
+
     prefixes = np.full(size + 1, limit, np.int16)
     prefixes[[0, size]] = 0
     left, right = np.array([0]), np.array([size])
     for level in range(limit):
-        rows = ranges(left, right - left)
-        interval = np.repeat(np.arange(len(left)), right - left)
-        fresh = np.flatnonzero((ahead[rows] >= right[interval]) & (prefixes[border[rows]] == limit))
-        rows, lowest = rows[fresh], left[interval[fresh]]
-        right = border[rows]
+        first_run = run_of.take(left)
+        n_runs = run_of.take(right - 1) - first_run + 1
+        interval = np.repeat(np.arange(len(left)), n_runs)
+        run = (first_run + n_runs - n_runs.cumsum()).take(interval) + np.arange(len(interval))
+        stop = right.take(interval)
+        rows = np.minimum(run_stops.take(run), stop) - 1
+        (fresh,) = ((ahead.take(rows) >= stop) & (prefixes.take(border.take(rows)) == limit)).nonzero()
+        rows, lowest = rows.take(fresh), left.take(interval.take(fresh))
+        right = border.take(rows)
         prefixes[right] = level
-        left = right - 1
-        several = np.flatnonzero(behind[rows] >= lowest)
-        left[several] = np.searchsorted(occurrences, occurrences[left[several]] - (rows - lowest)[several])
+
+        first = np.maximum(run_starts.take(run.take(fresh)), lowest)
+        left = right - 1 - (rows - first)
+        (several,) = (behind.take(first) >= lowest).nonzero()
+        left[several] = occurrences.searchsorted(occurrences.take(left.take(several)) - (first - lowest).take(several))
     return prefixes[:size]
