@@ -1,7 +1,7 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a reference text of each language. The number of
-phrases, times the bits needed to point into that reference, estimates the cross entropy; the lowest wins.
+A text is cut greedily into the longest phrases that occur in a specimen text of each language. The number of
+phrases, times the bits needed to point into that specimen, estimates the cross entropy; the lowest wins.
 """
 
 from collections.abc import Iterator
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from airshed.errors import ModelTooLarge
 from airshed.llm.arrays import text_slices, to_bytes
 from airshed.llm.suffix_automaton import build_automaton, count_phrases
-from airshed.llm.tables import working_tables
+from airshed.llm.tables import lookup_join, working_tables
 from airshed.llm.words import LETTERS, spaced_words
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 256
 PASSAGE_CHARS = 512
+SHORTLIST_FACTOR = 4
 MIN_SCORE = 0.6
 MIN_MARGIN = 0.05
 MAX_MODEL_BYTES = 512 << 20
@@ -31,25 +32,27 @@ _VERDICT = pa.struct({"lang": pa.string(), "score": pa.float64(), "margin": pa.f
 
 
 def fit_automata(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """One row per value of the column ``lang``, with ``reference_bytes`` and the packed ``automaton``.
+    """One row per value of the column ``lang``, with ``specimen_bytes`` and the packed ``automaton``.
 
-    A language's reference is bounded: one passage of ``passage_chars`` from each of ``sample_rows`` rows, both
-    chosen by hash. Each task picks its best rows before the shuffle, so a dominant language makes no hot task.
-    Rows without label or letters are ignored, and a repeated passage counts once.
+    A language's specimen is bounded: one passage of ``passage_chars`` from each of ``sample_rows`` rows, both
+    chosen by hash. Languages are counted first, so that only a few times that many rows are shuffled for each,
+    however large it is. Rows without label or letters are ignored, and a repeated passage counts once.
     """
-    draw = F.xxhash64("doc_id", "text")
-    usable = labelled.select("lang", "text", draw.alias("draw")).where(F.isnotnull("lang") & _has_letter(F.col("text")))
+    rows = labelled.select("lang", "text", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("draw"))
+    shortlisted = F.col("draw") / 2.0**63 * F.col("count") <= SHORTLIST_FACTOR * sample_rows
+    counted = lookup_join(rows, labelled.groupBy("lang").count(), ["lang"])
+    usable = counted.where(shortlisted & _has_letter(F.col("text")))
     start = F.pmod("draw", F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
     passages = usable.withColumn("text", F.substring("text", start, passage_chars))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = passages.withColumn("rank", rank).where(F.col("rank") <= sample_rows)
 
     def build(rows: pa.Table) -> pa.Table:
-        reference = _normalised(b" ".join(sorted(set(to_bytes(rows["text"])))))
-        automaton = pa.array([build_automaton(reference).tobytes()], pa.binary())
-        return pa.table({"lang": rows["lang"][:1], "reference_bytes": [len(reference)], "automaton": automaton})
+        specimen = _normalised(b" ".join(sorted(set(to_bytes(rows["text"])))))
+        automaton = pa.array([build_automaton(specimen).tobytes()], pa.binary())
+        return pa.table({"lang": rows["lang"][:1], "specimen_bytes": [len(specimen)], "automaton": automaton})
 
-    return sample.groupBy("lang").applyInArrow(build, "lang string, reference_bytes long, automaton binary")
+    return sample.groupBy("lang").applyInArrow(build, "lang string, specimen_bytes long, automaton binary")
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ class LanguageIdentifier:
             raise ModelTooLarge("the automata are too large for the executors; fit them on fewer sample rows")
         rows = automata.toArrow().sort_by("lang")
         tables = [np.frombuffer(packed, np.int64) for packed in to_bytes(rows["automaton"])]
-        bits = np.log2(rows["reference_bytes"].to_numpy() + 1)
+        bits = np.log2(rows["specimen_bytes"].to_numpy() + 1)
         return cls(rows["lang"].to_pylist(), bits, automata.sparkSession.sparkContext.broadcast(tables))
 
     def identify(self, text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The suffix automaton of a reference text, packed so that NumPy can parse many texts against it in step."""
+"""The suffix automaton of a specimen text, packed so that NumPy can parse many texts against it in step."""
 
 from collections.abc import Sequence
 from itertools import groupby
@@ -15,13 +15,13 @@ _FILLER = b"\x01"
 _ROOT, _DEAD = 0, 1
 
 
-def build_automaton(reference: bytes) -> np.ndarray:
-    """The automaton that accepts exactly the substrings of ``reference`` (Blumer et al., 1985).
+def build_automaton(specimen: bytes) -> np.ndarray:
+    """The automaton that accepts exactly the substrings of ``specimen`` (Blumer et al., 1985).
 
     A state is an offset into the returned table. Slot ``state + byte`` holds ``next_state << 8 | byte`` if there
-    is such a move; the states' rows interleave, so the table takes about 25 bytes per byte of the reference.
+    is such a move; the states' rows interleave, so the table takes about 25 bytes per byte of the specimen.
     """
-    moves = _moves(reference)
+    moves = _moves(specimen)
     places = _interleave(moves)
     table = [0] * (max(places) + 257)
     for place, row in zip(places, moves):
@@ -31,9 +31,9 @@ def build_automaton(reference: bytes) -> np.ndarray:
 
 
 def count_phrases(texts: Sequence[bytes], automata: Sequence[np.ndarray]) -> np.ndarray:
-    """For each automaton and text, the phrases in a greedy parse of the text into substrings of the reference.
+    """For each automaton and text, the phrases in a greedy parse of the text into substrings of the specimen.
 
-    Each phrase is the longest match from where the last one ended. A byte that the reference lacks is a phrase.
+    Each phrase is the longest match from where the last one ended. A byte that the specimen lacks is a phrase.
     """
     fillers = np.array([-len(text) % LANE_BYTES for text in texts])
     padded = [text + _FILLER * size for text, size in zip(texts, fillers.tolist())]
@@ -56,10 +56,10 @@ def _parse_lanes(steps: np.ndarray, table: np.ndarray) -> np.ndarray:
     return phrases
 
 
-def _moves(reference: bytes) -> list[dict[int, int]]:
+def _moves(specimen: bytes) -> list[dict[int, int]]:
     moves: list[dict[int, int]] = [{}]
     links, lengths, whole = [-1], [0], 0
-    for byte in reference:
+    for byte in specimen:
         state, whole = whole, len(moves)
         moves.append({})
         lengths.append(lengths[state] + 1)
