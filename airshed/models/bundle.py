@@ -150,17 +150,18 @@ class SavedModels:
         best = candidates.bundles.orderBy("rmse", "model").take(1)
         if not best:
             raise NotFound("there is no saved model" + ("" if name is None else f" named {name!r}"))
-        return self._load([best[0].asDict()])[0]
+        (n_nodes,) = self.named(best[0]["model"]).trees.agg(F.sum(F.size("threshold"))).first()
+        return self._load([best[0].asDict() | {"n_nodes": n_nodes or 0}])[0]
 
     def in_groups(self, step: Callable[[list[Model]], DataFrame]) -> DataFrame:
         """The rows that ``step`` gives for all models, which are loaded a bounded group at a time."""
         return reduce(DataFrame.unionByName, (step(self._load(bundles)) for bundles in self._groups()))
 
     def _groups(self) -> Iterator[list[dict[str, Any]]]:
-        """The bundles by name, in groups. Without any model there is one empty group."""
+        """The bundles with their ``n_nodes``, in groups. Without any model there is one empty group."""
         sizes = self.trees.groupBy("model").agg(F.sum(F.size("threshold")).alias("n_nodes"))
         group, n_nodes = [], 0
-        for bundle in self.bundles.join(sizes, "model", "left").fillna(0, "n_nodes").sort("model").toLocalIterator():
+        for bundle in self.bundles.join(sizes, "model", "left").fillna(0, "n_nodes").toLocalIterator():
             if group and (len(group) == GROUP_MODELS or n_nodes + bundle["n_nodes"] > GROUP_NODES):
                 yield group
                 group, n_nodes = [], 0
@@ -169,11 +170,9 @@ class SavedModels:
         yield group
 
     def _load(self, bundles: Sequence[dict[str, Any]]) -> list[Model]:
-        wanted = self.trees.where(F.col("model").isin([bundle["model"] for bundle in bundles]))
-        (node_count,) = wanted.agg(F.sum(F.size("threshold"))).first()
-        if (node_count or 0) > MAX_NODES:
-            raise ModelTooLarge(f"model {bundles[0]['model']!r} has {node_count} nodes, over {MAX_NODES}")
-        trees = wanted.toArrow().sort_by("tree_id")
+        if (n_nodes := sum(bundle["n_nodes"] for bundle in bundles)) > MAX_NODES:
+            raise ModelTooLarge(f"model {bundles[0]['model']!r} has {n_nodes} nodes, over {MAX_NODES}")
+        trees = self.named(*(bundle["model"] for bundle in bundles)).trees.toArrow().sort_by("tree_id")
         return [
             Model(
                 name=bundle["model"],
