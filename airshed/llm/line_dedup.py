@@ -24,11 +24,8 @@ def remove_repeated_blocks(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYT
     """
     rows = docs.select("doc_id", text_version(), F.struct("*").alias("row"))
     joined = lookup_join(rows, repeated_lines(docs, min_block_bytes), ["doc_id", "version"], "left")
-    lines = joined.withColumn("lines", F.when(F.isnotnull("removed"), F.split("row.text", "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
-    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(shortened)
-    return lines.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(_without_lines(F.col("row.text"), F.col("removed")))
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def repeated_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -> DataFrame:
@@ -70,6 +67,18 @@ def repeated_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -> D
         return lasting_table(numbers.groupBy("doc_id", "version").agg(removed.alias("removed")))
 
 
+def _without_lines(text: Column, removed: Column) -> Column:
+    """Delete lines through a mask. Looking them up by number would split the text anew for each under a filter."""
+
+    def flags_up_to(number: Column, place: Column) -> Column:
+        previous = F.coalesce(F.get(removed, place - 1), F.lit(-1))
+        return F.array_append(F.array_repeat(F.lit(False), number - previous - 1), True)
+
+    mask = F.flatten(F.transform(removed, flags_up_to))
+    lines = F.zip_with(F.split(text, "\n"), mask, lambda line, gone: F.when(gone, None).otherwise(line))
+    return F.array_join(lines, "\n")
+
+
 def _sections(docs: DataFrame) -> DataFrame:
     """``section``, which orders as documents do, and the hash and size of each of its ``lines``."""
 
