@@ -19,7 +19,11 @@ MAX_SALTS = 4096
 MAX_HOT_KEYS = 4096
 
 # Once a table is written, nothing reads the shuffles behind it again, so their disk space is freed at once.
-_WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Tasks work on a few megabytes of text at a time, so larger Arrow batches would only take memory outside the heap.
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_version() -> Column:
