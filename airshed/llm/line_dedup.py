@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.arrays import offsets
-from airshed.llm.patience import common_blocks
+from airshed.llm.patience import copied_blocks
 from airshed.llm.tables import lasting_table, lookup_join, spread_join, text_version, working_tables
 
 MIN_BLOCK_BYTES = 20
@@ -34,11 +34,12 @@ def repeated_lines(docs: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -> D
     Every line that an earlier document (one with a smaller id) also holds names the earliest such document as a
     partner, so a line in n documents gives n - 1 pairs. A document is first aligned with the partner of its rarest
     shared line, which explains a copy in one step, and then with the partners of all shared lines that are left.
-    An aligned block goes if it has ``min_block_bytes``; shorter ones, such as a lone closing brace, stay.
+    An aligned block goes if it has ``min_block_bytes``; shorter ones, such as a lone closing brace, stay. Moved
+    blocks are aligned too, so no line of that size is left that an earlier document holds.
 
     Lines are compared by a 64-bit hash and their length, without surrounding blanks. Blank lines name no partner
-    but go with the block they are in. Repeats within one document stay. Rows with a null id or text take no part.
-    Rows with the same id are not compared with each other, and repeated rows lose the same lines.
+    but go with the block they are in. The first document with a line keeps all its repeats. Rows with a null id or
+    text take no part. Rows with the same id are not compared with each other, and repeated rows lose the same lines.
     """
     with working_tables(docs.sparkSession) as store:
         sections = store(_sections(docs))
@@ -102,7 +103,7 @@ def _align(pairs: DataFrame, sections: DataFrame, min_block_bytes: int) -> DataF
         for batch in batches:
             removed = []
             for old, new in zip(_line_lists(batch["partner_lines"]), _line_lists(batch["lines"])):
-                blocks = common_blocks(old, new)
+                blocks = copied_blocks(old, new, wanted={line for line in old if line[1] > 0})
                 long_enough = (block for block in blocks if sum(new[i][1] for i in block) >= min_block_bytes)
                 removed.append([position for block in long_enough for position in block])
             yield batch.select(["section", "partner"]).append_column("removed", pa.array(removed, pa.list_(pa.int32())))

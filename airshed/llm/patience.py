@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Sequence, Set
 from itertools import groupby, pairwise
 
 Match = tuple[int, int]
@@ -34,6 +34,26 @@ def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[rang
     return [range(block[0], block[-1] + 1) for block in blocks]
 
 
+def copied_blocks(old: Sequence[Hashable], new: Sequence[Hashable], wanted: Set[Hashable]) -> list[range]:
+    """The :func:`common_blocks`, and those that ``new`` has moved or repeats, in the order of ``new``.
+
+    One alignment keeps the order of both sides and uses an item once. So each stretch of ``new`` that it leaves
+    over is aligned with all of ``old`` again, until none holds a ``wanted`` item of ``old``.
+    """
+    available = wanted & set(old)
+    blocks: list[range] = []
+    stretches = [range(len(new))]
+    while stretches:
+        stretch = stretches.pop()
+        items = new[stretch.start : stretch.stop]
+        if not available.isdisjoint(items):
+            found = [stretch[block.start : block.stop] for block in common_blocks(old, items)]
+            edges = [stretch.start, *(edge for block in found for edge in (block.start, block.stop)), stretch.stop]
+            stretches += map(range, edges[::2], edges[1::2])
+            blocks += found
+    return sorted(blocks, key=lambda block: block.start)
+
+
 def _landmarks(old: Sequence[Hashable], new: Sequence[Hashable], here: range, there: range) -> list[Match]:
     """The items unique on both sides, or without any such, the first occurrences of all common items."""
     first_old = {old[i]: i for i in reversed(here)}

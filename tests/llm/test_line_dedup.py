@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from airshed.llm import queries
 from airshed.llm.line_dedup import MIN_BLOCK_BYTES, remove_repeated_blocks
-from airshed.llm.patience import common_blocks
+from airshed.llm.patience import common_blocks, copied_blocks
 from tests.llm.corpora import bag, documents, lose_executors, prose, stored
 from tests.support import records
 
@@ -49,6 +49,19 @@ def test_unique_lines_outweigh_more_numerous_common_ones():
     assert common_blocks("U}}}x", "y}}}U") == [range(4, 5)]
 
 
+@given(st.text("abcde", max_size=25), st.text("abcdef", max_size=25), st.sets(st.sampled_from("abcdef")))
+def test_copied_blocks_cover_every_wanted_item_once(old, new, wanted):
+    blocks = copied_blocks(old, new, wanted)
+    covered = [position for block in blocks for position in block]
+    assert covered == sorted(set(covered))
+    assert all(new[block.start : block.stop] in old for block in blocks)
+    assert {position for position, item in enumerate(new) if item in wanted and item in old} <= set(covered)
+
+
+def test_a_moved_block_is_found_whole():
+    assert copied_blocks("abcdefg", "efg-abcd", set("abcdefg")) == [range(3), range(4, 8)]
+
+
 def test_shared_blocks_go_from_the_later_document(spark):
     many = [prose(seed, 5) for seed in range(100, 3_100)]
     cases = [
@@ -66,6 +79,7 @@ def test_shared_blocks_go_from_the_later_document(spark):
         (None, A, A),
         (10, text(*many), text(*many)),
         (11, text("new first line", *many[5:], "new last line"), text("new first line", "new last line")),
+        (12, text(C, "reordered", B, A, C), "reordered"),
     ]
     cases += [(doc_id, text(f"page {doc_id}", B), f"page {doc_id}") for doc_id in range(100, 700)]
     docs = documents(spark, [case[:2] for case in cases])
@@ -79,7 +93,7 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_blocks(documents(spark, [])).isEmpty()
 
 
-def test_the_sample_keeps_every_first_occurrence_and_loses_nearly_all_repeats(spark, medium_tables):
+def test_the_sample_keeps_every_first_occurrence_and_loses_all_long_repeats(spark, medium_tables):
     results = records(queries.aligned_line_dedup(spark, medium_tables), "doc_id")
     seen, n_repeats, n_left = {""}, 0, 0
     for (_, before), after in zip(sorted(stored(medium_tables)), results, strict=True):
@@ -89,4 +103,5 @@ def test_the_sample_keeps_every_first_occurrence_and_loses_nearly_all_repeats(sp
         n_repeats += sum(line in seen and len(line) >= MIN_BLOCK_BYTES for line in set(old))
         n_left += sum(line in seen and len(line) >= MIN_BLOCK_BYTES for line in set(new))
         seen.update(old)
-    assert n_left < 0.03 * n_repeats
+    assert n_repeats > 0
+    assert n_left == 0
