@@ -1,15 +1,16 @@
-"""An exact Jaccard self-join on word shingles by vertical partitioning, reduced to connected components.
+"""An exact Jaccard self-join on word shingles by vertical partitioning, as links or as connected components.
 
 The order of all shingle hashes is cut into fragments, and every set into its part of each. The overlap of two
 sets is counted fragment by fragment, in different tasks, and summed; see Rong et al., "Fast and Scalable
 Distributed Set Similarity Joins for Big Data Analytics" (2017).
 
-Two similar sets share a *probe*: one of the rarest shingles of each. All holders of a probe are first compared
-with one pivot, which connects a group of n near copies with about n comparisons. Then holders are compared only
-across the components found so far, which finds every remaining link that would change a component.
+Two similar sets share a *probe*: one of the rarest shingles of each. For components, all holders of a probe are first
+compared with one pivot, which connects a group of n near copies with about n comparisons. Then holders are compared
+only across the components found so far, which finds every remaining link that would change a component.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,18 @@ FRAGMENT_BITS = 2
 SIGNATURE_WORDS = 8
 
 
+class SimilarityLinks(NamedTuple):
+    """Every link of a self-join. Documents with the same set are stood for by the smallest of their ids.
+
+    ``pairs`` has a row for each link between two such representatives: ``doc_id``, the smaller ``other_id`` and
+    their ``similarity``. ``members`` has a row for each document: ``doc_id``, ``n_shingles``, ``representative``
+    and ``n_links``, the number of other documents that it links with, copies included.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def similarity_components(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -36,9 +49,7 @@ def similarity_components(
     A text with too few words has one shingle. A null or blank text has none and links with nothing. Rows without
     id are left out. Rows that share an id are one document, with the text whose hash is greatest.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must lie in (0, 1] and a shingle needs a word")
-    ratio = Fraction(threshold).limit_denominator(10_000)
+    ratio = _checked_ratio(shingle_words, threshold)
     with working_tables(docs.sparkSession) as store:
         members, classes, sets = _distinct_sets(docs, shingle_words, ratio, store)
         labels = _with_component(classes, _roots(sets, ratio, store)).select("digest", "component")
@@ -47,6 +58,35 @@ def similarity_components(
         return lasting_table(linked.select(alone.columns).union(alone).toDF("doc_id", "n_shingles", "component_id"))
 
 
+def similarity_links(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> SimilarityLinks:
+    """The links behind :func:`similarity_components`, which treats words and odd rows the same way.
+
+    Copies add no pairs, but n different sets that are all alike have n (n - 1) / 2 links, and the work grows with
+    that number. Where only the groups matter, ask for the components.
+    """
+    ratio = _checked_ratio(shingle_words, threshold)
+    with working_tables(docs.sparkSession) as store:
+        members, classes, sets = _distinct_sets(docs, shingle_words, ratio, store)
+        ranked = store(_ranked(sets, ratio, store))
+        each_alone = store(_holders(ranked, ratio, store).drop("pivot")).withColumn("component", F.col("node"))
+        links = store(_links(store(_across_components(each_alone, ranked, ratio, store)), sets, ratio))
+
+        ends = links.select("node", "other").union(links.select("other", "node"))
+        copies = classes.select(F.col("node").alias("other"), F.col("count").alias("copies"))
+        partners = lookup_join(ends, copies, ["other"]).groupBy("node").agg(F.sum("copies").alias("partners"))
+        counted = classes.join(partners, "node", "left").selectExpr(
+            "digest", "node AS representative", "count - 1 + coalesce(partners, 0) AS n_links"
+        )
+        linked = spread_join(members.where(F.isnotnull("digest")), counted, ["digest"], "doc_id", sizes=classes)
+        alone = members.where(F.isnull("digest")).selectExpr("doc_id", "size", "doc_id representative", "0L n_links")
+        return SimilarityLinks(
+            lasting_table(links.toDF("doc_id", "other_id", "similarity")),
+            lasting_table(linked.select(alone.columns).union(alone).withColumnRenamed("size", "n_shingles")),
+        )
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -62,6 +102,12 @@ def drop_near_duplicates(
     return single.join(dropped, ["doc_id", "nameless"], "anti").select("row.*")
 
 
+def _checked_ratio(shingle_words: int, threshold: float) -> Fraction:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("the threshold must lie in (0, 1] and a shingle needs a word")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 def _distinct_sets(docs: DataFrame, shingle_words: int, ratio: Fraction, store: Store) -> tuple[DataFrame, ...]:
     """All documents with the digest of their set, the linkable digests with their first ``node``, and its set."""
     with working_tables(docs.sparkSession) as briefly:
@@ -82,17 +128,17 @@ def _roots(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
         F.least("remaining", "pivot.remaining"), F.col("size") + F.col("pivot.size"), ratio
     )
     stars = store(holders.where(near_pivot).select("node", F.col("pivot.node").alias("other")).distinct())
-    roots = component_roots(_links(stars, sets, ratio), store)
+    roots = component_roots(_links(stars, sets, ratio).drop("similarity"), store)
 
-    bridges = store(_across_components(holders, ranked, roots, ratio, store))
+    bridges = store(_across_components(_with_component(holders.drop("pivot"), roots), ranked, ratio, store))
     if bridges.isEmpty():
         return roots
-    further = store(_links(bridges, sets, ratio))
+    further = store(_links(bridges, sets, ratio).drop("similarity"))
     return roots if further.isEmpty() else component_roots(roots.union(further), store)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs ``(node, other)`` whose partial overlaps, summed over the fragments, reach the threshold."""
+    """``(node, other, similarity)`` for the pairs whose overlaps, summed over the fragments, reach the threshold."""
     half = 1 << (FRAGMENT_BITS - 1)
     parts = F.transform(
         F.sequence(F.lit(-half), F.lit(half - 1)),
@@ -109,7 +155,8 @@ def _links(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     summed = partial.groupBy("node", "other", (F.col("size") + F.col("other_size")).alias("total")).agg(
         F.sum(F.size(F.array_intersect("part", "other_part"))).alias("overlap")
     )
-    return summed.where(_reaches(F.col("overlap"), F.col("total"), ratio)).select("node", "other")
+    similar = summed.where(_reaches(F.col("overlap"), F.col("total"), ratio))
+    return similar.selectExpr("node", "other", "overlap / (total - overlap) AS similarity")
 
 
 def _ranked(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
@@ -148,14 +195,11 @@ def _holders(ranked: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     return hopeful.select(*probes.columns, "pivot")
 
 
-def _across_components(
-    holders: DataFrame, ranked: DataFrame, roots: DataFrame, ratio: Fraction, store: Store
-) -> DataFrame:
-    """The pairs ``(node, other)`` of different components that share a probe and that no bound rules out.
+def _across_components(labelled: DataFrame, ranked: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
+    """The pairs ``(node, other)`` that hold one probe, differ in their ``component`` and that no bound rules out.
 
     Besides the bound of :func:`_holders`, each bit in which two signatures differ takes a shingle of only one set.
     """
-    labelled = _with_component(holders.drop("pivot"), roots)
     parties = labelled.groupBy("probe", "component").count()
     groups = parties.groupBy("probe").agg(
         F.sum("count").alias("count"), F.max(F.struct("count", "component")).alias("largest")

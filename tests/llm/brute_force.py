@@ -15,17 +15,26 @@ def components(links: list[tuple[int, int]]) -> dict[int, int]:
     return labels
 
 
-def similarity_components(docs: list[Doc], size: int = 5, percent: int = 75) -> Counter:
+def shingle_sets(docs: list[Doc], size: int) -> dict[int, set]:
     sets = {}
     for doc_id, text in docs:
         words = lowered(text).encode().split()
         sets[doc_id] = {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))} if words else set()
-    links = [
-        (one, other)
+    return sets
+
+
+def similarities(sets: dict[int, set], percent: int) -> dict[tuple[int, int], float]:
+    """The similarity of every linked pair, with the larger id first."""
+    return {
+        (max(one, other), min(one, other)): len(a & b) / len(a | b)
         for (one, a), (other, b) in combinations(sets.items(), 2)
         if not a.isdisjoint(b) and 100 * len(a & b) >= percent * len(a | b)
-    ]
-    labels = components(links)
+    }
+
+
+def similarity_components(docs: list[Doc], size: int = 5, percent: int = 75) -> Counter:
+    sets = shingle_sets(docs, size)
+    labels = components(list(similarities(sets, percent)))
     return Counter((doc_id, len(shingles), labels.get(doc_id, doc_id)) for doc_id, shingles in sets.items())
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from airshed.llm import jaccard_join, queries, queries_sql
-from airshed.llm.jaccard_join import drop_near_duplicates, similarity_components
+from airshed.llm.jaccard_join import drop_near_duplicates, similarity_components, similarity_links
 from airshed.operators import joins
 from tests.llm import brute_force
 from tests.llm.corpora import bag, corpus_sql, documents, edited, lose_executors, prose
@@ -56,6 +56,30 @@ def test_thresholds_chains_and_odd_rows(spark):
     assert {(1, 3, 0), (2, 2, 2), (18, 96, 17)} <= bag(result, "*").keys()
 
 
+def test_all_links_are_returned_and_counted_without_expanding_copies(spark):
+    dice = random.Random(8)
+    texts = [" ".join(dice.sample("abcdefghijklmnop", dice.randint(5, 11))) for _ in range(150)]
+    docs = list(enumerate([*texts, *[texts[0]] * 300, f"{texts[0]} z", None, "", "on its own"]))
+    sets = brute_force.shingle_sets(docs, size=1)
+    links = brute_force.similarities(sets, percent=66)
+    first = {one: min(other for other in sets if sets[other] == own) if own else one for one, own in sets.items()}
+    n_links = Counter(doc_id for link in links for doc_id in link)
+    expected = Counter((*link, value) for link, value in links.items() if all(first[end] == end for end in link))
+    assert len(expected) > 100
+
+    rows = documents(spark, [*docs, docs[1], (None, texts[1])])
+    pairs, members = similarity_links(rows, shingle_words=1, threshold=0.66)
+    lose_executors(spark)
+    assert bag(pairs, "doc_id", "other_id", "similarity") == expected
+    assert bag(members, "doc_id", "n_shingles", "representative", "n_links") == Counter(
+        (doc_id, len(own), first[doc_id], n_links[doc_id]) for doc_id, own in sets.items()
+    )
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert all(table.isEmpty() for table in similarity_links(documents(spark, [])))
+
+
 def test_one_row_of_each_group_stays(spark):
     base = prose(7, 100)
     rows = [(2, base), (1, edited(base, 1, 1)), (3, base), (4, None), (5, None), *[(6, "twice"), (None, "no id")] * 2]
