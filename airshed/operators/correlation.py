@@ -16,9 +16,7 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence
     The correlation is null where either column is constant over those rows. Constants are recognised by
     their extremes: once partial results are merged, their variance need not be exactly zero.
     """
-    values = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
-    stacked = rows.selectExpr(*by, f"stack({len(pairs)}, {values}) AS (pair, a, b)")
-    complete = stacked.selectExpr(*by, "pair", "nvl2(b, a, NULL) AS a", "nvl2(a, b, NULL) AS b")
+    complete = _by_pair(rows, pairs, by).selectExpr(*by, "pair", "nvl2(b, a, NULL) AS a", "nvl2(a, b, NULL) AS b")
     coefficient = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     figures = complete.groupBy(*by, "pair").agg(
         F.count("a").alias("n_pairs"),
@@ -45,3 +43,15 @@ def pollutant_ranking(rows: DataFrame) -> DataFrame:
     order = Window.partitionBy("city").orderBy(F.round("correlation", 9).asc_nulls_last(), "measure_a")
     pollutant = F.col("measure_a").alias("pollutant")
     return figures.select("city", pollutant, "correlation", F.row_number().over(order).alias("rank"))
+
+
+def _by_pair(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
+    """Each row once for every ``pair``, with its two values ``a`` and ``b``.
+
+    Picking the values from an array compiles to one short loop. Spark interprets a ``stack`` of over 50 rows.
+    """
+    columns = list(dict.fromkeys(column for pair in pairs for column in pair))
+    places = ", ".join(f"({number}, {columns.index(a)}, {columns.index(b)})" for number, (a, b) in enumerate(pairs))
+    packed = rows.select(*by, F.array(*columns).alias("measures"))
+    repeated = packed.selectExpr("*", f"inline(array({places})) AS (pair, place_a, place_b)")
+    return repeated.selectExpr(*by, "pair", "measures[place_a] AS a", "measures[place_b] AS b")

@@ -67,6 +67,16 @@ def test_correlation_is_null_where_a_column_is_constant_over_the_complete_rows(s
     assert pairs["absent", "rising"] == (0, None)
 
 
+def test_rows_are_paired_inside_generated_code(spark, capsys):
+    rows = spark.range(10).selectExpr(*(f"double(id % {2 + at}) AS {name}" for at, name in enumerate(MEASURES)))
+    matrix = correlation.correlation_matrix(rows, by=())
+    assert len(matrix.collect()) == len(MEASURES) ** 2
+    matrix.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    (pairing,) = (line for line in final_plan.splitlines() if "Generate" in line and "place_a" in line)
+    assert "*(" in pairing
+
+
 def test_histograms_close_the_last_bin_and_widen_a_constant(spark):
     bins = distribution.histograms(real_series(readings(spark, hourly([1.0, 2.0, 5.0]))), ["aqi", "co"], bins=4)
     assert values(bins.where("measure = 'aqi'"), "n", "bin") == [1, 1, 0, 1]
