@@ -50,9 +50,13 @@ def real_rows_with_floor(series: Series, floor: int = MIN_REAL_ROWS) -> Series:
 
 
 def compact_log(readings: DataFrame) -> DataFrame:
-    """:func:`current_readings` with ``n_writes``, the number of distinct writes that each key received."""
-    writes = readings.groupBy(*reversed(KEY)).agg(F.count_distinct("reading_id").alias("n_writes"))
-    return current_readings(readings).join(writes, list(KEY))
+    """:func:`current_readings` with ``n_writes``, the number of distinct writes that each key received.
+
+    Rows with one id are copies, so the newest write can be picked column by column, nulls included, in the hash
+    aggregate that counts. Its first shuffle is by key and id, which spreads a key with many writes.
+    """
+    newest = [F.max_by(column, "reading_id").alias(column) for column in readings.columns if column not in KEY]
+    return nan_as_null(readings.groupBy(*KEY).agg(*newest, F.count_distinct("reading_id").alias("n_writes")))
 
 
 def with_row_features(rows: DataFrame, ratio_guard: derived.RatioGuard = "zero") -> DataFrame:

@@ -39,6 +39,12 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(plan_of):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_the_log_is_compacted_in_one_scan_without_sort_or_join(plan_of):
+    steps = operators(plan_of("upsert_keep_last"))
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 2)
+    assert not any("Sort" in step or "Join" in step for step in steps)
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of("current_status"))
     assert set(re.findall(r"(\w+):", schema)) == {"reading_id", "city", "timestamp", "aqi"}
