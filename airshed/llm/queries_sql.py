@@ -1,6 +1,7 @@
 """DuckDB SQL that states the results of the corpus queries that SQL can express."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 EXACT_DEDUP = f"""
 SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
@@ -9,6 +10,30 @@ FROM (SELECT doc_id, {_LOWERED} AS lowered FROM documents)
 WINDOW equal AS (PARTITION BY lowered)
 """
 
+# The exact matches of the decontamination report, without its count of near ones.
+BENCHMARK_WINDOW_HITS = f"""
+WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_WORDS} AS words FROM benchmark),
+windows AS (
+    SELECT DISTINCT item_id::VARCHAR AS item, least(len(words), 10) AS width,
+           unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    FROM items WHERE len(words) > 0
+),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+ahead AS (
+    SELECT doc_id, place, list(word) OVER next_ten AS words FROM placed
+    WINDOW next_ten AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+),
+runs AS (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM ahead),
+hits AS (
+    SELECT doc_id, item, unnest(range(place, place + runs.width)) AS hit
+    FROM runs JOIN windows ON windows.width = runs.width AND phrase = array_to_string(words[:runs.width], ' ')
+)
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+"""
+
 WARC_ROUND_TRIP = """
 WITH records AS (
     SELECT page_id, payload, min(page_id) OVER equal AS first_id,
@@ -43,3 +68,22 @@ reached(doc_id, target) AS (
 )
 SELECT doc_id, n AS n_shingles, min(target) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+# The places of the four most common notices, without the scan's other labels and its score.
+COMMON_LICENSE_NOTICES = f"""
+WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts),
+notices AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER next_four || ' ' AS ahead,
+           CASE WHEN ahead = 'gnu general public license ' THEN 'gpl'
+                WHEN ahead LIKE 'apache license %' THEN 'apache'
+                WHEN ahead LIKE 'cc by %' THEN 'cc-by'
+                WHEN ahead LIKE 'mit license %' THEN 'mit' END AS family
+    FROM placed
+    WINDOW next_four AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY family IS NOT NULL
+)
+SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT family, ',' ORDER BY family), '') AS base_labels
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN notices USING (doc_id) GROUP BY doc_id, n_words
+"""

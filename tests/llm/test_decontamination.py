@@ -6,12 +6,12 @@ from collections import Counter
 
 import pytest
 
-from airshed.llm import postings, queries
+from airshed.llm import postings, queries, queries_sql
 from airshed.llm.decontamination import benchmark_windows, contamination, drop_contaminated, index_contamination
 from airshed.llm.positional_index import PositionalIndex
 from tests.llm import brute_force
-from tests.llm.corpora import bag, documents, lose_executors, prose, stored
-from tests.support import records
+from tests.llm.corpora import bag, corpus_sql, documents, lose_executors, prose, stored
+from tests.support import assert_same_rows, records
 
 ITEMS = "item_id long, text string"
 
@@ -75,3 +75,9 @@ def test_the_query_matches_brute_force(spark, small_tables):
         expected[doc_id, n_words, n_hit, len(exact), digest, n_hit > 0, len(near)] += 1
     assert any(row[2] for row in expected)
     assert bag(queries.benchmark_decontamination(spark, small_tables), "*") == expected
+
+
+def test_the_exact_matches_of_the_query_match_their_sql(spark, medium_tables):
+    expected = corpus_sql(queries_sql.BENCHMARK_WINDOW_HITS, medium_tables)
+    assert any(expected["contaminated"].to_pylist())
+    assert_same_rows(queries.benchmark_decontamination(spark, medium_tables).drop("n_near_items"), expected)
