@@ -11,8 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A shard is numbered in strata, so that no task sorts a whole one. Their sizes are the only data broadcast.
+from airshed.llm.tables import lasting_table
+
+# A shard is numbered in strata, and a stratum with a hot key in pieces, so that no task sorts a whole one. Their
+# sizes, at most twice MAX_STRATA numbers, are the only data broadcast.
 MAX_STRATA = 1 << 16
+ROWS_PER_PIECE = 100_000
+
+_STRATUM = ["shard", "stratum"]
+_PIECE = [*_STRATUM, "piece"]
 
 
 @dataclass(frozen=True)
@@ -65,29 +72,31 @@ def shard_of(key: Column, tree: Node) -> Column:
     return F.coalesce(*descents, shard_of(key, children[-1]))
 
 
-def assign_shards(rows: DataFrame, key: str, tree: Node, order_by: Sequence[str] = ()) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, key: str, tree: Node, order_by: Sequence[str] = (), rows_per_piece: int = ROWS_PER_PIECE
+) -> DataFrame:
     """``rows`` with their ``shard`` and their ``slot`` in it, gapless from 0. Columns of these names are replaced.
 
-    Slots follow a hash of ``key`` and ``order_by``, which shuffles each shard reproducibly. Name a column that
-    tells rows apart in ``order_by`` if many share a key; they are then numbered by many tasks. ``rows`` is read
-    twice, once for these columns only.
+    Slots follow a hash of ``key`` and ``order_by``, which shuffles each shard reproducibly. ``rows`` is first
+    read for these columns only.
 
     Rows with the same key, null included, share a shard. Rows that tie in all the named columns get consecutive
-    slots. An empty table gives no rows.
+    slots. If ties swell a stratum beyond ``rows_per_piece``, many tasks number it: its rows take the same range of
+    slots, in an order that depends on the input's. An empty table gives no rows.
     """
     n_strata = max(MAX_STRATA // len(set(tree.shards())), 1)
-    identity = F.struct(key, *order_by)
+    identity = F.struct(*dict.fromkeys([key, *order_by]))
     placed = rows.select(
         F.struct(*(rows[f"`{name}`"] for name in rows.drop("shard", "slot").columns)).alias("row"),
         identity.alias("identity"),
         shard_of(F.col(key), tree).alias("shard"),
         F.pmod(F.xxhash64(identity), n_strata).alias("stratum"),
     )
-    earlier = Window.partitionBy("shard").orderBy("stratum")
-    sizes = placed.groupBy("shard", "stratum").count()
-    starts = sizes.select("shard", "stratum", (F.sum("count").over(earlier) - F.col("count")).alias("start"))
-    within = Window.partitionBy("shard", "stratum").orderBy(F.xxhash64("identity"), "identity")
-    numbered = placed.withColumn("rank", F.row_number().over(within)).join(F.broadcast(starts), ["shard", "stratum"])
+    pieces, sizes = _in_pieces(placed, rows_per_piece)
+    earlier = Window.partitionBy("shard").orderBy("stratum", "piece")
+    starts = sizes.select(*_PIECE, (F.sum("count").over(earlier) - F.col("count")).alias("start"))
+    within = Window.partitionBy(*_PIECE).orderBy(F.xxhash64("identity"), "identity")
+    numbered = pieces.withColumn("rank", F.row_number().over(within)).join(F.broadcast(starts), _PIECE)
     return numbered.select("row.*", "shard", (F.col("start") + F.col("rank") - 1).alias("slot"))
 
 
@@ -100,6 +109,29 @@ def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 100_000)
     parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(folder)
 
 
+def _in_pieces(placed: DataFrame, rows_per_piece: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``piece`` of their stratum, and the ``count`` of each piece.
+
+    No column tells tied rows apart, so a crowded stratum is dealt out by position. Its rows are stored, because a
+    task that runs again might meet them in another order.
+    """
+    sizes = lasting_table(placed.groupBy(*_STRATUM).count())
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = max(rows_per_piece, 2 * total // MAX_STRATA)
+    placed, sizes = (table.withColumn("piece", F.lit(0)) for table in (placed, sizes))
+    if largest <= limit:
+        return placed, sizes
+
+    is_crowded = F.col("count") > limit
+    crowded = F.broadcast(sizes.where(is_crowded).drop("piece"))
+    piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.ceil(F.col("count") / limit)).cast("int")
+    dealt = lasting_table(placed.join(crowded, _STRATUM).withColumn("piece", piece).drop("count"))
+    return (
+        placed.join(crowded, _STRATUM, "anti").unionByName(dealt),
+        sizes.where(~is_crowded).unionByName(dealt.groupBy(*_PIECE).count()),
+    )
+
+
 def _straw(key: Column, node: Node) -> Column:
     """The negative of an exponential draw at the node's weight, so a node wins in proportion to its weight."""
     uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(str(node.name))), 11) + 1) / float(1 << 53)

@@ -8,9 +8,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.llm import queries
+from airshed.llm import queries, sharding
 from airshed.llm.sharding import Node, assign_shards, even_tree, shard_of, write_shards
-from tests.llm.corpora import bag, documents, prose, stored
+from airshed.llm.tables import lasting_table
+from tests.llm.corpora import bag, documents, lose_executors, prose, stored
 from tests.support import frame
 
 N_KEYS = 60_000
@@ -65,6 +66,25 @@ def test_slots_are_gapless_for_odd_rows_and_survive_writing(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "out")), *columns) == bag(assigned, *columns)
 
 
+def test_a_row_repeated_in_a_third_of_the_table_is_numbered_in_small_pieces(spark, monkeypatch):
+    written = []
+
+    def recorded(rows):
+        written.append(lasting_table(rows))
+        return written[-1]
+
+    monkeypatch.setattr(sharding, "lasting_table", recorded)
+    docs = documents(spark, [*((doc_id, "text") for doc_id in range(1_000)), *[(None, "hot")] * 500])
+    split = assign_shards(docs, "doc_id", tree(), rows_per_piece=50)
+    sizes = bag(written[-1], "shard", "stratum", "piece")
+    assert (sizes.total(), len(sizes), max(sizes.values()) < 100) == (500, 10, True)
+
+    lose_executors(spark)
+    columns = ("doc_id", "text", "shard", "slot")
+    assert split.columns == [*docs.columns, "shard", "slot"]
+    assert bag(split, *columns) == bag(assign_shards(docs, "doc_id", tree()), *columns)
+
+
 def test_an_empty_table_has_no_slots(spark):
     assert assign_shards(documents(spark, []), "doc_id", tree()).isEmpty()
 
