@@ -7,8 +7,8 @@ from dataclasses import replace
 import pytest
 
 from airshed.operators import features
-from airshed.operators.observations import current_series
-from airshed.schema import MEASURES
+from airshed.operators.observations import current_series, real_rows_with_floor, to_observations
+from airshed.schema import CALENDAR, KEY, MEASURES
 from tests.support import assert_same_rows, frame, readings
 
 
@@ -41,3 +41,37 @@ def test_rolling_deviations_need_no_sliding_frame(spark, long_series_from, capsy
     swept.explain("formatted")
     assert "stddev" not in capsys.readouterr().out
     assert_same_rows(frame(swept), expected, tolerance=0)
+
+
+@pytest.fixture(scope="module")
+def filled_by_windows(spark):
+    observations = real_rows_with_floor(current_series(readings(spark, gappy_rows()))).transform(to_observations)
+    unfilled = features.with_changes(windowed(observations, features.WIDE_HISTORY))
+    return frame(features.fill_both_ways(unfilled, [c for c in unfilled.columns if c not in (*KEY, *CALENDAR)]).rows())
+
+
+@pytest.mark.parametrize("limit", [1_000, 20])
+def test_wide_features_are_filled_without_a_window_per_column(
+    spark, long_series_from, capsys, filled_by_windows, limit
+):
+    long_series_from(limit)
+    wide = features.training_features(current_series(readings(spark, gappy_rows())))
+    wide.explain("formatted")
+    assert not re.search(r"(first|last)\(\w+_rolling_", capsys.readouterr().out)
+    assert_same_rows(wide, filled_by_windows, tolerance=0)
+
+
+def test_windows_and_fills_reach_across_blocks(spark):
+    rows = spark.range(25_030).selectExpr(
+        "id AS reading_id",
+        "if(id < 25000, 'middle', if(id < 25010, 'first', 'next')) AS city",
+        "timestamp_seconds(id) AS timestamp",
+        "1D + pmod(id * id, 7) AS aqi",
+        "if(id IN (12000, 15000, 25020), double(id), NULL) AS co",
+    )
+    expected = frame(rows).sort_values("timestamp")
+    cities = expected.groupby("city")
+    expected["aqi_rolling_std_24"] = cities["aqi"].transform(lambda aqi: aqi.rolling(24, 1).std().bfill())
+    expected["co_lag_24"] = cities["co"].transform(lambda co: co.shift(24).ffill().bfill())
+    columns = [*KEY, "aqi_rolling_std_24", "co_lag_24"]
+    assert_same_rows(features.training_features(current_series(rows)).select(columns), expected[columns])
