@@ -75,3 +75,13 @@ def test_windows_and_fills_reach_across_blocks(spark):
     expected["co_lag_24"] = cities["co"].transform(lambda co: co.shift(24).ffill().bfill())
     columns = [*KEY, "aqi_rolling_std_24", "co_lag_24"]
     assert_same_rows(features.training_features(current_series(rows)).select(columns), expected[columns])
+
+
+@pytest.mark.parametrize("limit", [1_000, 20])
+def test_model_lags_and_means_need_no_fill_of_their_own(spark, long_series_from, capsys, filled_by_windows, limit):
+    long_series_from(limit)
+    columns = [*KEY, *features.MODEL_COLUMNS]
+    design = features.design_matrix(current_series(readings(spark, gappy_rows()))).select(columns)
+    design.explain("formatted")
+    assert not re.search(r"(first|last)\(\w+_(lag|rolling)_", capsys.readouterr().out)
+    assert_same_rows(design, filled_by_windows.dropna(subset="aqi")[columns].fillna(0), tolerance=0)
