@@ -1,7 +1,8 @@
 """A single-layer LSTM with a linear read-out, for the tasks of :mod:`airshed.models.sequence`.
 
 Inputs are arrays of (time step, sequence, channel). All weights are one flat vector, so that Spark can
-average them.
+average them. Inside, arrays are (time step, channel, sequence), so that each gate is one contiguous block, and only
+what depends on the neighbouring step is computed step by step.
 """
 
 from collections.abc import Iterable
@@ -30,29 +31,39 @@ class Lstm:
     def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """The outputs after every time step."""
         gates, readout = self._unpack(weights)
-        return self._unroll(gates, inputs)[0] @ readout
+        return self._unroll(gates, inputs)[0][1:, self.inputs :].mT @ readout
 
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean squared error over the targets that are not NaN."""
         gates, readout = self._unpack(weights)
-        states, tape = self._unroll(gates, inputs)
-        d_outputs = 2 * np.nan_to_num(states @ readout - targets) / max(np.isfinite(targets).sum(), 1)
-        d_states = d_outputs @ readout[:-1].T
-        d_gates, d_hidden, d_cell = np.zeros_like(gates), 0.0, 0.0
-        for d_state, (fed, write, keep, show, candidate, old_cell, squashed) in zip(d_states[::-1], tape[::-1]):
-            d_hidden = d_hidden + d_state
-            d_cell = d_cell + d_hidden * show * (1 - squashed**2)
-            d_sums = np.hstack(
-                [
-                    d_cell * candidate * write * (1 - write),
-                    d_cell * old_cell * keep * (1 - keep),
-                    d_hidden * squashed * show * (1 - show),
-                    d_cell * write * (1 - candidate**2),
-                ]
-            )
-            d_gates += fed.T @ d_sums
-            d_hidden, d_cell = d_sums @ gates[self.inputs : -1].T, d_cell * keep
-        return np.concatenate([d_gates.ravel(), np.tensordot(states, d_outputs, ((0, 1), (0, 1))).ravel()])
+        fed, opened, cells, squashed = self._unroll(gates, inputs)
+        states = fed[1:, self.inputs :].mT.reshape(-1, self.hidden + 1)
+        errors = (states @ readout).reshape(targets.shape)
+        errors -= targets
+        is_missing = np.isnan(errors)
+        np.putmask(errors, is_missing, 0.0)
+        d_states = readout[:-1] @ errors.mT
+
+        write, keep, show, candidate = opened.swapaxes(0, 1)
+        d_sums = np.empty_like(opened)
+        np.multiply(candidate * write, 1 - write, out=d_sums[:, 0])
+        np.multiply(cells[:-1] * keep, 1 - keep, out=d_sums[:, 1])
+        np.multiply(squashed * show, 1 - show, out=d_sums[:, 2])
+        np.multiply(write, 1 - candidate**2, out=d_sums[:, 3])
+        into_cell, recurrent = show * (1 - squashed**2), gates[self.inputs : -1]
+        flat = d_sums.reshape(len(inputs), 4 * self.hidden, -1)
+        d_hidden, d_cell = np.zeros((2, *cells[0].shape))
+        for step in reversed(range(len(inputs))):
+            d_hidden += d_states[step]
+            d_cell += d_hidden * into_cell[step]
+            d_show = d_sums[step, 2] * d_hidden
+            d_sums[step] *= d_cell
+            d_sums[step, 2] = d_show
+            np.dot(recurrent, flat[step], out=d_hidden)
+            d_cell *= keep[step]
+        d_gates, d_readout = (fed[:-1] @ flat.mT).sum(axis=0), states.T @ errors.reshape(-1, self.outputs)
+        n_targets = max(errors.size - np.count_nonzero(is_missing), 1)
+        return np.concatenate([d_gates.ravel(), d_readout.ravel()]) * (2 / n_targets)
 
     def train(
         self, weights: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
@@ -71,18 +82,23 @@ class Lstm:
         gates, readout = np.split(weights, [-(self.hidden + 1) * self.outputs])
         return gates.reshape(-1, 4 * self.hidden), readout.reshape(-1, self.outputs)
 
-    def _unroll(self, gates: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The hidden state of every step, followed by a 1 for the bias, and what the gradient needs."""
-        ones = np.ones((inputs.shape[1], 1))
-        cell = np.zeros((inputs.shape[1], self.hidden))
-        states, tape = [np.hstack([cell, ones])], []
-        for step in inputs:
-            fed = np.hstack([step, states[-1]])
-            sums = fed @ gates
-            write, keep, show = np.hsplit((1 + np.tanh(sums[:, : -self.hidden] / 2)) / 2, 3)
-            candidate = np.tanh(sums[:, -self.hidden :])
-            old_cell, cell = cell, keep * cell + write * candidate
-            squashed = np.tanh(cell)
-            states.append(np.hstack([show * squashed, ones]))
-            tape.append((fed, write, keep, show, candidate, old_cell, squashed))
-        return np.stack(states[1:]), tape
+    def _unroll(self, gates: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per step: what is fed (inputs, hidden state and a 1), the four gates, the old cell and the squashed new one.
+
+        What is fed and the cells have one more entry, which holds the state after the last step.
+        """
+        steps, size, _ = inputs.shape
+        fed, cells = np.zeros((steps + 1, len(gates), size)), np.zeros((steps + 1, self.hidden, size))
+        fed[:-1, : self.inputs], fed[:, -1] = inputs.mT, 1.0
+        opened, squashed = np.empty((steps, 4, self.hidden, size)), np.empty((steps, self.hidden, size))
+        # The logistic function is (1 + tanh(x / 2)) / 2, so one tanh serves all four gates.
+        halved = np.ascontiguousarray((gates * np.repeat([0.5, 0.5, 0.5, 1.0], self.hidden)).T)
+        write, keep, show, candidate = opened.swapaxes(0, 1)
+        for step, sums in enumerate(opened.reshape(steps, 4 * self.hidden, size)):
+            logistic = np.tanh(np.dot(halved, fed[step], out=sums), out=sums)[: -self.hidden]
+            logistic += 1.0
+            logistic *= 0.5
+            cell = np.multiply(keep[step], cells[step], out=cells[step + 1])
+            cell += write[step] * candidate[step]
+            np.multiply(show[step], np.tanh(cell, out=squashed[step]), out=fed[step + 1, self.inputs : -1])
+        return fed, opened, cells, squashed

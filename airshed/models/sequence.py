@@ -38,6 +38,9 @@ BATCH_WINDOWS = 32
 LEARNING_RATE = 0.01
 SEED = 42
 
+# Windows are encoded several training batches at a time, which takes about 15 MB.
+ENCODED_WINDOWS = 16 * BATCH_WINDOWS
+
 
 @dataclass(frozen=True, eq=False)
 class SequenceModel:
@@ -110,17 +113,17 @@ def _rmse(forecast: str) -> Column:
 
 def _windows(hours: DataFrame, length: int) -> DataFrame:
     """Per city and ``start``, the index of ``length`` consecutive hours, with null for an empty hour."""
-    by_place = F.expr("map_from_entries(collect_list((hour - start, aqi))) AS known")
-    hourly = f"transform(sequence(0L, {length - 1}), place -> try_element_at(known, place)) AS hourly"
-    return hours.groupBy("city", "start").agg(by_place).selectExpr("city", "start", hourly)
+    by_place = "map_from_entries(collect_list((hour - start, aqi)))"
+    hourly = f"transform(sequence(0L, {length - 1}), place -> try_element_at(known, place))"
+    # The map is bound to a lambda variable. As a column Spark would inline it, and build it again for every hour.
+    return hours.groupBy("city", "start").agg(F.expr(f"transform(array({by_place}), known -> {hourly})[0] AS hourly"))
 
 
 def _train_epoch(examples: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
     """One pass over all windows. Returns the tasks' weights, averaged by their number of steps."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(at, BATCH_WINDOWS) for batch in batches for at in range(0, len(batch), BATCH_WINDOWS))
-        improved, steps = NETWORK.train(weights, map(_example, slices), rate)
+        improved, steps = NETWORK.train(weights, _training_batches(batches), rate)
         yield pa.record_batch({"weights": lists_of(improved[None]), "steps": [float(steps)]})
 
     results = examples.mapInArrow(train, "weights array<double>, steps double")
@@ -128,6 +131,14 @@ def _train_epoch(examples: DataFrame, weights: np.ndarray, rate: float) -> np.nd
     return mean.toArray()
 
 
+def _training_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for start in range(0, len(batch), ENCODED_WINDOWS):
+            inputs, targets = _example(batch.slice(start, ENCODED_WINDOWS))
+            for at in range(0, inputs.shape[1], BATCH_WINDOWS):
+                yield inputs[:, at : at + BATCH_WINDOWS], targets[:, at : at + BATCH_WINDOWS]
+
+
 def _encode(windows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The network's inputs, and the running mean of the index to which its outputs are added.
 
@@ -147,4 +158,4 @@ def _example(windows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Inputs and targets: after every hour of the context, the following 72 hours."""
     inputs, level = _encode(windows)
     following = sliding_window_view(matrix_of(windows["hourly"])[:, 1:], HORIZON_HOURS, axis=1)
-    return inputs, following.transpose(1, 0, 2) - level
+    return inputs, np.subtract(following.transpose(1, 0, 2), level, order="C")

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.regression import GBTRegressor
@@ -14,6 +15,7 @@ from airshed.errors import NoData, NotFound
 from airshed.jobs.serving import city_forecasts, load_city_models
 from airshed.jobs.training import train_city_models
 from airshed.models import learners, per_city, sequence, store
+from airshed.models.batches import lists_of
 from airshed.models.lstm import Lstm
 from airshed.models.predict import predict
 from airshed.operators.features import forecast_seeds
@@ -256,6 +258,16 @@ def test_the_lstm_gradient_matches_finite_differences():
     np.testing.assert_allclose(network.gradient(weights, inputs, targets), slopes, atol=1e-7)
 
 
+def test_windows_encoded_together_give_the_same_training_batches():
+    random = np.random.default_rng(0)
+    index = random.uniform(1, 5, (sequence.ENCODED_WINDOWS + 40, sequence.WINDOW_HOURS))
+    index[random.random(index.shape) < 0.3] = np.nan
+    windows = pa.record_batch({"start": np.arange(len(index)), "hourly": lists_of(index)})
+    starts = range(0, len(index), sequence.BATCH_WINDOWS)
+    for start, batch in zip(starts, sequence._training_batches([windows]), strict=True):
+        np.testing.assert_equal(batch, sequence._example(windows.slice(start, sequence.BATCH_WINDOWS)))
+
+
 def test_the_network_learns_a_daily_cycle_despite_gaps(spark):
     cycle = [3 + math.sin(hour * math.tau / 24) if hour % 11 else None for hour in range(720)]
     rows = [row for city in range(30) for row in hourly(cycle[: 720 - city], f"city {city}")] + hourly([2.0], "lone")
