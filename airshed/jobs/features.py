@@ -1,6 +1,7 @@
 """Keeping features current as readings arrive, without recomputing or rewriting the whole history."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from airshed.operators.features import (
     self_contained_cities,
     serving_features,
 )
-from airshed.operators.joins import counted_join, salted_join
-from airshed.operators.keyed import IS_NEW, stack, top_per_group
+from airshed.operators.joins import counted_join
+from airshed.operators.keyed import top_per_group
 from airshed.operators.observations import nan_as_null, real_rows
 from airshed.operators.series import Series
-from airshed.schema import KEY
+from airshed.schema import KEY, MEASURES
 from airshed.session import materialize
+from airshed.sources.folders import staged
 from airshed.sources.keyed_table import KeyedTable
 from airshed.workspace import Workspace
 
@@ -35,6 +37,11 @@ class Cities:
         rows = table.read_periods(periods if self.count else [])
         return counted_join(rows, self.rows, self.count, ["city"], ["timestamp"])
 
+    def unaffected(self, table: KeyedTable, periods: Collection[str]) -> DataFrame:
+        """The rows in some periods that belong to other cities or lie before their city's ``changed_from``."""
+        rows = counted_join(table.read_periods(periods), self.rows, self.count, ["city"], ["timestamp"], "left")
+        return rows.where("changed_from IS NULL OR timestamp < changed_from")
+
 
 def refresh_features(workspace: Workspace, increment: DataFrame) -> KeyedTable:
     """Apply new, late and rewritten readings, leaving the feature table as a full rebuild would.
@@ -43,7 +50,8 @@ def refresh_features(workspace: Workspace, increment: DataFrame) -> KeyedTable:
     has died out. Only periods in which a feature row really differs are rewritten. Applying an increment again
     changes nothing; one that was stopped must be repeated before the next.
     """
-    readings, features = workspace.table(CURRENT_READINGS), workspace.table(SERVING_FEATURES)
+    specs = (replace(spec, rebalance=False) for spec in (CURRENT_READINGS, SERVING_FEATURES))
+    readings, features = map(workspace.table, specs)
     touched = readings.upsert(nan_as_null(increment), prefer=["reading_id"])
     if not touched:
         return features
@@ -66,10 +74,13 @@ def refresh_features(workspace: Workspace, increment: DataFrame) -> KeyedTable:
         stored = stored.union(lingering.pick(features, later))
 
     is_open = "timestamp >= changed_from"
-    fresh = _recompute(materialize(before.unionByName(rows.where(is_open), allowMissingColumns=True)), features)
-    versions = stack(stored.where(is_open).select(fresh.columns), fresh).groupBy(fresh.columns)
-    differences = materialize(versions.agg(F.count("*").alias("n"), F.max(IS_NEW).alias(IS_NEW)).where("n = 1"))
-    features.replace(differences.select(*KEY), differences.where(IS_NEW))
+    needed = before.unionByName(rows.where(is_open), allowMissingColumns=True).select(*KEY, *MEASURES, "rows_back")
+    with staged(needed) as inputs, staged(_recompute(inputs, features)) as fresh:
+        stale = set(features.differing_periods(stored.where(is_open), fresh))
+        kept = changed.unaffected(features, stale.intersection(near))
+        if later:
+            kept = kept.union(lingering.unaffected(features, stale.intersection(later)))
+        features.overwrite_periods(stale, features.within_periods(fresh, stale).union(kept.select(fresh.columns)))
     return features
 
 
@@ -87,11 +98,12 @@ def _recompute(rows: DataFrame, features: KeyedTable) -> DataFrame:
     """The features of those ``rows`` that follow their city's :func:`_context`.
 
     They depend on the settled past in two ways only. Lags and means reach into the context, and a gap that
-    no later row fills takes the value in the last stored feature row.
+    no later row fills takes the value in the last stored feature row, which the last row of the context brings along.
     """
-    carried = carried_serving_features(Series.of(rows)).rows()
-    last_settled = features.lookup(rows.where("rows_back = 1").select(*KEY))
-    before = last_settled.select("city", F.struct("timestamp", *MODEL_COLUMNS).alias("before"))
-    continued = salted_join(carried, before, ["city"], ["timestamp"], "left")
-    filled = (f"coalesce(double({column}), before.{column}, 0D) AS {column}" for column in MODEL_COLUMNS)
-    return continued.where("before IS NULL OR timestamp > before.timestamp").selectExpr(*KEY, *filled)
+    last = rows.where("rows_back = 1")
+    settled = features.lookup(last.select(*KEY)).select(*KEY, F.array(*MODEL_COLUMNS).alias("settled"))
+    others = rows.where("rows_back IS DISTINCT FROM 1")
+    resumed = others.unionByName(materialize(last.join(settled, list(KEY), "left")), allowMissingColumns=True)
+    carried = carried_serving_features(Series.of(resumed), "settled", keep=["rows_back"]).rows()
+    filled = (f"coalesce(double({column}), 0D) AS {column}" for column in MODEL_COLUMNS)
+    return carried.where("rows_back IS NULL").selectExpr(*KEY, *filled)

@@ -76,6 +76,16 @@ def test_a_late_reading_rewrites_only_the_periods_whose_features_change(spark, w
     assert_same_rows(table.read(), serving_features(real_series(readings(spark, rows))).rows())
 
 
+def test_a_refresh_carries_old_values_on_and_finds_changed_periods_by_digest(spark, workspace):
+    rows = weeks_of("Alpha", 3) + weeks_of("Dead", 3, pm2_5=None) + [{"city": "Dead", "hour": 1, "pm2_5": 7.0}]
+    old = refresh_features(workspace, readings(spark, rows)).read()
+    late = [{"city": "Dead", "hour": 3 * WEEK - 30, "pm2_5": None}]
+    table = refresh_features(workspace, readings(spark, late, first_id=len(rows) + 1))
+    assert_same_rows(table.read(), serving_features(real_series(readings(spark, rows + late))).rows())
+    assert table.differing_periods(old, table.read()) == table.periods()[-1:]
+    assert table.differing_periods(old, old) == []
+
+
 def test_a_dead_sensor_sends_a_seed_back_into_history_only_when_that_changes(spark, workspace, periods_read):
     def periods_opened_by(rows):
         increment = readings(spark, rows, first_id=len(log) + 1)
