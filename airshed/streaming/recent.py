@@ -4,13 +4,17 @@ from collections.abc import Iterator
 from functools import partial
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_STATE_FIELDS = {"micros": "bigint", "reading_id": "bigint", "aqi": "double"}
+# Every group of a stateful step costs milliseconds, whatever its size, so cities share this many groups by their
+# hash. A million cities make groups of about a thousand. The number must not change while a checkpoint is in use.
+STATE_GROUPS = 1_024
 
 
-def newest_readings(readings: DataFrame, count: int) -> DataFrame:
+def newest_readings(readings: DataFrame, count: int, groups: int = STATE_GROUPS) -> DataFrame:
     """For each city that a batch touches, its newest ``count`` readings so far, numbered from 1 in ``recency``.
 
     Of the writes of one timestamp the highest ``reading_id`` counts. The state is ``count`` readings per
@@ -18,10 +22,11 @@ def newest_readings(readings: DataFrame, count: int) -> DataFrame:
     """
     rows = readings.selectExpr("city", "unix_micros(timestamp) AS micros", "reading_id", "aqi")
     thinned = rows.mapInPandas(partial(thin_out, count), rows.schema)
-    newest = thinned.groupBy("city").applyInPandasWithState(
+    grouped = thinned.withColumn("group", F.pmod(F.xxhash64("city"), groups)).groupBy("group")
+    newest = grouped.applyInPandasWithState(
         partial(_remember, count),
         outputStructType=f"{rows.schema.toDDL()}, recency int",
-        stateStructType=", ".join(f"{field} array<{sql_type}>" for field, sql_type in _STATE_FIELDS.items()),
+        stateStructType="readings binary",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
@@ -40,14 +45,18 @@ def thin_out(count: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield held
 
 
-def _remember(
-    count: int, key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    rows = pd.DataFrame({"city": key[0], **dict(zip(_STATE_FIELDS, state.get))}) if state.exists else None
+def _remember(count: int, _: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a group's new readings into its state, an Arrow stream, and give the rows of the cities they touch."""
+    rows, touched = pa.ipc.open_stream(state.get[0]).read_pandas(use_threads=False) if state.exists else None, set()
     for batch in batches:
-        rows = _newest(count, rows, batch)
-    state.update(tuple(rows[field].tolist() for field in _STATE_FIELDS))
-    yield rows.assign(recency=range(1, len(rows) + 1))
+        rows = _newest(count, rows, batch.drop(columns="group"))
+        touched.update(batch["city"].unique())
+    table, sink = pa.Table.from_pandas(rows, preserve_index=False, nthreads=1), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    state.update((sink.getvalue().to_pybytes(),))
+    changed = rows[rows["city"].isin(touched)]
+    yield changed.assign(recency=changed.groupby("city").cumcount() + 1)
 
 
 def _newest(count: int, *parts: pd.DataFrame | None) -> pd.DataFrame:

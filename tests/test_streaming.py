@@ -8,7 +8,7 @@ from airshed.models.bundle import SavedModels
 from airshed.sources.keyed_table import KeyedTable
 from airshed.streaming import polls
 from airshed.streaming import readings as streams
-from airshed.streaming.recent import thin_out
+from airshed.streaming.recent import newest_readings, thin_out
 from airshed.streaming.runner import read_stream, replay, start
 from tests.payloads import pollution, responses, weather
 from tests.support import at, frame, hourly, readings, records, run_sql, values
@@ -125,6 +125,21 @@ def test_a_city_that_floods_a_batch_is_thinned_out_before_the_shuffle(spark, wor
     assert sum((part["city"] == "loud").sum() for part in thin_out(168, batches)) == 168
 
 
+def test_cities_share_state_groups_and_only_touched_ones_are_given(spark, workspace, land):
+    def deliver(rows, first_id):
+        given = []
+        newest = newest_readings(land("readings", readings(spark, rows, first_id)), 2, groups=3)
+        query = start(workspace, "newest", newest, lambda batch: given.extend(records(batch, "city", "recency")), None)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+        return [(row["city"], row["recency"], row["aqi"]) for row in given]
+
+    cities = [f"city {number:02d}" for number in range(30)]
+    first = deliver([row for city in cities for row in hourly([1.0, 2.0, 3.0], city)], 1)
+    assert first == [(city, recency, index) for city in cities for recency, index in ((1, 3.0), (2, 2.0))]
+    assert deliver(hourly([5.0, 4.0], "city 07"), 100) == [("city 07", 1, 3.0), ("city 07", 2, 4.0)]
+
+
 def test_a_city_without_real_readings_loses_its_forecast(spark, workspace, land, small_tables):
     model = SavedModels.read(spark, small_tables).load()
     deliveries = [hourly([2.0, 3.0]) + hourly([2.0], "Beta"), hourly([0.0], start=1) + hourly([None], "Beta")]
