@@ -10,12 +10,14 @@ from airshed.errors import NoData
 from airshed.models import explain, forecast
 from airshed.models.bundle import Model, SavedModels
 from airshed.operators import correlation, distribution, profile
-from airshed.operators.features import forecast_seeds
+from airshed.operators.features import SEED_COLUMNS, as_seeds, forecast_seeds, last_known_features
+from airshed.operators.joins import counted_join
 from airshed.operators.observations import real_rows
 from airshed.operators.series import Series
-from airshed.operators.status import last_week, status_after, with_health_advice
+from airshed.operators.status import WEEK_ROWS, last_week, status_after, with_health_advice
 from airshed.schema import KEY
 from airshed.session import first_record, materialize, run_together
+from airshed.sources.folders import staged
 from airshed.workspace import Workspace
 
 HISTOGRAM_BINS = 50
@@ -36,17 +38,21 @@ def refresh_dashboard(workspace: Workspace, observations: DataFrame, saved: Save
     """
     if "data_source" not in observations.columns:
         observations = observations.withColumn("data_source", F.lit(None).cast("string"))
-    rows = materialize(real_rows(observations))
+    with staged(real_rows(observations)) as rows:
+        return _refresh(workspace, rows, saved)
+
+
+def _refresh(workspace: Workspace, rows: DataFrame, saved: SavedModels | None) -> DataFrame:
     real = Series.of(rows)
     # Most tables need only each city's last week, which is picked out of all rows once.
-    week = materialize(last_week(real))
+    week = materialize(_whole_last_week(rows, real))
     newest = week.where("recency = 1")
     newest_time = first_record(newest.agg(F.max("timestamp").alias("newest")))["newest"]
     if newest_time is None:
         raise NoData("there are no real observations to show")
 
     model = None if saved is None or saved.bundles.isEmpty() else saved.load()
-    steps = forecast.model_forecast(forecast_seeds(real), [model]) if model else forecast.baseline_forecast(newest)
+    steps = forecast.model_forecast(_seeds(rows, week), [model]) if model else forecast.baseline_forecast(newest)
     status, outlook = run_together(
         workspace.spark, [partial(materialize, status_after(week)), partial(materialize, forecast.presented(steps))]
     )
@@ -74,6 +80,26 @@ def refresh_dashboard(workspace: Workspace, observations: DataFrame, saved: Save
     return _headline(status, newest, outlook, model)
 
 
+def _whole_last_week(rows: DataFrame, real: Series) -> DataFrame:
+    """:func:`last_week`, found by shuffling the keys alone. Only the rows of that week are shuffled whole."""
+    weeks = materialize(last_week(real).groupBy("city", "n_rows", "first_at").agg(F.min("timestamp").alias("_since")))
+    located = counted_join(rows, weeks, weeks.count(), ["city"], ["timestamp"])
+    recent = located.where("timestamp >= _since").select(*rows.columns, "n_rows", "first_at")
+    return Series(recent).newest(WEEK_ROWS).rows()
+
+
+def _seeds(rows: DataFrame, week: DataFrame) -> DataFrame:
+    """:func:`forecast_seeds` of all rows. Older ones matter only where a city's last week leaves a feature unknown."""
+    sizes = week.where("recency = 1").select("city", "n_rows")
+    known = materialize(last_known_features(Series(week)).drop("n_rows").join(sizes, "city"))
+    is_settled = f"n_rows <= {WEEK_ROWS} OR {' AND '.join(f'{column} IS NOT NULL' for column in SEED_COLUMNS)}"
+    seeds, unsettled = as_seeds(known.where(is_settled)), known.where(f"NOT ({is_settled})").select("city")
+    if n_unsettled := unsettled.count():
+        whole = counted_join(rows, unsettled, n_unsettled, ["city"], ["timestamp"], "left_semi")
+        seeds = seeds.unionByName(forecast_seeds(Series.of(whole)))
+    return seeds
+
+
 def _top_features(real: Series, saved: SavedModels, model: Model) -> DataFrame:
     """Each city's most influential features. A model that has no attributions gives its own, with a null city."""
     if not model.is_attributable:
