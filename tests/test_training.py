@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from airshed.errors import NoData, NotFound
 from airshed.jobs.serving import city_forecasts, load_city_models
-from airshed.jobs.training import train_city_models
+from airshed.jobs.training import retrain, train_city_models
 from airshed.models import learners, per_city, sequence, store
 from airshed.models.batches import lists_of
 from airshed.models.lstm import Lstm
 from airshed.models.predict import predict
 from airshed.operators.features import forecast_seeds
 from airshed.operators.observations import real_series
+from airshed.operators.series import Series
 from airshed.plans import training
 from airshed.plans.features_sql import DESIGN_MATRIX, SERVING_FEATURES
 from airshed.plans.outlook_sql import BASELINE_FORECAST, RECENT_READINGS
 from airshed.schema import MODEL_FEATURES
-from airshed.sources.folders import Location
+from airshed.sources.folders import Location, current_revision
 from airshed.sources.inputs import read_input
 from tests.brute_force import PlainModel
 from tests.support import assert_same_rows, at, frame, hourly, readings, records, rmse, run_sql
@@ -180,6 +181,19 @@ def test_nightly_runs_see_only_what_had_arrived(spark, tables):
         assert run["serving_version"] == sum(earlier["promoted"] for earlier in runs[:number])
 
 
+def test_a_nightly_run_takes_its_span_from_the_log(spark, workspace, monkeypatch):
+    def remembered(series, rows=Series.rows):
+        asked.append(series)
+        return rows(series)
+
+    asked = []
+    monkeypatch.setattr(Series, "rows", remembered)
+    rows = [*hourly([1.0 + hour % 5 for hour in range(60)]), {"hour": 100, "aqi": 0.0}]
+    retrain(workspace, readings(spark, [*rows, {"hour": 300, "ingested_at": at(300)}]), at(200))
+    assert store.read_metadata(current_revision(workspace.models()))["duration_days"] == 4
+    assert [series.key for series in asked].count("city") == 1
+
+
 def test_city_models_equal_a_ridge_fit_on_each_city_alone(spark, tables, train, held_out):
     expected = []
     for city, own in train.groupby("city"):
