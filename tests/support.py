@@ -89,3 +89,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def rmse(errors) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def raise_plan(rows):
+    """Stand in for an action, and stop the job with the plan that it would have run."""
+    raise RuntimeError(rows._jdf.queryExecution().optimizedPlan().toString())

@@ -28,7 +28,7 @@ from airshed.schema import MODEL_FEATURES
 from airshed.sources.folders import Location, current_revision
 from airshed.sources.inputs import read_input
 from tests.brute_force import PlainModel
-from tests.support import assert_same_rows, at, frame, hourly, readings, records, rmse, run_sql
+from tests.support import assert_same_rows, at, frame, hourly, raise_plan, readings, records, rmse, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -297,3 +297,10 @@ def test_the_network_beats_the_last_value_on_held_out_hours(spark, medium_tables
     assert set(result["city"]) == set(frame(run_sql(RECENT_READINGS, medium_tables))["city"])
     assert result["aqi"].between(1, 5).all()
     assert all(result["holdout_rmse"] < result["last_value_rmse"])
+
+
+def test_selection_takes_its_span_from_the_log_without_sorting_the_series(spark, small_tables, monkeypatch):
+    monkeypatch.setattr("airshed.jobs.training.first_record", raise_plan)
+    with pytest.raises(RuntimeError, match="duration_days") as plan:
+        training.train_and_select(spark, small_tables)
+    assert "Window" not in str(plan.value)
